@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from catalogsmith.functions import html as H
 from catalogsmith.functions import layouts as L
-from catalogsmith.session import task_count
+from catalogsmith.session import ship_package, task_count
 
 PAGE_KEYS = [
     T.StructField("snapshot_id", T.LongType()),
@@ -96,11 +96,13 @@ def _page_mapper(layout: str, schema: T.StructType, mode: str):
                         "page_no": cols["page_no"][i]}
                 if body is None:
                     continue
-                denied = []
-                if layout == "section_cards":
+                if mode == "denied":
+                    denied = L.denied_section_cards(
+                        body, cols["category_denylist"][i], cols["product_denylist"][i])
+                    rows, skips = [], []
+                elif layout == "section_cards":
                     rows, skips = L.section_cards(
-                        body, cols["category_denylist"][i], cols["product_denylist"][i],
-                        on_denied=(lambda *a: denied.append(a)) if mode == "denied" else None)
+                        body, cols["category_denylist"][i], cols["product_denylist"][i])
                 elif layout == "sibling_cards":
                     rows, skips = L.sibling_cards(body, cols["category_denyprefix"][i])
                 elif layout == "grouped_lists":
@@ -146,6 +148,7 @@ _SETTINGS = {
 
 
 def _inputs(pages: DataFrame, layout: str) -> DataFrame:
+    ship_package(pages.sparkSession)
     cols = ["snapshot_id", "crawl_id", "page_no", "body"] + _SETTINGS[layout]
     return spread(pages.select(*cols))
 
@@ -189,10 +192,11 @@ def page_profiles(pages: DataFrame) -> DataFrame:
                     out[k].append(v)
             yield pa.RecordBatch.from_pydict(out, schema=out_schema)
 
+    ship_package(pages.sparkSession)
     return spread(pages.select("snapshot_id", "body")).mapInArrow(run, PROFILE_SCHEMA)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def html_to_text(values):
     """Markup to plain one-line text (Arrow-batched)."""
     return values.map(H.html_to_text, na_action=None)

@@ -60,7 +60,9 @@ def directory_records(items: DataFrame) -> DataFrame:
     categories, tags and category_defect.
     """
     from catalogsmith.operators.extract import html_to_text
+    from catalogsmith.session import ship_package
 
+    ship_package(items.sparkSession)
     categories, defect = directory_categories(
         F.col("tags"), F.col("product_category"), F.col("category_namespace"))
     return (

@@ -120,13 +120,11 @@ def _curated(t: Tables, crawls: DataFrame):
     return CF.curated_for_crawls(crawls, t.catalog_files)
 
 
-def _finish(extracted: DataFrame, curated: DataFrame | None, failures: DataFrame) -> DataFrame:
-    if curated is not None:
-        rows = R.append_curated(extracted, curated)
-    else:
-        rows = extracted.select("crawl_id", *R.RECORD_FIELDS, F.lit(None).cast("string")
-                                .alias("origin"), F.lit(0).alias("idx"))
-    rows = _withhold(rows, failures)
+def _finish(extracted: DataFrame, curated: DataFrame | None, failures: DataFrame,
+            stages: dict) -> DataFrame:
+    """Append curated rows, withhold failed crawls and number each catalog."""
+    rows = _withhold(R.append_curated(extracted, curated), failures)
+    stages["appended"] = rows
     return R.number_catalog(rows).select(*CATALOG_COLUMNS)
 
 
@@ -186,8 +184,8 @@ def catalog_from_directory(t: Tables) -> CatalogBuild:
     curated, curated_failed = _curated(t, crawls)
     failures = failure_reasons(state, bad_pages, recs.where("incomplete"), curated_failed)
     extracted = recs.where(~F.col("incomplete"))
-    return CatalogBuild(_finish(extracted, curated, failures), failures,
-                        {"items": items, "records": recs})
+    stages = {"items": items, "records": recs}
+    return CatalogBuild(_finish(extracted, curated, failures, stages), failures, stages)
 
 
 def catalog_from_directory_export(t: Tables) -> CatalogBuild:
@@ -211,8 +209,8 @@ def catalog_from_directory_export(t: Tables) -> CatalogBuild:
         "crawl_id", "source", F.coalesce("is_curated", F.lit(False)).alias("failed"),
         F.when(F.col("is_curated"), "curated").alias("reason"), F.lit("empty").alias("policy"))
     extracted = recs.where(~F.col("incomplete") & F.col("kept"))
-    return CatalogBuild(_finish(extracted, curated, failures), failures,
-                        {"typed": typed, "records": recs, "quarantine": quarantine})
+    stages = {"typed": typed, "records": recs, "quarantine": quarantine}
+    return CatalogBuild(_finish(extracted, curated, failures, stages), failures, stages)
 
 
 # ------------------------------------------------------------ html pages
@@ -346,9 +344,8 @@ def _merged_job(t: Tables, source: str, layout: str, listing_fn, distinct: bool)
     merged = R.merge_listings(good, distinct_categories=distinct).withColumn(
         "source", F.lit(source)).join(prefix, "source", "left")
     extracted = _merged_records(merged)
-    return CatalogBuild(_finish(extracted, curated, failures), failures,
-                        {"listings": keyed, "defects": defects, "merged": merged,
-                         "extracted": extracted, "curated": curated})
+    stages = {"listings": keyed, "defects": defects, "merged": merged}
+    return CatalogBuild(_finish(extracted, curated, failures, stages), failures, stages)
 
 
 def catalog_from_section_cards(t: Tables) -> CatalogBuild:

@@ -1,0 +1,7 @@
+"""Independent statements of some jobs' results as DuckDB SQL.
+
+Each statement reads the stored tables as views named after them and
+states what the job returns without sharing its code.
+"""
+
+ORACLES: dict[str, str] = {}

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,5 +61,39 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     back to a shuffle join. Meant for configuration and lookup lists whose
     size does not grow with the crawled data.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    small = _SMALL.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SMALL[key] = small
+    return F.broadcast(df) if small else df
+
+
+# Size checks already made, by (application, plan hash, bound): the same
+# configuration frame is checked once per session, not once per join.
+_SMALL: dict = {}
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    Jobs that run Python inside tasks call this; it adds a zip of the
+    package to the context once, the same as ``spark-submit --py-files``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(package)
+    archive = os.path.join(tempfile.mkdtemp(prefix="catalogsmith-"), "catalogsmith.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, base))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -79,12 +79,19 @@ def feed_lines(lines: DataFrame) -> DataFrame:
     """Typed rows of the bulk export, one per distinct row_id.
 
     A redelivered line repeats the same row_id with identical content, so a
-    hash-distinct on row_id removes it. parsed is true when the line is a
-    JSON object holding an object ``item``; otherwise every parsed field is
-    null.
+    hash-distinct on row_id removes it (the row_id hash spreads evenly, even
+    when one product fills a tenth of the feed).
     """
-    distinct = lines.dropDuplicates(["row_id"])
-    with_v = distinct.withColumn("v", F.try_parse_json("item_json"))
+    return parse_feed_lines(lines.dropDuplicates(["row_id"]))
+
+
+def parse_feed_lines(lines: DataFrame) -> DataFrame:
+    """Typed fields of every feed line.
+
+    parsed is true when the line is a JSON object holding an object
+    ``item``; otherwise every parsed field is null.
+    """
+    with_v = lines.withColumn("v", F.try_parse_json("item_json"))
     # '$.item' is found only when the line is an object; the cast to a map
     # succeeds only when that member is an object itself.
     parsed = F.try_variant_get("v", "$.item", "map<string,variant>").isNotNull()

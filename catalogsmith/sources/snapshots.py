@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from catalogsmith.sources.config import with_config
 from catalogsmith.session import task_count
 
-LATE_AFTER = F.expr("INTERVAL 1 HOUR")
+
+
+def late_after(c_late, c_early, hours: int = 1):
+    """True when ``c_late`` is more than ``hours`` hours after ``c_early``."""
+    return c_late > c_early + F.make_dt_interval(hours=F.lit(hours))
 
 
 def effective_flag(snapshots: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ def ingest_snapshots(snapshots: DataFrame, crawls: DataFrame) -> DataFrame:
         reason.isNull().alias("usable"),
         reason.alias("reason"),
         F.length("body").alias("body_chars"),
-        (F.col("stored_at") > F.col("fetched_at") + LATE_AFTER).alias("late"),
+        late_after(F.col("stored_at"), F.col("fetched_at")).alias("late"),
         "body", "url", "status", "fetched_at", "stored_at",
     )
 
