@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from catalogsmith.operators.ordering import global_rank
 from catalogsmith.plans import catalogs as P
-from catalogsmith.session import cut_lineage
 from catalogsmith.sources import catalog_files as CF
 from catalogsmith.sources.tables import Tables
 
@@ -37,11 +36,11 @@ def latest_successful(records: DataFrame, crawls: DataFrame, channels=None) -> D
 def refresh_catalogs(t: Tables, channels=None):
     """(published rows, failures): the chosen catalog of every source.
 
-    Every crawl's catalog is written once to the checkpoint folder, since
-    both the crawl choice and the output read it.
+    The crawl choice and the output both read every crawl's catalog; they
+    share one plan, so the planner reuses the catalog's shuffle output for
+    both instead of building the catalogs twice.
     """
     records, failures = P.all_catalogs(t)
-    records = cut_lineage(records)
     chosen = latest_successful(records, t.crawls, channels)
     out = records.join(chosen, ["source", "crawl_id"], "inner")
     return out.select("source", "crawl_id", "pos", "id", "name", "summary", "url",

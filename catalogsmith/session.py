@@ -54,6 +54,39 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def small_table(df: DataFrame, max_rows: int) -> DataFrame | None:
+    """``df`` as an in-memory local table if it holds at most ``max_rows`` rows.
+
+    Returns None beyond the bound. The rows are gathered once per session and
+    plan: configuration and lookup lists are read many times by one job, and
+    a local table is broadcast without running a Spark job each time.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _SMALL:
+        rows = df.limit(max_rows + 1).collect()
+        _SMALL[key] = _local_table(df, rows) if len(rows) <= max_rows else None
+    return _SMALL[key]
+
+
+def _local_table(df: DataFrame, rows: list) -> DataFrame:
+    """Rows gathered from ``df`` as a local relation with the same schema.
+
+    Going through pandas and Arrow gives a plan that holds the rows itself;
+    a plain list would become a Python-fed RDD that every read deserializes.
+    """
+    import pandas as pd
+
+    spark = df.sparkSession
+    frame = pd.DataFrame([tuple(r) for r in rows], columns=df.columns, dtype=object)
+    arrow = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(arrow)
+    spark.conf.set(arrow, "true")
+    try:
+        return spark.createDataFrame(frame, df.schema)
+    finally:
+        spark.conf.set(arrow, before)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``max_rows``.
 
@@ -61,16 +94,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     back to a shuffle join. Meant for configuration and lookup lists whose
     size does not grow with the crawled data.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    small = _SMALL.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SMALL[key] = small
-    return F.broadcast(df) if small else df
+    small = small_table(df, max_rows)
+    return df if small is None else F.broadcast(small)
 
 
 # Size checks already made, by (application, plan hash, bound): the same
-# configuration frame is checked once per session, not once per join.
+# configuration frame is gathered once per session, not once per join.
 _SMALL: dict = {}
 
 

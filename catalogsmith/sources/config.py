@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogsmith.session import bounded_broadcast
+from catalogsmith.session import bounded_broadcast, small_table
 
 # Settings with one value per source: (column, lookup kind).
 SCALAR_KINDS = [
@@ -51,11 +51,33 @@ FAILURE_POLICY = {
 }
 
 
+# At most this many sources are configured; the settings table has one row
+# per source and is kept as a small local table.
+MAX_SOURCES = 10_000
+
+
 def source_config(lookups: DataFrame) -> DataFrame:
     """One row per source with its settings as columns.
 
-    A setting given twice takes the row with the smallest lookup_id.
+    A setting given twice takes the row with the smallest lookup_id. The
+    table is computed once per session and kept as a small local table, so
+    the many joins that attach settings to rows broadcast it without
+    re-aggregating the lookups.
     """
+    key = (lookups.sparkSession.sparkContext.applicationId, lookups.semanticHash())
+    if key not in _CONFIGS:
+        small = small_table(_source_config(lookups), MAX_SOURCES)
+        if small is None:
+            raise ValueError(f"more than {MAX_SOURCES} sources are configured")
+        _CONFIGS[key] = small
+    return _CONFIGS[key]
+
+
+# Settings tables already built, by (application, plan hash of the lookups).
+_CONFIGS: dict = {}
+
+
+def _source_config(lookups: DataFrame) -> DataFrame:
     aggs = []
     for name, kind in SCALAR_KINDS:
         aggs.append(
