@@ -61,7 +61,9 @@ def small_table(df: DataFrame, max_rows: int) -> DataFrame | None:
     plan: configuration and lookup lists are read many times by one job, and
     a local table is broadcast without running a Spark job each time.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    # The plan hash ignores column names, so the schema is part of the key.
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), df.schema.json(),
+           max_rows)
     if key not in _SMALL:
         rows = df.limit(max_rows + 1).collect()
         _SMALL[key] = _local_table(df, rows) if len(rows) <= max_rows else None
@@ -98,7 +100,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return df if small is None else F.broadcast(small)
 
 
-# Size checks already made, by (application, plan hash, bound): the same
+# Size checks already made, by (application, plan hash, schema, bound): the same
 # configuration frame is gathered once per session, not once per join.
 _SMALL: dict = {}
 
