@@ -65,6 +65,7 @@ _ARROW = {T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.StringType: pa.st
 
 
 def arrow_schema(schema: T.StructType) -> pa.Schema:
+    """The Arrow schema matching a Spark struct schema."""
     return pa.schema([pa.field(f.name, _ARROW[type(f.dataType)]) for f in schema.fields])
 
 

@@ -145,6 +145,7 @@ def nimbus_settings(lookups: DataFrame) -> DataFrame:
 
 
 def with_nimbus_settings(items: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Attach the directory source's settings to every item row."""
     cfg = bounded_broadcast(nimbus_settings(lookups).where(F.col("source") == "nimbus"), 10)
     return items.withColumn("source", F.lit("nimbus")).join(cfg, "source", "inner")
 
@@ -349,14 +350,17 @@ def _merged_job(t: Tables, source: str, layout: str, listing_fn, distinct: bool)
 
 
 def catalog_from_section_cards(t: Tables) -> CatalogBuild:
+    """Stratus catalog of every web crawl: merged section cards, curated rows, numbered by id."""
     return _merged_job(t, "stratus", "section_cards", section_listings, distinct=False)
 
 
 def catalog_from_sibling_cards(t: Tables) -> CatalogBuild:
+    """Cirrus catalog of every web crawl: URL keys with overrides, merged, curated rows, numbered."""
     return _merged_job(t, "cirrus", "sibling_cards", sibling_listings, distinct=False)
 
 
 def catalog_from_grouped_lists(t: Tables) -> CatalogBuild:
+    """Suite catalog of every web crawl: aliases, known summaries, distinct categories, curated rows."""
     return _merged_job(t, "suite", "grouped_lists", group_listings, distinct=True)
 
 

@@ -46,24 +46,28 @@ def _listing_rows(spark, root, layout, empty_denylists=False) -> DataFrame:
 
 
 def extract_section_cards(spark: SparkSession, root: str) -> DataFrame:
+    """One row per card of every stored section-card page, or the page's defect."""
     return _listing_rows(spark, root, "section_cards").select(
         "snapshot_id", "crawl_id", "pos", "section_id", "section_name", "raw_key", "name",
         "summary", "href", "defect")
 
 
 def extract_sibling_cards(spark: SparkSession, root: str) -> DataFrame:
+    """One row per card of every stored sibling-card page, or the page's defect."""
     return _listing_rows(spark, root, "sibling_cards").select(
         "snapshot_id", "crawl_id", "pos", "container_id", "category_name", "label", "href",
         "summary", "defect")
 
 
 def extract_grouped_lists(spark: SparkSession, root: str) -> DataFrame:
+    """One row per list item of every stored grouped-list page, or the page's defect."""
     return _listing_rows(spark, root, "grouped_lists").select(
         "snapshot_id", "crawl_id", "pos", "group_no", "group_name", "name", "href", "label",
         "defect")
 
 
 def extract_grid_cards(spark: SparkSession, root: str) -> DataFrame:
+    """One row per card of every stored card-grid page, whatever its HTTP status."""
     return _listing_rows(spark, root, "grid_cards").select(
         "snapshot_id", "crawl_id", "page_no", "pos", "name", "href", "summary", "defect")
 
@@ -96,6 +100,7 @@ def exclude_categories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_incomplete_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Per page and skip rule, how many category blocks or cards the rule drops."""
     t = Tables(spark, root)
     sec = E.extract_skips(layout_pages(t, "section_cards"), "section_cards")
     sib = E.extract_skips(layout_pages(t, "sibling_cards"), "sibling_cards")
@@ -103,6 +108,7 @@ def drop_incomplete_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exclude_products(spark: SparkSession, root: str) -> DataFrame:
+    """Stratus cards removed by the product denylist, with their derived key."""
     t = Tables(spark, root)
     return E.extract_denied_cards(layout_pages(t, "section_cards")).select(
         "snapshot_id", "card_no", "section_id", "raw_key", "key")
@@ -110,18 +116,21 @@ def exclude_products(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- key rules
 def keys_from_headlines(spark: SparkSession, root: str) -> DataFrame:
+    """Stratus card headlines with the product key derived from each."""
     rows = _clean_listings(spark, root, "section_cards")
     return rows.select("snapshot_id", "pos", F.col("raw_key").alias("value"),
                        X.key_from_headline(F.col("raw_key")).alias("key"))
 
 
 def keys_from_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Suite click-tracking labels with the product key derived from each."""
     rows = _clean_listings(spark, root, "grouped_lists")
     return rows.select("snapshot_id", "pos", F.col("label").alias("value"),
                        X.key_from_label(F.col("label"), F.col("label_brand")).alias("key"))
 
 
 def keys_from_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Cirrus absolute product URLs with the product key derived from each."""
     rows = _clean_listings(spark, root, "sibling_cards")
     url = X.absolutize_url(F.col("href"), F.col("url_base"), "sibling_cards")
     return rows.select("snapshot_id", "pos", url.alias("value")).withColumn(
@@ -129,6 +138,7 @@ def keys_from_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keys_from_hrefs(spark: SparkSession, root: str) -> DataFrame:
+    """Ember card links with the product key derived from each."""
     rows = _clean_listings(spark, root, "grid_cards")
     value = F.coalesce(F.col("href"), F.lit(""))
     return rows.select("snapshot_id", "pos", value.alias("value"),
@@ -136,6 +146,7 @@ def keys_from_hrefs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collapse_whitespace(spark: SparkSession, root: str) -> DataFrame:
+    """Suite group and product names with white space tidied."""
     rows = _clean_listings(spark, root, "grouped_lists")
     fields = F.explode(F.array(
         F.struct(F.lit("group_name").alias("field"), F.col("group_name").alias("value")),
@@ -158,6 +169,7 @@ def _profiled(spark, root, field_of: dict, fn) -> DataFrame:
 
 
 def clean_names(spark: SparkSession, root: str) -> DataFrame:
+    """Product names of the card sources, cleaned by each source's rule."""
     fields = {"sibling_cards": "label", "section_cards": "name", "grid_cards": "name"}
     return _profiled(spark, root, fields,
                      lambda layout: X.clean_name(F.col(fields[layout]), layout)
@@ -165,6 +177,7 @@ def clean_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Product summaries of the card sources, cleaned by each source's rule."""
     fields = {"sibling_cards": "summary", "section_cards": "summary", "grid_cards": "summary"}
     return _profiled(spark, root, fields,
                      lambda layout: X.clean_summary(F.col("summary"), layout)
@@ -172,6 +185,7 @@ def clean_summaries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def absolutize_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Product links of the four page sources made absolute with the site base."""
     fields = {"section_cards": "href", "sibling_cards": "href", "grouped_lists": "href",
               "grid_cards": "href"}
     return _profiled(spark, root, fields,
@@ -181,6 +195,7 @@ def absolutize_urls(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------- lookups
 def override_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Cirrus keys: the URL-derived key, replaced by a hand-set key on a name match."""
     t = Tables(spark, root)
     rows = _clean_listings(spark, root, "sibling_cards")
     overrides = bounded_broadcast(C.keyed_lookup(t.lookups, "name_override").select(
@@ -197,6 +212,7 @@ def override_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rename_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Suite group names renamed through the alias list, with derived category ids."""
     t = Tables(spark, root)
     rows = _clean_listings(spark, root, "grouped_lists")
     aliases = bounded_broadcast(C.keyed_lookup(t.lookups, "category_alias").select(
@@ -211,6 +227,7 @@ def rename_categories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Suite listings with their summary from the hand-kept list ('' if unlisted)."""
     t = Tables(spark, root)
     rows = _clean_listings(spark, root, "grouped_lists")
     summaries = bounded_broadcast(C.keyed_lookup(t.lookups, "summary").select(
@@ -228,6 +245,7 @@ def _feed(spark, root) -> DataFrame:
 
 
 def ingest_directory_export(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of the bulk directory feed, one per distinct line, broken ones flagged."""
     t = Tables(spark, root)
     typed = D.feed_lines(t.directory_items)
     return typed.select(
@@ -238,6 +256,7 @@ def ingest_directory_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_directory_items(spark: SparkSession, root: str) -> DataFrame:
+    """One row per item of every stored directory JSON page."""
     t = Tables(spark, root)
     pages = t.snapshots.where((F.col("layout") == "directory_json") & (F.col("status") == 200)
                               & F.col("body").isNotNull())
@@ -249,18 +268,21 @@ def extract_directory_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keys_from_names(spark: SparkSession, root: str) -> DataFrame:
+    """Directory item names with the product key derived from each."""
     rows = _feed(spark, root).where("parsed AND item_name IS NOT NULL")
     return rows.select("row_id", F.col("item_name").alias("value"),
                        X.key_from_name(F.col("item_name")).alias("key"))
 
 
 def html_to_text(spark: SparkSession, root: str) -> DataFrame:
+    """Directory product summaries turned from HTML into one line of text."""
     rows = _feed(spark, root).where("parsed")
     return rows.select("row_id", F.col("product_summary").alias("value"),
                        E.html_to_text(F.col("product_summary")).alias("text"))
 
 
 def strip_tracking(spark: SparkSession, root: str) -> DataFrame:
+    """Directory product URLs without the click-tracking suffix."""
     rows = _feed(spark, root).where("parsed AND product_url IS NOT NULL")
     return rows.select("row_id", F.col("product_url").alias("value"),
                        X.strip_tracking(F.col("product_url"), F.col("tracking_suffix"))
@@ -275,21 +297,25 @@ def _categorized(spark, root) -> DataFrame:
 
 
 def derive_directory_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Each directory item's ordered category list, or its defect."""
     return _categorized(spark, root).select("row_id", "categories", "defect")
 
 
 def build_service_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Each directory item's sorted platform, service and category tags."""
     rows = _categorized(spark, root).where("categories IS NOT NULL AND item_name IS NOT NULL")
     return rows.select("row_id", R.directory_tags(F.col("tag_prefix"), F.col("item_name"),
                                                   F.col("categories")).alias("tags"))
 
 
 def filter_directory_items(spark: SparkSession, root: str) -> DataFrame:
+    """Directory items of the configured directory and locale, not features or variants."""
     rows = R.keep_directory_items(_feed(spark, root).where("parsed"))
     return rows.select("row_id", "crawl_id", "item_name")
 
 
 def assemble_records(spark: SparkSession, root: str) -> DataFrame:
+    """Usable directory items projected onto the six-field service record."""
     rows = R.keep_directory_items(_feed(spark, root).where("parsed"))
     rows = rows.where("item_name IS NOT NULL AND product_name IS NOT NULL "
                       "AND product_url IS NOT NULL AND NOT summary_absent")
@@ -329,12 +355,14 @@ def item_limit(lookups: DataFrame) -> int:
 
 # ----------------------------------------------------------- catalog files
 def read_catalog_files(spark: SparkSession, root: str) -> DataFrame:
+    """One row per record of every catalog file version, in array order."""
     recs, _ = CF.read_catalog_files(Tables(spark, root).catalog_files)
     return recs.select("file_id", "path", "kind", "idx", "id", "name", "summary", "url",
                        "categories", "tags", "has_tags")
 
 
 def current_catalog_files(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of every catalog path and whether it can be read."""
     cur = CF.parse_versions(CF.current_versions(Tables(spark, root).catalog_files))
     return cur.select(
         "path", "file_id", "written_at", "state",
@@ -343,6 +371,7 @@ def current_catalog_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_records(t: Tables, prefix: str | None = None) -> DataFrame:
+    """Record rows of the current version of every path under ``prefix``."""
     files = CF.current_versions(t.catalog_files)
     if prefix:
         files = files.where(F.col("path").startswith(prefix))
@@ -351,12 +380,14 @@ def current_records(t: Tables, prefix: str | None = None) -> DataFrame:
 
 
 def union_catalogs(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the current published and hand-kept catalogs as one table."""
     recs = current_records(Tables(spark, root), CF.PUBLISHED_PREFIX)
     return recs.select("path", "idx", "file_id", "id", "name", "summary", "url",
                        "categories", "tags")
 
 
 def sort_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Records of each current catalog file numbered by id, stably."""
     recs = current_records(Tables(spark, root))
     w = Window.partitionBy("path").orderBy(F.col("id").asc_nulls_first(), "idx")
     return recs.select("path", F.row_number().over(w).cast("int").alias("pos"), "file_id",
@@ -364,6 +395,7 @@ def sort_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_catalog_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Schema violations of current catalog records under the base and full profiles."""
     return Q.schema_violations(current_records(Tables(spark, root)))
 
 
@@ -377,10 +409,12 @@ def _source_files(t: Tables) -> DataFrame:
 
 
 def validate_service_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Current catalog records missing keys, non-empty lists or required tags."""
     return Q.service_tag_violations(_source_files(Tables(spark, root)))
 
 
 def catalog_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per current catalog file, the share of records with each optional field."""
     recs = current_records(Tables(spark, root))
 
     def nonempty_str(c):
@@ -400,6 +434,7 @@ def catalog_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_tag_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Current records whose category tags do not match their categories."""
     return Q.category_tag_mismatch(_source_files(Tables(spark, root)))
 
 
@@ -420,6 +455,7 @@ catalog_from_grouped_lists = _catalog(P.catalog_from_grouped_lists)
 
 
 def catalog_from_grid_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Ember catalog of every web crawl (last card per id wins)."""
     return P.catalog_from_grid_cards(Tables(spark, root)).records.drop("origin")
 
 
@@ -433,17 +469,20 @@ def merge_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_listings_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Suite listings merged per crawl and key, each category id once."""
     merged = P.catalog_from_grouped_lists(Tables(spark, root)).stages["merged"]
     return merged.select("crawl_id", "key", "name", "summary", "url", "categories",
                          "n_listings")
 
 
 def dedup_last_wins(spark: SparkSession, root: str) -> DataFrame:
+    """Ember records per crawl and id, the last one seen kept."""
     last = P.catalog_from_grid_cards(Tables(spark, root)).stages["deduped"]
     return last.select("crawl_id", "id", "page_no", "pos", "name", "summary", "url", "copies")
 
 
 def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored response checked: usable or quarantined, with the reason."""
     from catalogsmith.sources.snapshots import ingest_snapshots as check
 
     t = Tables(spark, root)

@@ -48,6 +48,7 @@ def refresh_catalogs(t: Tables, channels=None):
 
 
 def refresh_all_catalogs(spark: SparkSession, root: str) -> DataFrame:
+    """Per source, the catalog of its latest crawl that has rows."""
     return refresh_catalogs(Tables(spark, root))[0]
 
 
@@ -66,6 +67,7 @@ def publish_catalogs(published: DataFrame, location: str) -> None:
 
 
 def read_published(spark: SparkSession, location: str) -> DataFrame:
+    """The published catalogs at ``location``, fields in record order."""
     return spark.read.parquet(location).select(*PUBLISHED_COLUMNS)
 
 
@@ -92,6 +94,7 @@ def write_catalog_json(published: DataFrame, location: str) -> None:
 
 
 def read_catalog_json(spark: SparkSession, location: str) -> DataFrame:
+    """The JSON array document of every source at ``location``."""
     docs = spark.read.text(location, wholetext=True)
     return docs.select("source", F.json_array_length("value").cast("int").alias("records"),
                        F.col("value").alias("json"))
@@ -114,6 +117,7 @@ def vocabulary(records: DataFrame, with_counts: bool = False) -> DataFrame:
 
 
 def tag_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct tags of the freshly built catalogs, with record counts and rank."""
     published = refresh_all_catalogs(spark, root)
     return vocabulary(published, with_counts=True).select("tag", "records", "rank")
 
@@ -128,6 +132,7 @@ def published_catalog_files(t: Tables):
 
 
 def tag_vocabulary_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted distinct tags of the current published catalog files."""
     records, _ = published_catalog_files(Tables(spark, root))
     return vocabulary(records).select("tag", "rank")
 

@@ -40,6 +40,7 @@ def crawl_failures(t: Tables) -> DataFrame:
 
 
 def isolate_failed_crawls(spark: SparkSession, root: str) -> DataFrame:
+    """Per web and api crawl: whether it fails as a whole, why, and the policy."""
     return crawl_failures(Tables(spark, root)).select("crawl_id", "source", "failed",
                                                       "reason", "policy")
 
@@ -52,6 +53,7 @@ def _catalog_rows(t: Tables) -> DataFrame:
 
 
 def crawl_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """One health line per crawl: pages, retries, errors, late uploads, size, duration."""
     t = Tables(spark, root)
     s = t.snapshots.select(
         "crawl_id", "page_no", "status", F.length("body").alias("chars"),
@@ -89,6 +91,7 @@ def crawl_health_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def directory_export_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per export crawl: redelivered, broken, filtered, incomplete and late lines."""
     t = Tables(spark, root)
     lines = t.directory_items.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("row_id").alias("distinct"))
@@ -114,6 +117,7 @@ def directory_export_quality(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------- catalogs
 def catalog_changes_between_crawls(spark: SparkSession, root: str) -> DataFrame:
+    """Services added, removed or changed between consecutive successful crawls."""
     t = Tables(spark, root)
     rows = _catalog_rows(t)
     first = rows.groupBy("source", "crawl_id", "id").agg(
@@ -139,6 +143,7 @@ def catalog_changes_between_crawls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def service_presence_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per source and id: first and last crawl listing it and how many did."""
     t = Tables(spark, root)
     rows = _catalog_rows(t).select("source", "crawl_id", "started_at", "id").where(
         F.col("id").isNotNull()).distinct()
@@ -157,6 +162,7 @@ def service_presence_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_ids_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ids occurring more than once in a crawl's catalog, with their origins."""
     rows = _catalog_rows(Tables(spark, root))
     return rows.groupBy("crawl_id", "id").agg(
         F.count(F.lit(1)).cast("int").alias("copies"),
@@ -165,6 +171,7 @@ def duplicate_ids_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_membership(spark: SparkSession, root: str) -> DataFrame:
+    """Published services per source and category, with the category's names."""
     pub = refresh_all_catalogs(spark, root)
     cats = pub.select("source", "id", F.explode("categories").alias("c")).where(
         F.col("c.id").isNotNull())
@@ -174,6 +181,7 @@ def category_membership(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_curated(spark: SparkSession, root: str) -> DataFrame:
+    """Every crawl's extracted records with its curated supplement appended."""
     t = Tables(spark, root)
     parts = []
     for key in (("nimbus", "api"), ("nimbus", "export"), ("stratus", "web"),
@@ -186,6 +194,7 @@ def append_curated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curated_shadowing(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl, ids both extracted and in the curated supplement."""
     rows = append_curated(spark, root)
     ex, cu = F.col("origin") == "extracted", F.col("origin") == "curated"
     per = rows.groupBy("crawl_id", "id").agg(
@@ -200,6 +209,7 @@ def curated_shadowing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_source_name_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Product names listed by more than one source in the published catalogs."""
     pub = refresh_all_catalogs(spark, root).where(F.col("name").isNotNull())
     norm = X.case_fold(X.strip_ws(F.regexp_replace("name", f"{X.WS}+", " ")))
     return pub.groupBy(norm.alias("norm_name")).agg(
@@ -210,6 +220,7 @@ def cross_source_name_matches(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ lookups
 def lookup_hits(spark: SparkSession, root: str) -> DataFrame:
+    """How often each hand-kept lookup entry applies."""
     t = Tables(spark, root)
     lk = t.lookups
     kinds = ["name_override", "category_alias", "summary", "product_denylist",
@@ -279,6 +290,7 @@ def approx_distinct_products_per_crawl(spark: SparkSession, root: str) -> DataFr
 
 
 def approx_page_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile page size per layout."""
     t = Tables(spark, root)
     size = F.length("body")
     q = F.percentile_approx(size, [0.5, 0.9, 0.99], 10_000)
@@ -349,6 +361,7 @@ def html_layout_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pages_with_defaults(t: Tables, pages: DataFrame, layout: str) -> DataFrame:
+    """Pages of one layout with their source's parsing settings attached."""
     from catalogsmith.sources.snapshots import pages_with_settings
     return pages_with_settings(pages.where(F.col("layout") == layout), t.lookups)
 

@@ -81,6 +81,7 @@ SCHEMAS = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of the stored table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -82,6 +82,7 @@ def run_directory_export_stream(spark: SparkSession, root: str, base: str) -> No
 
 
 def stream_directory_export(spark: SparkSession, root: str) -> DataFrame:
+    """Run the feed ingest stream over the stored feed and read its output."""
     base = scratch_path(spark, "stream-directory-export")
     run_directory_export_stream(spark, root, base)
     return spark.read.parquet(f"{base}/items").select(*FEED_COLUMNS)
@@ -112,6 +113,7 @@ def run_fetch_activity_stream(spark: SparkSession, root: str, base: str) -> None
 
 
 def stream_fetch_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Run the fetch activity stream over the stored responses and read its output."""
     base = scratch_path(spark, "stream-fetch-activity")
     run_fetch_activity_stream(spark, root, base)
     out = spark.read.parquet(f"{base}/windows")
@@ -143,6 +145,7 @@ def run_tag_vocabulary_stream(spark: SparkSession, root: str, base: str) -> None
 
 
 def stream_tag_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Run the vocabulary stream over the catalog file versions and read its output."""
     base = scratch_path(spark, "stream-tag-vocabulary")
     run_tag_vocabulary_stream(spark, root, base)
     return spark.read.parquet(f"{base}/vocabulary").select("tag", "rank")
@@ -214,6 +217,7 @@ def _publish_latest(spark: SparkSession, root: str, base: str) -> None:
 
 
 def stream_catalog_builds(spark: SparkSession, root: str) -> DataFrame:
+    """Run the catalog build stream over the stored responses and read its output."""
     base = scratch_path(spark, "stream-catalog-builds")
     run_catalog_build_stream(spark, root, base)
     return spark.read.parquet(f"{base}/published").select(
