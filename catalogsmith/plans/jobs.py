@@ -489,3 +489,107 @@ def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return check(t.snapshots, t.crawls).select(
         "snapshot_id", "crawl_id", "source", "layout", "page_no", "usable", "reason",
         "body_chars", "late")
+
+
+# --------------------------------------------------------- reference SQL
+# The results of some jobs stated as plain SQL over the stored tables (each
+# registered as a view under its table name), written for DuckDB. They share
+# no code with the jobs above, and the tests compare the two.
+
+CURRENT_CATALOG_FILES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY written_at DESC, file_id DESC) AS r,
+         count(*) OVER (PARTITION BY path) AS versions
+  FROM catalog_files
+)
+SELECT path, file_id, written_at,
+       CASE WHEN body IS NULL THEN 'missing'
+            WHEN NOT coalesce(json_valid(body), false) OR json_type(body::JSON) <> 'ARRAY' THEN 'unparsable'
+            WHEN json_array_length(body::JSON) = 0 THEN 'empty'
+            ELSE 'ok' END AS state,
+       CASE WHEN body IS NOT NULL AND coalesce(json_valid(body), false)
+                 AND json_type(body::JSON) = 'ARRAY'
+            THEN json_array_length(body::JSON)::INTEGER END AS records,
+       versions::INTEGER AS versions
+FROM ranked WHERE r = 1
+"""
+
+INGEST_SNAPSHOTS_SQL = """
+WITH eff AS (
+  SELECT snapshot_id,
+         row_number() OVER (PARTITION BY crawl_id, page_no
+                            ORDER BY fetched_at DESC, snapshot_id DESC) = 1 AS effective
+  FROM snapshots WHERE crawl_id IS NOT NULL
+), checked AS (
+  SELECT s.*, c.source AS crawl_source, coalesce(e.effective, false) AS effective
+  FROM snapshots s
+  LEFT JOIN crawls c ON s.crawl_id = c.crawl_id
+  LEFT JOIN eff e ON s.snapshot_id = e.snapshot_id
+), reasons AS (
+  SELECT *, CASE WHEN crawl_id IS NULL OR crawl_source IS NULL THEN 'no_crawl'
+                 WHEN crawl_source <> source THEN 'source_mismatch'
+                 WHEN NOT effective THEN 'superseded'
+                 WHEN layout <> 'grid_cards' AND status <> 200 THEN 'http_status'
+                 WHEN body IS NULL THEN 'no_body' END AS reason
+  FROM checked
+)
+SELECT snapshot_id, crawl_id, source, layout, page_no, reason IS NULL AS usable, reason,
+       length(body)::INTEGER AS body_chars, stored_at > fetched_at + INTERVAL 1 HOUR AS late
+FROM reasons
+"""
+
+FILTER_DIRECTORY_ITEMS_SQL = """
+WITH lines AS (
+  SELECT row_id, any_value(crawl_id) AS crawl_id, any_value(item_json) AS item_json
+  FROM directory_items GROUP BY row_id
+), parsed AS (
+  SELECT row_id, crawl_id, item_json::JSON AS j FROM lines WHERE json_valid(item_json)
+), cfg AS (
+  SELECT (SELECT value FROM lookups WHERE source = 'nimbus' AND kind = 'directory_id'
+          ORDER BY lookup_id LIMIT 1) AS directory_id,
+         (SELECT value FROM lookups WHERE source = 'nimbus' AND kind = 'locale'
+          ORDER BY lookup_id LIMIT 1) AS locale
+), kept AS (
+  SELECT p.row_id, p.crawl_id, p.j FROM parsed p, cfg
+  WHERE json_extract_string(p.j, '$.item.directoryId') = cfg.directory_id
+    AND json_extract_string(p.j, '$.item.locale') = cfg.locale
+    AND NOT EXISTS (
+      SELECT 1 FROM lookups l
+      WHERE l.source = 'nimbus' AND l.kind = 'excluded_tag' AND l.value IS NOT NULL
+        AND list_contains(coalesce(json_extract_string(p.j, '$.tags[*].id'), []), l.value))
+)
+SELECT row_id, crawl_id, json_extract_string(j, '$.item.name') AS item_name FROM kept
+"""
+
+TOP_DIRECTORY_ITEMS_SQL = """
+WITH lines AS (
+  SELECT row_id, any_value(crawl_id) AS crawl_id, any_value(page_no) AS page_no,
+         any_value(pos) AS pos, any_value(item_json) AS item_json
+  FROM directory_items GROUP BY row_id
+), parsed AS (
+  SELECT *, item_json::JSON AS j FROM lines WHERE json_valid(item_json)
+), cfg AS (
+  SELECT (SELECT value FROM lookups WHERE source = 'nimbus' AND kind = 'directory_id'
+          ORDER BY lookup_id LIMIT 1) AS directory_id,
+         (SELECT value FROM lookups WHERE source = 'nimbus' AND kind = 'locale'
+          ORDER BY lookup_id LIMIT 1) AS locale,
+         (SELECT value::INTEGER FROM lookups WHERE source = 'nimbus' AND kind = 'item_limit'
+          ORDER BY lookup_id LIMIT 1) AS n
+), kept AS (
+  SELECT p.*, json_extract_string(p.j, '$.item.additionalFields.productCategory') AS product_category
+  FROM parsed p, cfg
+  WHERE json_extract_string(p.j, '$.item.directoryId') = cfg.directory_id
+    AND json_extract_string(p.j, '$.item.locale') = cfg.locale
+    AND NOT EXISTS (
+      SELECT 1 FROM lookups l
+      WHERE l.source = 'nimbus' AND l.kind = 'excluded_tag' AND l.value IS NOT NULL
+        AND list_contains(coalesce(json_extract_string(p.j, '$.tags[*].id'), []), l.value))
+), ranked AS (
+  SELECT crawl_id, row_id, product_category,
+         row_number() OVER (PARTITION BY crawl_id ORDER BY product_category ASC NULLS LAST,
+                                                         page_no, pos, row_id) AS rank
+  FROM kept
+)
+SELECT crawl_id, rank::INTEGER AS rank, row_id, product_category
+FROM ranked, cfg WHERE rank <= cfg.n
+"""

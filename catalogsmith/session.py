@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written intermediate tables.
 
-    Uses the folder the cluster names in ``spark.checkpoint.dir``; a job that
-    cuts lineage cannot run without one, so a missing setting is an error.
+    Uses the folder the cluster names in ``spark.checkpoint.dir``; on a
+    cluster a job that cuts lineage cannot run without one, so a missing
+    setting is an error there. Only a local-mode session gets a new folder
+    of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -25,10 +27,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "so that intermediate results survive executor loss"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "so that intermediate results survive executor loss"
+            )
+        # A single-machine session has no shared storage to name: its own
+        # new folder is as reachable as any other.
+        configured = tempfile.mkdtemp(prefix="catalogsmith-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
