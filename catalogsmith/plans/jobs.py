@@ -593,3 +593,37 @@ WITH lines AS (
 SELECT crawl_id, rank::INTEGER AS rank, row_id, product_category
 FROM ranked, cfg WHERE rank <= cfg.n
 """
+
+STRIP_TRACKING_SQL = """
+WITH lines AS (
+  SELECT row_id, any_value(item_json) AS item_json FROM directory_items GROUP BY row_id
+), urls AS (
+  SELECT row_id, json_extract_string(item_json::JSON, '$.item.additionalFields.productUrl') AS value
+  FROM lines WHERE json_valid(item_json)
+)
+SELECT row_id, value,
+       replace(value, (SELECT value FROM lookups WHERE source = 'nimbus'
+                       AND kind = 'tracking_suffix' ORDER BY lookup_id LIMIT 1), '') AS url
+FROM urls WHERE value IS NOT NULL
+"""
+
+SORT_CATALOG_SQL = """
+WITH current AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY written_at DESC, file_id DESC) AS r
+    FROM catalog_files)
+  WHERE r = 1
+), arrays AS (
+  SELECT path, file_id, body::JSON AS j FROM current
+  WHERE body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+), records AS (
+  SELECT path, file_id, unnest(json_extract(j, '$[*]')) AS rec,
+         unnest(range(json_array_length(j)::BIGINT)) AS idx
+  FROM arrays
+)
+SELECT path,
+       (row_number() OVER (PARTITION BY path ORDER BY json_extract_string(rec, '$.id')
+                           ASC NULLS FIRST, idx))::INTEGER AS pos,
+       file_id, idx::INTEGER AS idx, json_extract_string(rec, '$.id') AS id
+FROM records
+"""

@@ -137,6 +137,28 @@ def tag_vocabulary_refresh(spark: SparkSession, root: str) -> DataFrame:
     return vocabulary(records).select("tag", "rank")
 
 
+# The result of tag_vocabulary_refresh as plain SQL over the stored tables,
+# written for DuckDB; it shares no code with the job and the tests compare them.
+TAG_VOCABULARY_REFRESH_SQL = """
+WITH current AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY written_at DESC, file_id DESC) AS r
+    FROM catalog_files WHERE starts_with(path, 'data/') AND kind = 'catalog')
+  WHERE r = 1
+), arrays AS (
+  SELECT body::JSON AS j FROM current
+  WHERE body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+), records AS (
+  SELECT unnest(json_extract(j, '$[*]')) AS rec FROM arrays
+), tags AS (
+  SELECT DISTINCT unnest(json_extract_string(rec, '$.tags[*]')) AS tag
+  FROM records WHERE json_type(rec, '$.tags') = 'ARRAY'
+)
+SELECT tag, (row_number() OVER (ORDER BY tag))::INTEGER AS rank
+FROM tags WHERE tag IS NOT NULL
+"""
+
+
 def write_vocabulary(vocab: DataFrame, location: str) -> None:
     """Replace the whole vocabulary at ``location``."""
     vocab.select("tag", "rank").write.mode("overwrite").parquet(location)

@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from catalogsmith.plans import jobs
+from catalogsmith.plans import jobs, refresh
 
 TABLES = ["crawls", "snapshots", "directory_items", "catalog_files", "lookups"]
 CASES = [
@@ -20,6 +20,9 @@ CASES = [
     (jobs.ingest_snapshots, jobs.INGEST_SNAPSHOTS_SQL),
     (jobs.filter_directory_items, jobs.FILTER_DIRECTORY_ITEMS_SQL),
     (jobs.top_directory_items, jobs.TOP_DIRECTORY_ITEMS_SQL),
+    (jobs.strip_tracking, jobs.STRIP_TRACKING_SQL),
+    (jobs.sort_catalog, jobs.SORT_CATALOG_SQL),
+    (refresh.tag_vocabulary_refresh, refresh.TAG_VOCABULARY_REFRESH_SQL),
 ]
 
 
