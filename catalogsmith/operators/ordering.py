@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogsmith.session import task_count
+from catalogsmith.session import cut_lineage, task_count
 
 
 def global_rank(df: DataFrame, col: str, name: str = "rank") -> DataFrame:
@@ -14,8 +14,13 @@ def global_rank(df: DataFrame, col: str, name: str = "rank") -> DataFrame:
     Rows are range-partitioned on ``col`` and numbered inside each range;
     the ranges' row counts (one small row per range) give each range its
     offset. ``col`` must be unique, as for a vocabulary of distinct values.
+
+    The input is written to the checkpoint folder first: the range bounds
+    are sampled from it and the numbering reads it again, and neither
+    should rebuild whatever produced it.
     """
     n = task_count(df.sparkSession)
+    df = cut_lineage(df)
     ranged = df.repartitionByRange(n, col).withColumn("_part", F.spark_partition_id())
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(

@@ -136,18 +136,12 @@ def _parseable(pages: DataFrame, any_status: bool) -> DataFrame:
 
 
 # -------------------------------------------------------------- directory
-def nimbus_settings(lookups: DataFrame) -> DataFrame:
-    """The directory settings, with names that do not clash with item fields."""
-    return C.source_config(lookups).select(
-        "source", F.col("directory_id").alias("_cfg_directory_id"),
-        F.col("locale").alias("_cfg_locale"), "excluded_tags", "tag_prefix",
-        "category_namespace", "tracking_suffix", "item_limit")
-
-
 def with_nimbus_settings(items: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Attach the directory source's settings to every item row."""
-    cfg = bounded_broadcast(nimbus_settings(lookups).where(F.col("source") == "nimbus"), 10)
-    return items.withColumn("source", F.lit("nimbus")).join(cfg, "source", "inner")
+    """Attach the directory source's settings to every item row, as literals."""
+    return C.with_source_settings(
+        items.withColumn("source", F.lit("nimbus")), lookups, "nimbus", "excluded_tags",
+        "tag_prefix", "category_namespace", "tracking_suffix", "item_limit",
+        _cfg_directory_id="directory_id", _cfg_locale="locale")
 
 
 def item_incomplete():
@@ -341,9 +335,9 @@ def _merged_job(t: Tables, source: str, layout: str, listing_fn, distinct: bool)
     curated, curated_failed = _curated(t, crawls)
     failures = failure_reasons(state, None, defects, curated_failed)
     good = _withhold(keyed, failures)
-    prefix = _settings(t.lookups, "tag_prefix").where(F.col("source") == source)
-    merged = R.merge_listings(good, distinct_categories=distinct).withColumn(
-        "source", F.lit(source)).join(prefix, "source", "left")
+    merged = C.with_source_settings(
+        R.merge_listings(good, distinct_categories=distinct).withColumn("source", F.lit(source)),
+        t.lookups, source, "tag_prefix")
     extracted = _merged_records(merged)
     stages = {"listings": keyed, "defects": defects, "merged": merged}
     return CatalogBuild(_finish(extracted, curated, failures, stages), failures, stages)

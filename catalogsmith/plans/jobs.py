@@ -75,9 +75,10 @@ def extract_grid_cards(spark: SparkSession, root: str) -> DataFrame:
 def _clean_listings(spark, root, layout) -> DataFrame:
     """Listings without defect, with the source's settings attached."""
     rows = _listing_rows(spark, root, layout).where(F.col("defect").isNull())
-    cfg = C.source_config(Tables(spark, root).lookups)
-    return rows.withColumn("source", F.lit(LAYOUT_SOURCE[layout])).join(
-        bounded_broadcast(cfg, 10_000), "source", "left")
+    lookups = Tables(spark, root).lookups
+    settings = [c for c in C.source_config(lookups).columns if c != "source"]
+    return C.with_source_settings(rows.withColumn("source", F.lit(LAYOUT_SOURCE[layout])),
+                                  lookups, LAYOUT_SOURCE[layout], *settings)
 
 
 def exclude_categories(spark: SparkSession, root: str) -> DataFrame:

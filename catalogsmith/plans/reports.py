@@ -16,7 +16,7 @@ from catalogsmith.operators import extract as E
 from catalogsmith.plans import catalogs as P
 from catalogsmith.plans import jobs as J
 from catalogsmith.plans.refresh import refresh_all_catalogs
-from catalogsmith.session import bounded_broadcast, cut_lineage
+from catalogsmith.session import cut_lineage
 from catalogsmith.sources import config as C
 from catalogsmith.sources import directory as D
 from catalogsmith.sources.snapshots import effective_pages, late_after
@@ -25,11 +25,6 @@ from catalogsmith.sources.tables import Tables
 WEB_JOBS = [k for k in P.JOBS if k[1] in ("web", "api")]
 
 
-def _one_row_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_k", F.lit(1))
-
-
-# ---------------------------------------------------------------- crawls
 def crawl_failures(t: Tables) -> DataFrame:
     """Failure decision of every web and api crawl."""
     parts = [P.JOBS[k](t).failures for k in WEB_JOBS]
@@ -231,7 +226,6 @@ def lookup_hits(spark: SparkSession, root: str) -> DataFrame:
     for kind in ("name_override", "category_alias", "summary"):
         w = C.keyed_lookup(lk, kind).select("lookup_id", F.lit(True).alias("winner"))
         winners = w if winners is None else winners.unionByName(w)
-    cfg = bounded_broadcast(C.source_config(lk), 10_000)
 
     cirrus = J._clean_listings(spark, root, "sibling_cards").select(
         F.lit("name_override").alias("kind"), "source",
@@ -248,7 +242,8 @@ def lookup_hits(spark: SparkSession, root: str) -> DataFrame:
     open_pages = J.layout_pages(t, "section_cards", empty_denylists=True).withColumn(
         "product_denylist", F.array().cast("array<string>"))
     sec = E.extract_listings(open_pages, "section_cards").where(F.col("defect").isNull())
-    sec = sec.withColumn("source", F.lit("stratus")).join(cfg, "source", "left").select(
+    sec = C.with_source_settings(sec.withColumn("source", F.lit("stratus")), lk, "stratus",
+                                 "category_denylist", "product_denylist").select(
         "source", "section_id", X.key_from_headline(F.col("raw_key")).alias("key"),
         "category_denylist", "product_denylist")
     prod = sec.where(~F.coalesce(F.array_contains("category_denylist", F.col("section_id")),
@@ -261,10 +256,14 @@ def lookup_hits(spark: SparkSession, root: str) -> DataFrame:
     sib = E.extract_listings(J.layout_pages(t, "sibling_cards", empty_denylists=True),
                              "sibling_cards").where(F.col("defect").isNull())
     prefix_entries = entries.where(F.col("kind") == "category_denyprefix")
-    pref = sib.withColumn("source", F.lit("cirrus")).join(
-        F.broadcast(prefix_entries), ["source"], "inner").where(
-        F.col("container_id").startswith(F.col("lookup_key"))).groupBy("lookup_id").agg(
-        F.count(F.lit(1)).alias("prefix_hits"))
+    # Each container counts once for every deny-prefix it starts with; the
+    # prefixes are the source's settings, so no join is needed to test them.
+    matched = C.with_source_settings(sib, lk, "cirrus", "category_denyprefix").select(
+        F.explode(F.filter("category_denyprefix",
+                           lambda p: F.col("container_id").startswith(p))).alias("lookup_key"))
+    pref = prefix_entries.where(F.col("source") == "cirrus").join(
+        matched.groupBy("lookup_key").agg(F.count(F.lit(1)).alias("prefix_hits")),
+        "lookup_key", "inner").select("lookup_id", "prefix_hits")
 
     matches = exact.unionByName(denied)
     out = entries.join(matches.withColumnRenamed("match", "lookup_key"),
@@ -309,9 +308,8 @@ def hot_products_in_feed(spark: SparkSession, root: str) -> DataFrame:
     typed = D.feed_lines(Tables(spark, root).directory_items).where(
         F.col("parsed") & F.col("product_name").isNotNull())
     counts = typed.groupBy("product_name").agg(F.count(F.lit(1)).alias("n"))
-    total = _one_row_key(counts.agg(F.sum("n").alias("total")))
-    return _one_row_key(counts).join(F.broadcast(total), "_k").select(
-        "product_name", (F.col("n") / F.col("total")).alias("share")).where(
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.select("product_name", (F.col("n") / total).alias("share")).where(
         F.col("share") >= 0.01)
 
 

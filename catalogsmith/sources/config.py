@@ -105,6 +105,31 @@ def with_config(df: DataFrame, lookups: DataFrame, *columns: str) -> DataFrame:
     return df.join(bounded_broadcast(cfg, 10_000), "source", "left")
 
 
+def with_source_settings(df: DataFrame, lookups: DataFrame, source: str, *columns,
+                         **renamed) -> DataFrame:
+    """Attach settings of one known source as literal columns.
+
+    When every row belongs to the same source, its settings are constants of
+    the plan: literals need no join (a join on a constant key would become a
+    nested-loop join) and let the optimizer fold them into expressions.
+    ``renamed`` maps output names to setting names. A source without settings
+    gets nulls.
+    """
+    cfg = source_config(lookups)
+    types = {f.name: f.dataType for f in cfg.schema.fields}
+    rows = cfg.where(F.col("source") == source).collect()
+    values = rows[0].asDict() if rows else {}
+    wanted = [(c, c) for c in columns] + list(renamed.items())
+    return df.select("*", *[_literal(values.get(setting), types[setting]).alias(name)
+                            for name, setting in wanted])
+
+
+def _literal(value, data_type):
+    if isinstance(value, list):
+        return F.array(*[F.lit(v) for v in value]).cast(data_type)
+    return F.lit(value).cast(data_type)
+
+
 def keyed_lookup(lookups: DataFrame, kind: str) -> DataFrame:
     """A keyed list as (source, lookup_key, value, lookup_id), one row per key.
 

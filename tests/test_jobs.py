@@ -101,3 +101,14 @@ def test_lookup_tables_with_equal_plans_keep_their_own_names(spark, odd_root):
     a = bounded_broadcast(C.keyed_lookup(lk, "summary").select(F.col("lookup_key").alias("x")))
     b = bounded_broadcast(C.keyed_lookup(lk, "summary").select(F.col("lookup_key").alias("y")))
     assert a.columns == ["x"] and b.columns == ["y"]
+
+
+PLAN_JOBS = [jobs.catalog_from_directory, jobs.catalog_from_directory_export,
+             jobs.catalog_from_section_cards, reports.hot_products_in_feed, reports.lookup_hits]
+
+
+@pytest.mark.parametrize("job", PLAN_JOBS, ids=[j.__name__ for j in PLAN_JOBS])
+def test_plans_have_no_nested_loop_or_row_python(spark, odd_root, job):
+    plan = job(spark, odd_root)._jdf.queryExecution().executedPlan().toString()
+    for operator in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython"):
+        assert operator not in plan
