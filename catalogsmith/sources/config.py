@@ -2,11 +2,13 @@
 
 Single-valued settings (layout, tag prefix, URL base, root class, ...) become
 columns of one row per source; list settings (denylists, excluded tags)
-become array columns. Jobs join this row onto their data by ``source``, so the
-settings travel with the rows into every task, including the Python page
-parsers, and nothing is collected on the driver. Keyed lists (name
+become array columns. That table has one row per configured source; after a
+size check it is kept as a small local table. Jobs over several sources
+broadcast-join it by ``source``; a job over one known source attaches that
+source's settings as literals. Either way the settings travel with the rows
+into every task, including the Python page parsers. Keyed lists (name
 overrides, category aliases, summaries) stay tables and are joined on their
-key.
+key behind a size check.
 """
 
 from __future__ import annotations
