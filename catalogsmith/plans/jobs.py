@@ -628,3 +628,29 @@ SELECT path,
        file_id, idx::INTEGER AS idx, json_extract_string(rec, '$.id') AS id
 FROM records
 """
+
+CATALOG_COMPLETENESS_SQL = """
+WITH current AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY written_at DESC, file_id DESC) AS r
+    FROM catalog_files)
+  WHERE r = 1
+), arrays AS (
+  SELECT path, body::JSON AS j FROM current
+  WHERE body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+), records AS (
+  SELECT path, unnest(json_extract(j, '$[*]')) AS rec FROM arrays
+)
+SELECT path,
+       count(*) AS records,
+       count(*) FILTER (WHERE json_type(rec, '$.summary') = 'VARCHAR'
+                        AND json_extract_string(rec, '$.summary') <> '') AS with_summary,
+       count(*) FILTER (WHERE json_type(rec, '$.url') = 'VARCHAR'
+                        AND json_extract_string(rec, '$.url') <> '') AS with_url,
+       count(*) FILTER (WHERE json_type(rec, '$.categories') = 'ARRAY'
+                        AND json_array_length(rec, '$.categories') > 0) AS with_categories,
+       count(*) FILTER (WHERE json_type(rec, '$.tags') = 'ARRAY'
+                        AND json_array_length(rec, '$.tags') > 0) AS with_tags,
+       count(DISTINCT json_extract_string(rec, '$.id')) AS distinct_ids
+FROM records GROUP BY path
+"""

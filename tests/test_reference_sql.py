@@ -22,6 +22,7 @@ CASES = [
     (jobs.top_directory_items, jobs.TOP_DIRECTORY_ITEMS_SQL),
     (jobs.strip_tracking, jobs.STRIP_TRACKING_SQL),
     (jobs.sort_catalog, jobs.SORT_CATALOG_SQL),
+    (jobs.catalog_completeness, jobs.CATALOG_COMPLETENESS_SQL),
     (refresh.tag_vocabulary_refresh, refresh.TAG_VOCABULARY_REFRESH_SQL),
 ]
 
