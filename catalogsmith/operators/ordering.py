@@ -7,29 +7,45 @@ from pyspark.sql import functions as F
 
 from catalogsmith.session import cut_lineage, task_count
 
+# monotonically_increasing_id holds the partition above this many bits and the row in it below.
+_ROW_BITS = 33
+
+
+def number_rows(df: DataFrame, *order: str, name: str = "row") -> DataFrame:
+    """Add each row's 0-based position in ascending order of the columns ``order``.
+
+    Rows are range-partitioned and sorted, then written to the checkpoint
+    folder together with their range and their place in it, so that counting
+    the ranges and numbering the rows read the same ranges. One count per
+    range gives each range its offset. Rows equal in ``order`` get
+    consecutive numbers in no particular order; nulls come first. ``df`` is
+    read twice, once to choose the ranges.
+    """
+    placed = cut_lineage(
+        df.repartitionByRange(task_count(df.sparkSession), *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_place", F.monotonically_increasing_id())
+    )
+    part = F.shiftright("_place", _ROW_BITS)
+    local = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+        .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    )
+    return (
+        placed.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")  # one row per range
+        .withColumn(name, F.col("_offset") + local)
+        .drop("_part", "_offset", "_place")
+    )
+
 
 def global_rank(df: DataFrame, col: str, name: str = "rank") -> DataFrame:
     """Add the 1-based position of every row in ascending ``col`` order.
 
-    Rows are range-partitioned on ``col`` and numbered inside each range;
-    the ranges' row counts (one small row per range) give each range its
-    offset. ``col`` must be unique, as for a vocabulary of distinct values.
-
-    The input is written to the checkpoint folder first: the range bounds
-    are sampled from it and the numbering reads it again, and neither
-    should rebuild whatever produced it.
+    ``col`` must be unique, as for a vocabulary of distinct values. The input
+    is written to the checkpoint folder first, because numbering reads it
+    twice and should not rebuild whatever produced it.
     """
-    n = task_count(df.sparkSession)
-    df = cut_lineage(df)
-    ranged = df.repartitionByRange(n, col).withColumn("_part", F.spark_partition_id())
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_part", "_offset")
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(col))
-    numbered = ranged.withColumn("_local", local)
-    return numbered.join(F.broadcast(offsets), "_part", "inner").withColumn(
-        name, (F.col("_offset") + F.col("_local")).cast("int")
-    ).drop("_part", "_offset", "_local")
+    return number_rows(cut_lineage(df), col, name=name).withColumn(name, (F.col(name) + 1).cast("int"))
