@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Bytes that end a word: white space only, or every ASCII character that is neither letter nor digit.
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
@@ -127,3 +129,27 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str, size: int = CHUNK_BYTES
             b = max(a + 1, int(np.searchsorted(at, at[a] + size, "right")) - 1)
             yield batch.slice(a, b - a)
             a = b
+
+
+_SLOTS = 1 << 24
+
+
+class HashFilter:
+    """Which 64-bit hashes may occur in a column: never misses one, lets a few others pass.
+
+    Holds one bit for each of 2 ** 24 slots, so its 2 MB reach every task however many rows
+    the column has. What passes still needs an exact join.
+    """
+
+    def __init__(self, df: DataFrame, column: str):
+        slot = F.col(column).bitwiseAND(_SLOTS - 1)
+        bit = F.expr(f"shiftleft(1L, cast(`{column}` & 31 as int))")
+        rows = df.select(F.shiftright(slot, 5).cast("int").alias("at"), bit.alias("bit")).groupBy("at").agg(
+            F.bit_or("bit").alias("bits")).toPandas()
+        self.bits = np.zeros(_SLOTS >> 5, np.uint32)
+        self.bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).astype(np.uint32)
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        """True for every hash that may occur."""
+        slot = hashes.astype(np.uint64) & np.uint64(_SLOTS - 1)
+        return (self.bits[slot >> np.uint64(5)] >> (slot & np.uint64(31)).astype(np.uint32) & np.uint32(1)).astype(bool)
