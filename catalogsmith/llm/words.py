@@ -82,8 +82,8 @@ class Words:
         return out, text, offset
 
 
-def words_of(texts: pa.Array, breaks: bytes, lower: bool = True) -> Words:
-    """Hash the words of every text; null has none. ``lower`` folds A-Z only."""
+def word_bounds(texts: pa.Array, breaks: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(bytes of all texts, where each text begins and the last ends, word starts, word ends)."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset: texts.offset + len(texts) + 1]
@@ -92,12 +92,17 @@ def words_of(texts: pa.Array, breaks: bytes, lower: bool = True) -> Words:
     ends_word = np.zeros(256, bool)
     ends_word[list(breaks)] = True
     inside = ~ends_word[raw]
-    edge = np.zeros(len(raw) + 1, bool)  # a text begins here, or all texts end
+    edge = np.zeros(len(raw) + 1, bool)
     edge[at] = True
     before = np.concatenate(([False], inside[:-1]))
-    starts = np.flatnonzero(inside & (~before | edge[:-1]))
     after = np.concatenate((inside[1:], [False]))
-    ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
+    return (raw, at, np.flatnonzero(inside & (~before | edge[:-1])),
+            np.flatnonzero(inside & (~after | edge[1:])) + 1)
+
+
+def words_of(texts: pa.Array, breaks: bytes, lower: bool = True) -> Words:
+    """Hash the words of every text; null has none. ``lower`` folds A-Z only."""
+    raw, at, starts, ends = word_bounds(texts, breaks)
     return Words(np.searchsorted(starts, at), _hash(raw, starts, ends, lower))
 
 
