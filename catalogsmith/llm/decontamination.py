@@ -147,6 +147,12 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
         ((n_hit > 0) & (n_hit * ONE_WORD_IN >= F.col("n_words"))).alias("contaminated"))
 
 
+def keep_clean(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` without contaminated documents; rows that share a doc_id with one go as well."""
+    found = find_contamination(docs, items).where("contaminated").select(F.col("doc_id").alias("_found")).distinct()
+    return docs.join(found, F.col("doc_id") == F.col("_found"), "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark passages in every document, the list of items as a checksum."""
     found = find_contamination(spark.read.parquet(f"{sf_dir}/documents.parquet"),
