@@ -27,6 +27,10 @@ from catalogsmith.session import cut_lineage, ship_package
 COUNTERS = 1 << 16
 #: Shingles of the documents that one block of a group may hold.
 BLOCK = 300_000
+#: For every so many shingles of a set, one more of its rarest ones is listed and must be shared.
+EXTRA = 20
+#: Stands for a null doc_id: the largest number, so that it never names a group.
+NO_ID = (1 << 63) - 1
 
 
 def word_counters(docs: DataFrame) -> np.ndarray:
@@ -74,15 +78,15 @@ def signatures(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
 def rare_shingles(docs: DataFrame, size: int, percent: int, counters: np.ndarray) -> DataFrame:
     """(id, n, signature, rare) per document: size and hash of its shingle set, and the rarest shingles.
 
-    A similar document must hold at least ``percent`` of the set, so it cannot
-    miss all of the rarest ones listed. Signature is null without words.
+    A similar document must hold at least ``percent`` of the set, so it holds
+    1 + n / EXTRA or more of the rarest ones listed. Signature is null without words.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
             shingles, at = shingle_sets(part.column("text"), size, counters)
             n = np.diff(at)
-            keep = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
+            keep = np.minimum(n, n - (percent * n + 99) // 100 + 1 + n // EXTRA)
             ends = np.concatenate(([0], np.cumsum(keep)))
             rare = shingles[np.arange(ends[-1]) + np.repeat(at[:-1] - ends[:-1], keep)].view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -143,25 +147,30 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     similarity of at least ``percent`` %; component_id is the smallest doc_id
     reachable by links. A text with fewer words is one shingle; null, empty and
     blank texts are linked with nothing. Rows that share a doc_id are compared
-    each for itself. Case is folded for A-Z only.
+    each for itself, and a null doc_id names no group. Case is folded for A-Z only.
     """
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
     counters = word_counters(docs)
     read = cut_lineage(rare_shingles(docs, size, percent, counters))
-    postings = read.where("signature is not null").select("signature", "n", F.explode("rare").alias("shingle"))
+    postings = read.where("signature is not null").select("signature", F.explode("rare").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.min("signature").alias("pivot"), F.max("signature").alias("top"))
-    members = cut_lineage(postings.join(shared.where("pivot < top"), "shingle").select("pivot", "signature", "n").distinct())
-
-    blocks = members.groupBy("pivot").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+    met = cut_lineage(postings.join(shared.where("pivot < top"), "shingle").groupBy("pivot", "signature").agg(
+        F.count(F.lit(1)).alias("shared")))
+    # One document stands for all with the same set; each of those listed the same shingles.
+    sets = read.groupBy("signature").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"))
+    fewest = 1 + F.floor(F.floor(percent * F.col("n") / 100) / EXTRA)  # of a partner of the smallest size
+    chosen = cut_lineage(met.groupBy("signature").agg(F.sum("shared").alias("shared")).join(sets, "signature")
+                         .where(F.col("shared") >= fewest * F.col("copies")).select("signature", "id", "n"))
+    members = met.join(chosen, "signature").select("pivot", "signature", "n")
+
+    blocks = members.groupBy("pivot").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("size")).where("size > 1")
     own = F.pmod(F.xxhash64("signature"), F.col("blocks")).cast("int")
     placed = members.join(blocks, "pivot").withColumn("own", own).select(
         "pivot", "signature", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     placed = placed.select("pivot", "signature", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
-    # One document stands for all with the same set. The filter keeps other texts out of the shuffle.
-    chosen = members.select("signature").distinct().join(
-        read.groupBy("signature").agg(F.min("id").alias("id")), "signature")
+    # The filter keeps the texts of other documents out of the shuffle.
     wanted = HashFilter(chosen, "id")
 
     def only_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +181,7 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 own = signatures(*shingle_sets(part.column("text"), size, counters))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(own)], ["id", "text", "signature"])
 
-    texts = docs.mapInArrow(only_wanted, "id long, text string, signature long").join(chosen, ["id", "signature"])
+    texts = docs.mapInArrow(only_wanted, "id long, text string, signature long").join(chosen.select("id", "signature"), ["id", "signature"])
 
     def link(group: pa.Table) -> pa.Table:
         signature, sets = group.column("signature").to_pylist(), []
@@ -188,8 +197,10 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     grouped = read.select("id", "n", "signature").join(joined, "signature", "left").withColumn(
         "component", F.coalesce("component", "signature"))
     smallest = grouped.groupBy("component").agg(F.min("id").alias("component_id")).where("component is not null")
+    known = lambda column: F.nullif(column, F.lit(NO_ID))
     return grouped.join(smallest, "component", "left").select(
-        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+        known(F.col("id")).alias("doc_id"), F.col("n").alias("n_shingles"),
+        known(F.coalesce("component_id", "id")).alias("component_id"))
 
 
 def keep_one_of_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
