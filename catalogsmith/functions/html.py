@@ -97,7 +97,13 @@ class Element:
     # -- text ---------------------------------------------------------------
     def text(self) -> str:
         out: list[str] = []
-        _collect_text(self, out)
+        waiting: list = [self]  # a stack, because markup can be nested deeper than Python calls
+        while waiting:
+            node = waiting.pop()
+            if isinstance(node, str):
+                out.append(node)
+            elif isinstance(node, Element) and (node is self or node.tag not in NO_TEXT):
+                waiting.extend(reversed(node.children))
         return "".join(out)
 
     def single_string(self):
@@ -118,14 +124,6 @@ class Element:
             node = child
 
 
-def _collect_text(node: Element, out: list) -> None:
-    for child in node.children:
-        if isinstance(child, str):
-            out.append(child)
-        elif isinstance(child, Element) and child.tag not in NO_TEXT:
-            _collect_text(child, out)
-
-
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)

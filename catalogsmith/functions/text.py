@@ -9,6 +9,7 @@ character class as a Java regular expression. Anchors use ``\\z`` because
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,11 +60,14 @@ def key_from_name(c) -> Column:
     return F.lower(c)
 
 
+#: What characters of a card headline become in its key; those that vanish come last.
+HEADLINE_CHARACTERS = {".": "-", " ": "-", "(": "", ")": "", "*": ""}
+
+
 def key_from_headline(c) -> Column:
-    """Card headline to key: right-strip, '.' and ' ' to '-', drop '()*', lower."""
-    c = rstrip_ws(c)
-    c = F.translate(c, ". ()*", "--")
-    return F.lower(c)
+    """Card headline to key: no white space at the end, ``HEADLINE_CHARACTERS``, lower case."""
+    old, new = ("".join(part) for part in (HEADLINE_CHARACTERS, HEADLINE_CHARACTERS.values()))
+    return F.lower(F.translate(rstrip_ws(c), old, new))
 
 
 def key_from_label(c, brand) -> Column:
@@ -167,16 +171,11 @@ def strip_tracking(c, suffix) -> Column:
     return delete(c, suffix)
 
 
-# Characters whose full case folding differs from plain lower-casing.
-FOLDS = [("ß", "ss"), ("ẞ", "ss"), ("ς", "σ"), ("ſ", "s"), ("ﬀ", "ff"), ("ﬁ", "fi"),
-         ("ﬂ", "fl"), ("ﬃ", "ffi"), ("ﬄ", "ffl"), ("ﬅ", "st"), ("ﬆ", "st"), ("ŉ", "ʼn"),
-         ("ϐ", "β"), ("ϑ", "θ"), ("ϕ", "φ"), ("ϖ", "π"), ("ϰ", "κ"), ("ϱ", "ρ"), ("ϵ", "ε")]
+def case_fold(c) -> Column:
+    """Full Unicode case folding, which built-in functions lack. Apply it to few columns of distinct values."""
 
+    @F.arrow_udf("string")
+    def fold(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else v.casefold() for v in values.to_pylist()], pa.string())
 
-def case_fold(c) -> Column:
-    """Full case folding, as Python's str.casefold, for the letters that
-    occur in product names: lower case plus the folds in ``FOLDS``."""
-    c = F.lower(_col(c))
-    for old, new in FOLDS:
-        c = substitute(c, old, new)
-    return c
+    return fold(_col(c))

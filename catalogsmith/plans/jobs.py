@@ -416,7 +416,8 @@ def validate_service_tags(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Per current catalog file, the share of records with each optional field."""
-    recs = current_records(Tables(spark, root))
+    files = CF.parse_versions(CF.current_versions(Tables(spark, root).catalog_files)).where(
+        F.col("records").isNotNull())
 
     def nonempty_str(c):
         return F.count_if(F.coalesce(F.length(c) > 0, F.lit(False)))
@@ -424,7 +425,7 @@ def catalog_completeness(spark: SparkSession, root: str) -> DataFrame:
     def nonempty_arr(c):
         return F.count_if(F.coalesce(F.size(c) > 0, F.lit(False)))
 
-    return recs.groupBy("path").agg(
+    counts = CF.record_rows(files).groupBy("path").agg(
         F.count(F.lit(1)).alias("records"),
         nonempty_str(F.col("summary")).alias("with_summary"),
         nonempty_str(F.col("url")).alias("with_url"),
@@ -432,6 +433,8 @@ def catalog_completeness(spark: SparkSession, root: str) -> DataFrame:
         nonempty_arr(F.col("tags")).alias("with_tags"),
         F.count_distinct("id").alias("distinct_ids"),
     )
+    # A file with no records has a row of zeros.
+    return files.select("path").join(counts, "path", "left").fillna(0)
 
 
 def category_tag_mismatch(spark: SparkSession, root: str) -> DataFrame:
@@ -639,10 +642,11 @@ WITH current AS (
   SELECT path, body::JSON AS j FROM current
   WHERE body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'
 ), records AS (
-  SELECT path, unnest(json_extract(j, '$[*]')) AS rec FROM arrays
+  SELECT path, rec FROM arrays LEFT JOIN (
+    SELECT path, unnest(json_extract(j, '$[*]')) AS rec FROM arrays) USING (path)
 )
 SELECT path,
-       count(*) AS records,
+       count(rec) AS records,
        count(*) FILTER (WHERE json_type(rec, '$.summary') = 'VARCHAR'
                         AND json_extract_string(rec, '$.summary') <> '') AS with_summary,
        count(*) FILTER (WHERE json_type(rec, '$.url') = 'VARCHAR'

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from catalogsmith.functions import text as X
 from catalogsmith.operators import extract as E
+from catalogsmith.operators.graph import connected_components
 from catalogsmith.plans import catalogs as P
 from catalogsmith.plans import jobs as J
 from catalogsmith.plans.refresh import refresh_all_catalogs
@@ -97,8 +98,8 @@ def directory_export_quality(spark: SparkSession, root: str) -> DataFrame:
     flags = recs.groupBy("crawl_id").agg(
         F.count_if(~F.col("kept")).alias("filtered"),
         F.count_if("incomplete").alias("incomplete"))
-    cut = F.coalesce(F.col("finished_at") + F.make_dt_interval(hours=F.lit(1)),
-                     F.col("started_at") + F.make_dt_interval(days=F.lit(1)))
+    end = F.coalesce(F.col("finished_at"), F.col("started_at") + F.make_dt_interval(days=F.lit(1)))
+    cut = end + F.make_dt_interval(hours=F.lit(1))
     per = typed.join(crawls, "crawl_id", "left").groupBy("crawl_id").agg(
         F.count_if(~F.col("parsed")).alias("unparsable"),
         F.count_if(F.coalesce(F.col("received_at") > cut, F.lit(False))).alias("late"))
@@ -238,20 +239,17 @@ def lookup_hits(spark: SparkSession, root: str) -> DataFrame:
     exact = cirrus.unionByName(aliases).unionByName(summaries).groupBy("kind", "source",
                                                                         "match").count()
 
-    # Denylists are counted on listings extracted without them.
-    open_pages = J.layout_pages(t, "section_cards", empty_denylists=True).withColumn(
-        "product_denylist", F.array().cast("array<string>"))
-    sec = E.extract_listings(open_pages, "section_cards").where(F.col("defect").isNull())
-    sec = C.with_source_settings(sec.withColumn("source", F.lit("stratus")), lk, "stratus",
-                                 "category_denylist", "product_denylist").select(
-        "source", "section_id", X.key_from_headline(F.col("raw_key")).alias("key"),
-        "category_denylist", "product_denylist")
-    prod = sec.where(~F.coalesce(F.array_contains("category_denylist", F.col("section_id")),
-                                 F.lit(False))).select(
-        F.lit("product_denylist").alias("kind"), "source", F.col("key").alias("match"))
-    catd = sec.where(~F.coalesce(F.array_contains("product_denylist", F.col("key")),
-                                 F.lit(False))).select(
-        F.lit("category_denylist").alias("kind"), "source", F.col("section_id").alias("match"))
+    # Each denylist is counted on listings extracted without it, the other one still in force.
+    none = F.array().cast("array<string>")
+
+    def without(pages: DataFrame) -> DataFrame:
+        return E.extract_listings(pages, "section_cards").where(F.col("defect").isNull())
+
+    prod = without(J.layout_pages(t, "section_cards").withColumn("product_denylist", none)).select(
+        F.lit("product_denylist").alias("kind"), F.lit("stratus").alias("source"),
+        X.key_from_headline(F.col("raw_key")).alias("match"))
+    catd = without(J.layout_pages(t, "section_cards", empty_denylists=True)).select(
+        F.lit("category_denylist").alias("kind"), F.lit("stratus").alias("source"), F.col("section_id").alias("match"))
     denied = prod.unionByName(catd).groupBy("kind", "source", "match").count()
     sib = E.extract_listings(J.layout_pages(t, "sibling_cards", empty_denylists=True),
                              "sibling_cards").where(F.col("defect").isNull())
@@ -314,47 +312,48 @@ def hot_products_in_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------- drift
+#: Earlier crawls that a page is compared with, and how many there must be.
+EARLIER_CRAWLS, FEWEST_CRAWLS = 10, 3
+
+
 def html_layout_drift(spark: SparkSession, root: str) -> DataFrame:
     """Crawls whose pages no longer show the structure their extractor reads.
 
-    For each effective page of a web crawl: the count of the layout's key
-    markers (category blocks and cards) compared with the layout's median
-    over all crawls, plus whether the extractor reports a defect. A page
-    drifts when a key marker is missing, falls below half the layout's
-    median, or the extractor fails on it.
+    Looks at the effective pages that the extractor reads, and counts the
+    category blocks and cards of each. A page drifts when the extractor fails on
+    it, when blocks or cards are missing, or when it has less than half the cards
+    that the same page of the same site had in the crawls before.
     """
     t = Tables(spark, root)
-    pages = effective_pages(t.snapshots.where(F.col("layout") != "directory_json")
-                            .where(F.col("body").isNotNull()))
-    prof = E.page_profiles(pages)
+    read = (F.col("status") == 200) | (F.col("layout") == "grid_cards")
+    pages = effective_pages(t.snapshots.where((F.col("layout") != "directory_json") & F.col("body").isNotNull() & read))
     marks = {
         "section_cards": (F.col("sections"), F.col("section_cards")),
         "sibling_cards": (F.col("containers"), F.col("card_bodies")),
         "grouped_lists": (F.lit(1), F.col("list_items")),
         "grid_cards": (F.lit(1), F.col("grid_cards")),
     }
-    blocks = F.lit(None).cast("int")
-    cards = F.lit(None).cast("int")
+    blocks, cards = F.lit(None).cast("int"), F.lit(None).cast("int")
     for layout, (b, c) in marks.items():
         blocks = F.when(F.col("layout") == layout, b).otherwise(blocks)
         cards = F.when(F.col("layout") == layout, c).otherwise(cards)
-    meta = pages.select("snapshot_id", "crawl_id", "source", "layout", "page_no")
-    per = prof.join(meta, "snapshot_id", "inner").select(
-        "snapshot_id", "crawl_id", "source", "layout", "page_no",
-        blocks.alias("blocks"), cards.alias("cards"))
-    med = per.groupBy("layout").agg(F.percentile_approx("cards", 0.5).alias("median_cards"))
+    meta = pages.select("snapshot_id", "crawl_id", "source", "layout", "page_no", "fetched_at")
+    per = E.page_profiles(pages).join(meta, "snapshot_id", "inner").select(
+        *meta.columns, blocks.alias("blocks"), cards.alias("cards"))
+    before = Window.partitionBy("source", "page_no").orderBy("fetched_at", "snapshot_id").rowsBetween(-EARLIER_CRAWLS, -1)
+    usual = F.when(F.count("cards").over(before) >= FEWEST_CRAWLS, F.avg("cards").over(before))
     defects = None
     for layout in marks:
         rows = E.extract_listings(pages_with_defaults(t, pages, layout), layout).where(
             F.col("defect").isNotNull()).select("snapshot_id", "defect")
         defects = rows if defects is None else defects.unionByName(rows)
-    out = per.join(F.broadcast(med), "layout", "left").join(defects, "snapshot_id", "left")
-    ratio = F.col("cards") / F.greatest(F.col("median_cards"), F.lit(1))
+    out = per.withColumn("usual_cards", usual).join(defects, "snapshot_id", "left")
+    ratio = F.col("cards") / F.greatest(F.col("usual_cards"), F.lit(1))
     reason = (F.when(F.col("defect").isNotNull(), F.concat(F.lit("defect:"), F.col("defect")))
               .when((F.col("blocks") == 0) | (F.col("cards") == 0), "markers_missing")
               .when(ratio < 0.5, "fewer_cards"))
     return out.select("crawl_id", "snapshot_id", "source", "layout", "page_no", "blocks",
-                      "cards", "median_cards", ratio.alias("card_ratio"),
+                      "cards", "usual_cards", ratio.alias("card_ratio"),
                       reason.isNotNull().alias("drifted"), reason.alias("reason"))
 
 
@@ -365,36 +364,26 @@ def pages_with_defaults(t: Tables, pages: DataFrame, layout: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- lineage
-def service_lineage(spark: SparkSession, root: str, max_rounds: int = 50) -> DataFrame:
-    """Connected groups of (source, id) linked through shared URLs.
+def service_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Connected groups of (source, id) linked through shared URLs, however long the chain."""
+    rows = _catalog_rows(Tables(spark, root)).where(F.col("id").isNotNull())
+    return lineage_groups(cut_lineage(rows.select("source", "id", "url").distinct()))
 
-    Min-label propagation over the bipartite graph of ids and URLs: each
-    round a URL takes the smallest label of its ids and each id the
-    smallest label of its URLs. Every round is checkpointed, and rounds stop
-    when no label changes (the number of rounds follows the longest chain).
+
+def lineage_groups(rows: DataFrame) -> DataFrame:
+    """(source, id, lineage, members) of distinct (source, id, url) rows.
+
+    Every id of a URL is linked with the URL's smallest id, so a URL that many
+    ids share adds one link for each.
     """
-    t = Tables(spark, root)
-    rows = _catalog_rows(t).where(F.col("id").isNotNull())
-    nodes = rows.select("source", "id").distinct()
-    edges = cut_lineage(rows.where(F.col("url").isNotNull()).select("source", "id", "url")
-                        .distinct())
-    labels = cut_lineage(nodes.withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        url_label = edges.join(labels, ["source", "id"]).groupBy("source", "url").agg(
-            F.min("label").alias("ulabel"))
-        proposed = edges.join(url_label, ["source", "url"]).groupBy("source", "id").agg(
-            F.min("ulabel").alias("plabel"))
-        new = labels.join(proposed, ["source", "id"], "left").select(
-            "source", "id", F.least("label", F.coalesce("plabel", "label")).alias("label"))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), ["source", "id"]).where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    size = labels.groupBy("source", "label").agg(F.count(F.lit(1)).cast("int").alias("members"))
-    return labels.join(size, ["source", "label"]).select(
-        "source", "id", F.col("label").alias("lineage"), "members")
+    node = F.struct("source", "id")
+    smallest = rows.where(F.col("url").isNotNull()).groupBy("source", "url").agg(F.min("id").alias("first"))
+    links = rows.join(smallest, ["source", "url"]).select(node.alias("a"), F.struct("source", F.col("first").alias("id")).alias("b"))
+    groups = connected_components(links).select("node.source", "node.id", F.col("component.id").alias("lineage"))
+    named = rows.select("source", "id").distinct().join(groups, ["source", "id"], "left").withColumn(
+        "lineage", F.coalesce("lineage", "id"))
+    size = named.groupBy("source", "lineage").agg(F.count(F.lit(1)).cast("int").alias("members"))
+    return named.join(size, ["source", "lineage"]).select("source", "id", "lineage", "members")
 
 
 # ----------------------------------------------------- near duplicates
@@ -410,7 +399,7 @@ def near_duplicate_services(spark: SparkSession, root: str,
     exactly.
     """
     pub = refresh_all_catalogs(spark, root).where(F.col("name").isNotNull())
-    first = pub.groupBy("source", "id").agg(F.min_by("name", "pos").alias("name"))
+    first = cut_lineage(pub.groupBy("source", "id").agg(F.min_by("name", "pos").alias("name")))
     norm = F.concat(F.lit(" "), X.case_fold(F.regexp_replace("name", f"{X.WS}+", " ")),
                     F.lit(" "))
     withn = first.withColumn("norm", norm)

@@ -63,17 +63,11 @@ def task_count(spark: SparkSession) -> int:
 def small_table(df: DataFrame, max_rows: int) -> DataFrame | None:
     """``df`` as an in-memory local table if it holds at most ``max_rows`` rows.
 
-    Returns None beyond the bound. The rows are gathered once per session and
-    plan: configuration and lookup lists are read many times by one job, and
-    a local table is broadcast without running a Spark job each time.
+    Returns None beyond the bound. A local table is broadcast without running
+    a Spark job each time.
     """
-    # The plan hash ignores column names, so the schema is part of the key.
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), df.schema.json(),
-           max_rows)
-    if key not in _SMALL:
-        rows = df.limit(max_rows + 1).collect()
-        _SMALL[key] = _local_table(df, rows) if len(rows) <= max_rows else None
-    return _SMALL[key]
+    rows = df.limit(max_rows + 1).collect()
+    return _local_table(df, rows) if len(rows) <= max_rows else None
 
 
 def _local_table(df: DataFrame, rows: list) -> DataFrame:
@@ -106,11 +100,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return df if small is None else F.broadcast(small)
 
 
-# Size checks already made, by (application, plan hash, schema, bound): the same
-# configuration frame is gathered once per session, not once per join.
-_SMALL: dict = {}
-
-
 _SHIPPED: set = set()
 
 

@@ -9,6 +9,9 @@ the wrong type, so the same parse serves reading, validation and reports.
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +35,20 @@ def _string_only(v, key: str):
     return F.when(_type(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
+def _number_ids(bodies: pa.Array) -> pa.Array:
+    """Per record of a JSON array, its id as written if that is a number, else null."""
+
+    class Number(str):
+        pass
+
+    out = []
+    for body in bodies.to_pylist():
+        records = json.loads(body, parse_int=Number, parse_float=Number) if body else None
+        ids = [r.get("id") if isinstance(r, dict) else None for r in records or []]
+        out.append(None if records is None else [str(x) if isinstance(x, Number) else None for x in ids])
+    return pa.array(out, pa.list_(pa.string()))
+
+
 def parse_versions(files: DataFrame) -> DataFrame:
     """Add ``records`` (array of variants) and ``state`` to each file version.
 
@@ -39,7 +56,9 @@ def parse_versions(files: DataFrame) -> DataFrame:
     (an empty array) or 'ok'.
     """
     arr = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
-    return files.withColumn("records", arr).withColumn(
+    # A variant holds numbers by value. Bodies with number ids, which are few, are read for their text.
+    ids = F.arrow_udf(_number_ids, "array<string>")(F.when(F.col("body").rlike(r'"id"\s*:\s*-?\d') & arr.isNotNull(), F.col("body")))
+    return files.withColumns({"records": arr, "number_ids": ids}).withColumn(
         "state",
         F.when(F.col("body").isNull(), "missing")
         .when(F.col("records").isNull(), "unparsable")
@@ -56,13 +75,14 @@ def record_rows(parsed: DataFrame, keep=("file_id", "path", "kind")) -> DataFram
     all stay.
     """
     rows = parsed.where(F.col("records").isNotNull()).select(
-        *keep, F.posexplode("records").alias("idx", "rec")
-    )
+        *keep, F.posexplode(F.arrays_zip("records", F.coalesce("number_ids", F.array().cast("array<string>")).alias("ids")))
+        .alias("idx", "both")
+    ).select(*keep, "idx", F.col("both.records").alias("rec"), F.col("both.ids").alias("number_id"))
     rec = F.col("rec")
     return rows.select(
         *keep,
         F.col("idx").cast("int").alias("idx"),
-        F.try_variant_get(_get(rec, "id"), "$", "string").alias("id"),
+        F.coalesce("number_id", F.try_variant_get(_get(rec, "id"), "$", "string")).alias("id"),
         _string_only(rec, "name").alias("name"),
         _string_only(rec, "summary").alias("summary"),
         _string_only(rec, "url").alias("url"),

@@ -13,6 +13,8 @@ key behind a size check.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,30 +55,24 @@ FAILURE_POLICY = {
 }
 
 
-# At most this many sources are configured; the settings table has one row
-# per source and is kept as a small local table.
-MAX_SOURCES = 10_000
+# Up to this many sources, their settings are kept as a local table.
+FEW_SOURCES = 10_000
+
+# Settings by lookups table. A table object belongs to one job (``Tables.lookups``), so a job
+# computes its settings once and the next job reads the stored lookups again.
+_SETTINGS: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def source_config(lookups: DataFrame) -> DataFrame:
     """One row per source with its settings as columns.
 
-    A setting given twice takes the row with the smallest lookup_id. The
-    table is computed once per session and kept as a small local table, so
-    the many joins that attach settings to rows broadcast it without
-    re-aggregating the lookups.
+    A setting given twice takes the row with the smallest lookup_id.
     """
-    key = (lookups.sparkSession.sparkContext.applicationId, lookups.semanticHash())
-    if key not in _CONFIGS:
-        small = small_table(_source_config(lookups), MAX_SOURCES)
-        if small is None:
-            raise ValueError(f"more than {MAX_SOURCES} sources are configured")
-        _CONFIGS[key] = small
-    return _CONFIGS[key]
-
-
-# Settings tables already built, by (application, plan hash of the lookups).
-_CONFIGS: dict = {}
+    if lookups not in _SETTINGS:
+        settings = _source_config(lookups)
+        small = small_table(settings, FEW_SOURCES)
+        _SETTINGS[lookups] = settings if small is None else small
+    return _SETTINGS[lookups]
 
 
 def _source_config(lookups: DataFrame) -> DataFrame:

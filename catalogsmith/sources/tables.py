@@ -7,6 +7,8 @@ changed upstream type fail at the scan instead of deep inside a job.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -113,6 +115,6 @@ class Tables:
     def catalog_files(self) -> DataFrame:
         return read_table(self.spark, self.root, "catalog_files")
 
-    @property
+    @cached_property
     def lookups(self) -> DataFrame:
         return read_table(self.spark, self.root, "lookups")

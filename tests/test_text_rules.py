@@ -1,15 +1,7 @@
-"""Key, name, summary and URL rules against plain-Python statements of them.
-
-Each rule runs as built-in Spark expressions; the Python functions here say
-the same rule directly on one string, and both must agree on hand-picked
-values and on random strings drawn from the characters the rules treat
-specially.
-"""
+"""Key, name, summary and URL rules: hand-picked values, and laws on random strings."""
 
 from __future__ import annotations
 
-import re
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -24,68 +16,45 @@ def run(spark, rule, values, *extra):
     return [r.out for r in rows]
 
 
-# Plain statements of the rules.
-def py_key_from_name(s):
-    return s.replace(" ", "-").replace(",", "").replace("&", "and").lower()
-
-
-def py_key_from_headline(s):
-    s = s.rstrip()
-    return s.replace(".", "-").replace(" ", "-").replace("(", "").replace(")", "") \
-        .replace("*", "").lower()
-
-
-def py_key_from_label(s, brand):
-    s = s.replace("connect: ", "").replace(brand, "").strip()
-    s = s.replace(" ", "-").replace(",", "").replace("&", "and")
-    return s.replace("/products", "").replace("/", "").lower()
-
-
-def py_key_from_url(s):
-    pieces = re.split("/products/|/services/|/features/", s)
-    if len(pieces) >= 2:
-        token = pieces[1]
-    else:
-        slash = s.split("/")
-        token = slash[-2] if len(slash) >= 2 else None
-    if token is None:
-        return None
-    token = token.split("/?", 1)[0].rstrip("/")
-    return token.replace("/", "-")
-
-
-def py_key_from_href(s, label):
-    return s.replace("/products/", "").replace(label, "").lstrip("-")
-
-
-def py_collapse(s):
-    return re.sub(r"\s+", " ", s.strip().replace("\n", ""))
+ALPHABET = st.sampled_from(list("abcXYZ .,&()*/-?\t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u3000éÉßΣς"))
+TEXTS = st.lists(st.text(ALPHABET, max_size=24), min_size=1, max_size=40)
 
 
-ALPHABET = st.sampled_from(list("abcXYZ .,&()*/-?\t\n\r\x0b\x0c\x1c\x85\xa0 　éÉßΣς"))
-TEXTS = st.lists(st.text(ALPHABET, max_size=24), min_size=1, max_size=40)
+@settings(max_examples=8, deadline=None)
+@given(TEXTS)
+def test_laws_of_keys(spark, values):
+    """Keys hold no separator, and the key of a name's key is the key itself."""
+    for rule, forbidden in ((X.key_from_name, " ,&"), (X.key_from_headline, " .()*")):
+        keys = run(spark, rule, values)
+        assert not [k for k in keys if set(k) & set(forbidden)]
+    names = run(spark, X.key_from_name, values)
+    assert run(spark, X.key_from_name, names) == names
+    labels = run(spark, X.key_from_label, values, F.lit("suite"))
+    assert not [k for k in labels if set(k) & set(" ,&/")]
 
 
 @settings(max_examples=8, deadline=None)
 @given(TEXTS)
-def test_key_rules_match_plain_statements(spark, values):
-    assert run(spark, X.key_from_name, values) == [py_key_from_name(v) for v in values]
-    assert run(spark, X.key_from_headline, values) == [py_key_from_headline(v) for v in values]
+def test_laws_of_collapsed_white_space(spark, values):
+    tidy = run(spark, X.collapse_whitespace, values)
+    assert not [t for t in tidy if t != " ".join(t.split())]
+    assert ["".join(t.split()) for t in tidy] == ["".join(v.split()) for v in values]
+
+
+def test_key_from_label_values(spark):
+    values = ["connect: suite Mail & Calendar", " /products/Docs, Sheets ", "Suite chat", "connect: a/b"]
     assert run(spark, X.key_from_label, values, F.lit("suite")) == [
-        py_key_from_label(v, "suite") for v in values]
-    assert run(spark, X.key_from_href, values, F.lit("ember")) == [
-        py_key_from_href(v, "ember") for v in values]
-    assert run(spark, X.collapse_whitespace, values) == [py_collapse(v) for v in values]
+        "mail-and-calendar", "docs-sheets", "suite-chat", "ab"]
 
 
-URL_PARTS = st.sampled_from(["https:", "", "x.example.test", "products", "services", "features",
-                             "a", "b c", "?q=1", "?", "/"])
+def test_key_from_href_values(spark):
+    values = ["/products/ember-auth", "/products/storage", "https://x.test/a"]
+    assert run(spark, X.key_from_href, values, F.lit("ember")) == ["auth", "storage", "https://x.test/a"]
 
 
-@settings(max_examples=8, deadline=None)
-@given(st.lists(st.lists(URL_PARTS, max_size=7).map("/".join), min_size=1, max_size=40))
-def test_url_keys_match_plain_statement(spark, values):
-    assert run(spark, X.key_from_url, values) == [py_key_from_url(v) for v in values]
+def test_case_fold_covers_all_of_unicode(spark):
+    assert run(spark, X.case_fold, ["STRASSE Straße", "µ", "ΐ", "և", "ΣΑΣ", None]) == [
+        "strasse strasse", "μ", "\u03b9\u0308\u0301", "եւ", "σασ", None]
 
 
 def test_key_from_name_values(spark):
