@@ -384,14 +384,14 @@ JOBS = {
 }
 
 
-def all_catalogs(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """(records, failures) of every crawl of every source and channel.
+def all_catalogs(t: Tables, jobs=tuple(JOBS)) -> tuple[DataFrame, DataFrame]:
+    """(records, failures) of every crawl of every source and channel, or of the named ones.
 
     records carry source and channel besides the catalog columns.
     """
     recs, fails = [], []
-    for (source, channel), job in JOBS.items():
-        build = job(t)
+    for source, channel in jobs:
+        build = JOBS[source, channel](t)
         recs.append(build.records.withColumn("source", F.lit(source))
                     .withColumn("channel", F.lit(channel)))
         fails.append(build.failures.withColumn("channel", F.lit(channel)))

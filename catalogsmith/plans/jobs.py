@@ -9,6 +9,8 @@ scheduled separately.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +19,12 @@ from catalogsmith.operators import extract as E
 from catalogsmith.operators import quality as Q
 from catalogsmith.operators import records as R
 from catalogsmith.plans import catalogs as P
-from catalogsmith.session import bounded_broadcast
+from catalogsmith.plans import refresh
+from catalogsmith.session import bounded_broadcast, cut_lineage, scratch_path
 from catalogsmith.sources import catalog_files as CF
 from catalogsmith.sources import config as C
 from catalogsmith.sources import directory as D
+from catalogsmith.sources.outputs import report, stored
 from catalogsmith.sources.snapshots import pages_with_settings
 from catalogsmith.sources.tables import Tables
 
@@ -246,9 +250,17 @@ def _feed(spark, root) -> DataFrame:
 
 
 def ingest_directory_export(spark: SparkSession, root: str) -> DataFrame:
-    """Typed rows of the bulk directory feed, one per distinct line, broken ones flagged."""
+    """Typed rows of the bulk directory feed, one per distinct line, written as a table.
+
+    Lines that cannot be parsed are flagged and reported by row_id.
+    """
     t = Tables(spark, root)
-    typed = D.feed_lines(t.directory_items)
+    typed = stored(_typed_feed(D.feed_lines(t.directory_items)), "directory-items")
+    report(typed.where("NOT parsed").select("row_id", "crawl_id"), "unparsable-feed-lines")
+    return typed
+
+
+def _typed_feed(typed: DataFrame) -> DataFrame:
     return typed.select(
         "row_id", "crawl_id", "page_no", "pos", "received_at", "parsed", "item_name",
         "directory_id", "locale", "product_name", "product_summary", "product_url",
@@ -261,7 +273,8 @@ def extract_directory_items(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     pages = t.snapshots.where((F.col("layout") == "directory_json") & (F.col("status") == 200)
                               & F.col("body").isNotNull())
-    items, _ = D.page_items(pages)
+    items, unparsable = D.page_items(pages)
+    report(unparsable, "unparsable-directory-pages")
     return items.select(
         "snapshot_id", "crawl_id", "page_no", "item_pos", "item_name", "directory_id",
         "locale", "product_name", "product_summary", "product_url", "product_category",
@@ -357,7 +370,8 @@ def item_limit(lookups: DataFrame) -> int:
 # ----------------------------------------------------------- catalog files
 def read_catalog_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per record of every catalog file version, in array order."""
-    recs, _ = CF.read_catalog_files(Tables(spark, root).catalog_files)
+    recs, unreadable = CF.read_catalog_files(Tables(spark, root).catalog_files)
+    report(unreadable, "unreadable-catalog-files")
     return recs.select("file_id", "path", "kind", "idx", "id", "name", "summary", "url",
                        "categories", "tags", "has_tags")
 
@@ -443,9 +457,27 @@ def category_tag_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------- catalogs
+def _published(t: Tables, job) -> DataFrame:
+    """Build a source's catalogs, report failed crawls and publish the newest catalog.
+
+    Failures of sources that must not fail are logged as errors.
+    """
+    build = job(t)
+    records = cut_lineage(build.records)
+    failed = build.failures.where("failed")
+    report(failed.select("source", "crawl_id", "reason", "policy"), f"{job.__name__}-failures",
+           logging.ERROR if job in (P.catalog_from_grouped_lists, P.catalog_from_grid_cards) else logging.WARNING)
+    if "quarantine" in build.stages:
+        report(build.stages["quarantine"], f"{job.__name__}-quarantine")
+    newest = t.crawls.join(records.select("crawl_id").distinct(), "crawl_id").groupBy("source").agg(
+        F.max(F.struct("started_at", "crawl_id")).getField("crawl_id").alias("crawl_id"))
+    refresh.publish_catalogs(records.join(newest, "crawl_id"), scratch_path(t.spark, "published-catalogs"))
+    return records
+
+
 def _catalog(job):
     def run(spark: SparkSession, root: str) -> DataFrame:
-        return job(Tables(spark, root)).records
+        return _published(Tables(spark, root), job)
     run.__name__ = job.__name__
     run.__doc__ = job.__doc__
     return run
@@ -460,7 +492,7 @@ catalog_from_grouped_lists = _catalog(P.catalog_from_grouped_lists)
 
 def catalog_from_grid_cards(spark: SparkSession, root: str) -> DataFrame:
     """Ember catalog of every web crawl (last card per id wins)."""
-    return P.catalog_from_grid_cards(Tables(spark, root)).records.drop("origin")
+    return _published(Tables(spark, root), P.catalog_from_grid_cards).drop("origin")
 
 
 def merge_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -486,11 +518,14 @@ def dedup_last_wins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored response checked: usable or quarantined, with the reason."""
+    """Every stored response checked, written as usable by source or as quarantined by reason."""
     from catalogsmith.sources.snapshots import ingest_snapshots as check
 
     t = Tables(spark, root)
-    return check(t.snapshots, t.crawls).select(
+    checked = check(t.snapshots, t.crawls)
+    usable = stored(checked.where("usable"), "usable-pages", "source")
+    quarantined = stored(checked.where("NOT usable"), "quarantined-pages", "reason")
+    return usable.unionByName(quarantined).select(
         "snapshot_id", "crawl_id", "source", "layout", "page_no", "usable", "reason",
         "body_chars", "late")
 

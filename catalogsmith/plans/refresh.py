@@ -1,7 +1,7 @@
 """Refresh entry point, publishing and the tag vocabulary.
 
-``refresh_all_catalogs`` builds every crawl's catalog, picks per source the
-latest crawl whose catalog has rows, and ``publish_catalogs`` replaces only
+``refresh_all_catalogs`` builds per source the catalog of the latest crawl
+that gives rows, and ``publish_catalogs`` replaces only
 those sources in the published location (dynamic partition overwrite), so a
 source whose crawls all failed keeps its previous catalog. Publishing the
 same input again gives the same content, and a stopped run leaves either the
@@ -10,46 +10,66 @@ old or the new partition of a source, never both.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogsmith.operators.ordering import global_rank
 from catalogsmith.plans import catalogs as P
+from catalogsmith.session import cut_lineage, scratch_path
 from catalogsmith.sources import catalog_files as CF
+from catalogsmith.sources.outputs import report
 from catalogsmith.sources.tables import Tables
 
 PUBLISHED_COLUMNS = ["source", "pos", "id", "name", "summary", "url", "categories", "tags"]
 
 
-def latest_successful(records: DataFrame, crawls: DataFrame, channels=None) -> DataFrame:
-    """Per source, the latest crawl (started_at, ties crawl_id) that has rows."""
-    have = records.select("crawl_id").distinct().join(
-        crawls.select("crawl_id", "source", "channel", "started_at"), "crawl_id", "inner")
-    if channels:
-        have = have.where(F.col("channel").isin(list(channels)))
-    w = Window.partitionBy("source").orderBy(F.col("started_at").desc(),
-                                             F.col("crawl_id").desc())
-    return have.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
-        "source", "crawl_id")
-
-
 def refresh_catalogs(t: Tables, channels=None):
     """(published rows, failures): the chosen catalog of every source.
 
-    The crawl choice and the output both read every crawl's catalog; they
-    share one plan, so the planner reuses the catalog's shuffle output for
-    both instead of building the catalogs twice.
+    Starts with each source's newest crawl (started_at, ties crawl_id) and steps
+    back only for sources whose crawl gave no rows, so older crawls are not parsed
+    when the newest succeeds. failures lists the crawls that were tried in vain.
     """
-    records, failures = P.all_catalogs(t)
-    chosen = latest_successful(records, t.crawls, channels)
-    out = records.join(chosen, ["source", "crawl_id"], "inner")
-    return out.select("source", "crawl_id", "pos", "id", "name", "summary", "url",
-                      "categories", "tags"), failures
+    newest = Window.partitionBy("source").orderBy(F.col("started_at").desc(), F.col("crawl_id").desc())
+    crawls = t.crawls.where(F.col("channel").isin(list(channels))) if channels else t.crawls
+    waiting = cut_lineage(crawls.select("source", "channel", "crawl_id", F.row_number().over(newest).alias("turn")))
+    published, failures, turn = [], [], 1
+    while now := waiting.where(F.col("turn") == turn).select("source", "channel").distinct().collect():
+        jobs = [(r.source, r.channel) for r in now if (r.source, r.channel) in P.JOBS]
+        if jobs:
+            records, failed = P.all_catalogs(t.of_crawls(waiting.where(F.col("turn") == turn)), jobs)
+            records = cut_lineage(records.select("source", *PUBLISHED_COLUMNS[1:], "crawl_id"))
+            published.append(records)
+            failures.append(failed.where("failed"))
+            waiting = waiting.join(records.select("source").distinct(), "source", "left_anti")
+        turn += 1
+    if not published:
+        records, failed = P.all_catalogs(t.of_crawls(waiting))
+        published, failures = [records], [failed.where("failed")]
+    rows, failed = reduce(DataFrame.unionByName, published), reduce(DataFrame.unionByName, failures)
+    return rows.select("source", "crawl_id", *PUBLISHED_COLUMNS[1:]), failed
 
 
 def refresh_all_catalogs(spark: SparkSession, root: str) -> DataFrame:
-    """Per source, the catalog of its latest crawl that has rows."""
-    return refresh_catalogs(Tables(spark, root))[0]
+    """Per source, the catalog of its latest crawl that has rows.
+
+    Crawls tried in vain are reported with their reason.
+    """
+    rows, failures = refresh_catalogs(Tables(spark, root))
+    report(failures.select("source", "crawl_id", "reason"), "failed-crawls")
+    return rows
+
+
+def release(published: DataFrame, catalogs: str, tags: str) -> None:
+    """Replace the published catalogs at ``catalogs``, then the vocabulary of them all at ``tags``.
+
+    Sources without rows keep what they had. Run again after a stop, it gives the
+    same output.
+    """
+    publish_catalogs(published, catalogs)
+    write_vocabulary(vocabulary(read_published(published.sparkSession, catalogs)), tags)
 
 
 def publish_catalogs(published: DataFrame, location: str) -> None:
@@ -132,9 +152,15 @@ def published_catalog_files(t: Tables):
 
 
 def tag_vocabulary_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Sorted distinct tags of the current published catalog files."""
-    records, _ = published_catalog_files(Tables(spark, root))
-    return vocabulary(records).select("tag", "rank")
+    """Sorted distinct tags of the current published catalog files, written and read back.
+
+    Paths whose current version cannot be read are reported.
+    """
+    records, skipped = published_catalog_files(Tables(spark, root))
+    report(skipped, "skipped-catalog-paths")
+    location = scratch_path(spark, "tag-vocabulary")
+    write_vocabulary(vocabulary(records), location)
+    return spark.read.parquet(location)
 
 
 # The result of tag_vocabulary_refresh as plain SQL over the stored tables,
@@ -180,8 +206,6 @@ def earlier_publication(t: Tables) -> DataFrame:
 
 def write_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Publish the refreshed catalogs over the earlier publication and read back."""
-    from catalogsmith.session import scratch_path
-
     t = Tables(spark, root)
     location = scratch_path(spark, "published-catalogs")
     publish_catalogs(earlier_publication(t), location)
@@ -192,8 +216,6 @@ def write_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def export_catalog_json(spark: SparkSession, root: str) -> DataFrame:
     """One JSON array document per source, written as files and read back."""
-    from catalogsmith.session import scratch_path
-
     location = scratch_path(spark, "catalog-json")
     write_catalog_json(refresh_all_catalogs(spark, root), location)
     return read_catalog_json(spark, location)
@@ -202,8 +224,6 @@ def export_catalog_json(spark: SparkSession, root: str) -> DataFrame:
 def write_tag_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Replace an older vocabulary (that of the first version of every
     catalog path) with the current one and read the location back."""
-    from catalogsmith.session import scratch_path
-
     t = Tables(spark, root)
     location = scratch_path(spark, "tag-vocabulary")
     files = t.catalog_files.where(F.col("path").startswith(CF.PUBLISHED_PREFIX))

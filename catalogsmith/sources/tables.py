@@ -115,6 +115,21 @@ class Tables:
     def catalog_files(self) -> DataFrame:
         return read_table(self.spark, self.root, "catalog_files")
 
+    def of_crawls(self, crawls: DataFrame) -> Tables:
+        """The same tables for a job over some crawls only; ``crawls`` has a crawl_id column."""
+        return _SomeCrawls(self, crawls)
+
     @cached_property
     def lookups(self) -> DataFrame:
         return read_table(self.spark, self.root, "lookups")
+
+
+class _SomeCrawls(Tables):
+    def __init__(self, tables: Tables, crawls: DataFrame):
+        super().__init__(tables.spark, tables.root)
+        self.lookups = tables.lookups
+        self._crawls = super().crawls.join(crawls.select("crawl_id"), "crawl_id", "left_semi")
+
+    @property
+    def crawls(self) -> DataFrame:
+        return self._crawls
