@@ -16,7 +16,7 @@ from catalogsmith.operators import extract as E
 from catalogsmith.operators.graph import connected_components
 from catalogsmith.plans import catalogs as P
 from catalogsmith.plans import jobs as J
-from catalogsmith.plans.refresh import refresh_all_catalogs
+from catalogsmith.plans.refresh import earlier_publication, refresh_all_catalogs
 from catalogsmith.session import cut_lineage
 from catalogsmith.sources import config as C
 from catalogsmith.sources import directory as D
@@ -214,6 +214,53 @@ def cross_source_name_matches(spark: SparkSession, root: str) -> DataFrame:
     ).where(F.size("sources") >= 2)
 
 
+def category_id_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Category ids whose display name changes between crawls, which silently splits a category."""
+    return drifting_categories(_catalog_rows(Tables(spark, root)))
+
+
+def drifting_categories(rows: DataFrame) -> DataFrame:
+    """One row per source, drifting category id and name, from catalog rows of several crawls.
+
+    An id drifts when two crawls that hold it give it different sets of names; a
+    missing name counts as a name. Several names in every crawl alike are no drift.
+    """
+    listed = cut_lineage(rows.select("source", "crawl_id", "started_at", "id", F.explode("categories").alias("c")).select(
+        "source", "crawl_id", "started_at", F.col("id").alias("service"), F.col("c.id").alias("category_id"),
+        F.col("c.name").alias("name")).where(F.col("category_id").isNotNull()))
+    names = listed.groupBy("source", "category_id", "crawl_id").agg(F.array_sort(F.collect_set(F.struct("name"))).alias("names"))
+    drifting = names.groupBy("source", "category_id").agg(F.count_distinct("names").alias("n")).where("n > 1")
+    return listed.join(drifting, ["source", "category_id"], "left_semi").groupBy("source", "category_id", "name").agg(
+        F.min("started_at").alias("first_seen"), F.max("started_at").alias("last_seen"),
+        F.count_distinct("crawl_id").cast("int").alias("crawls"), F.count_distinct("service").alias("services"))
+
+
+def published_catalog_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Records added, removed or changed by the next publication, for review; publishes nothing."""
+    t = Tables(spark, root)
+    return catalog_diff(refresh_all_catalogs(spark, root), earlier_publication(t))
+
+
+def catalog_diff(new: DataFrame, old: DataFrame) -> DataFrame:
+    """(source, id, change, fields) between two sets of catalogs, for the sources in ``new``.
+
+    Of a repeated id the first record counts; records without an id are left out.
+    """
+    fields = ["name", "summary", "url", "categories", "tags"]
+
+    def first(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(F.col("id").isNotNull()).groupBy("source", "id").agg(
+            F.min_by(F.struct(*fields), "pos").alias(name))
+
+    old = old.join(new.select("source").distinct(), "source", "left_semi")
+    both = first(new, "new").join(first(old, "old"), ["source", "id"], "full_outer")
+    differ = F.array_compact(F.array(*[F.when(~F.col(f"new.{f}").eqNullSafe(F.col(f"old.{f}")), f) for f in fields]))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    out = both.select("source", "id", change.alias("change"), F.when(change == "changed", differ).otherwise(
+        F.array().cast("array<string>")).alias("fields"))
+    return out.where((F.col("change") != "changed") | (F.size("fields") > 0))
+
+
 # ------------------------------------------------------------ lookups
 def lookup_hits(spark: SparkSession, root: str) -> DataFrame:
     """How often each hand-kept lookup entry applies."""
