@@ -81,7 +81,8 @@ def publish_catalogs(published: DataFrame, location: str) -> None:
     cols = PUBLISHED_COLUMNS + ["crawl_id"]
     if "crawl_id" not in published.columns:
         published = published.withColumn("crawl_id", F.lit(None).cast("long"))
-    (published.select(*cols).repartition("source").sortWithinPartitions("pos")
+    # Ranges of (source, pos): a large catalog is written by several tasks.
+    (published.select(*cols).repartitionByRange("source", "pos").sortWithinPartitions("source", "pos")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("source").parquet(location))
 

@@ -45,10 +45,21 @@ def _batch_folder(base: str, batch_id: int) -> str:
     return f"{base}/batch_id={batch_id}"
 
 
+#: Keeps stream state on disk: the ids of all feed lines ever seen do not fit into memory.
+_STATE = ("spark.sql.streaming.stateStore.providerClass",
+          "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def _run(stream_writer, checkpoint: str) -> None:
-    query = (stream_writer.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    settings = SparkSession.active().conf
+    before = settings.get(_STATE[0])
+    settings.set(*_STATE)
+    try:
+        query = (stream_writer.option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        settings.set(_STATE[0], before)
     if query.exception() is not None:
         raise query.exception()
 
