@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogsmith.llm.words import NOT_ALPHANUMERIC, HashFilter, chunks, words_of
-from catalogsmith.session import cut_lineage, ship_package
+from catalogsmith.llm.words import NOT_ALPHANUMERIC, HashFilter, chunks, prepare, words_of
+from catalogsmith.session import cut_lineage
 
 WINDOW = 13
 SHINGLE = 3
@@ -123,7 +123,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     listed, and null or empty texts have no words. Rows that share a doc_id are
     judged one by one. Without items nothing is contaminated.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     windows = cut_lineage(item_windows(items, window))
     sizes = [r[0] for r in windows.select(F.least(F.size("words"), F.lit(SHINGLE))).distinct().collect()] or [SHINGLE]
     wanted = HashFilter(windows.select(F.explode("shingles").alias("shingle")), "shingle")

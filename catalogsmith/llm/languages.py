@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogsmith.llm.words import chunks, word_bounds
-from catalogsmith.session import ship_package
+from catalogsmith.llm.words import chunks, prepare, word_bounds
 
 NOT_LETTERS = bytes(x for x in range(128) if not chr(x).isalpha())
 UNDETERMINED = "und"
@@ -30,6 +29,8 @@ TRAINING_TEXTS = 3000
 PENALTY = 2.0
 #: Proportions are settled when none moves by more than this.
 SETTLED = 1e-3
+#: Text predicted at once. Every word takes about 50 bytes per language meanwhile.
+PREDICTED_BYTES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -88,7 +89,7 @@ def fit(docs: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used)), pa.array(used), pa.array(n[used])],
                                              ["lang", "slot", "n"])
 
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     known = docs.select("text", "lang").where("text is not null and lang is not null")
     step = F.greatest(F.floor(F.count(F.lit(1)) / texts), F.lit(1)).alias("step")
     chosen = known.join(F.broadcast(known.groupBy("lang").agg(step)), "lang").where(F.pmod(F.xxhash64("text"), "step") == 0)
@@ -156,7 +157,7 @@ def identify(text: str | Column, model: Model) -> Column:
     @F.arrow_udf(kind)
     def predict(texts: pa.Array) -> pa.Array:
         out = []
-        for part in chunks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
+        for part in chunks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", PREDICTED_BYTES):
             words, first = model.words(part.column("text"))
             rows = np.flatnonzero(np.diff(first))
             found = [None] * part.num_rows

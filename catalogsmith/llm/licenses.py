@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogsmith.llm.words import NOT_ALPHANUMERIC, chunks
-from catalogsmith.session import ship_package
+from catalogsmith.llm.words import NOT_ALPHANUMERIC, chunks, prepare
 
 #: Phrases counted as licence notices, with their labels.
 NOTICES = {
@@ -173,7 +172,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), *(pa.array(c, k) for c, k in zip(zip(*found), kinds))], ["doc_id", *names])
 
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, SCAN)
 
 

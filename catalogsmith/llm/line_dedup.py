@@ -21,8 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogsmith.llm.words import chunks
-from catalogsmith.session import cut_lineage, ship_package
+from catalogsmith.llm.words import chunks, prepare
+from catalogsmith.session import cut_lineage
 
 MIN_WORDS = 50
 
@@ -113,7 +113,7 @@ def document_lines(docs: DataFrame, min_words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                              ["id", "lines", "words", "numbers", "anchors"])
 
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(read, LINES)
 
 
@@ -168,7 +168,8 @@ def remove_copied_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     blocks = copied_blocks(docs, min_words).select(F.col("id").alias("_id"), F.col("copied").alias("_copied"))
     return docs.join(blocks, F.col("doc_id") == F.col("_id"), "left").withColumns({
-        "text": without("text", "_copied"),
+        # Only texts that lose lines go through Python.
+        "text": F.coalesce(without(F.when(F.col("_copied").isNotNull(), F.col("text")), "_copied"), "text"),
         "lines_removed": F.coalesce(F.size("_copied"), F.lit(0)),
     }).drop("_id", "_copied")
 

@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogsmith.llm.words import chunks
-from catalogsmith.session import ship_package
+from catalogsmith.llm.words import chunks, prepare
 
 #: Elements whose content is markup, code or controls.
 NO_TEXT = "script style title textarea noscript template svg math iframe object select button canvas audio video".split()
@@ -212,7 +211,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             text = pa.array([main_text(html) for html in part.column("html").to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), text], ["page_id", "url", "text"])
 
-    ship_package(pages.sparkSession)
+    prepare(pages.sparkSession)
     return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(
         extract, "page_id long, url string, text string")
 

@@ -20,14 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogsmith.llm.words import chunks
-from catalogsmith.session import ship_package
+from catalogsmith.llm.words import chunks, prepare
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct words whose ids a worker remembers: about 100 MB.
-REMEMBERED = 400_000
+#: Distinct words whose ids a worker remembers: about 40 MB.
+REMEMBERED = 150_000
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -91,7 +90,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, longest: i
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                              ["doc_id", "start", "length", "doc_tokens", "ids"])
 
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECES)
     # A piece fills its sequence, so numbering the rows numbers the sequences.
     return pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))

@@ -16,9 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogsmith.llm.words import mix
+from catalogsmith.llm.words import mix, prepare
 from catalogsmith.operators.ordering import number_rows
-from catalogsmith.session import ship_package
 
 SHARDS = 24
 SEED = 2026
@@ -63,7 +62,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) ->
     clash = {"row", "shard", "slot"} & set(docs.columns)
     if clash:
         raise ValueError(f"columns {sorted(clash)} would be overwritten; rename them first")
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     numbered = number_rows(docs, "doc_id", *(c for c in docs.columns if c != "doc_id"), name="row")
     total = numbered.count()
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in numbered.schema)

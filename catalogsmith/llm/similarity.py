@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogsmith.llm.words import WHITE_SPACE, HashFilter, chunks, mix, words_of
+from catalogsmith.llm.words import WHITE_SPACE, HashFilter, chunks, mix, prepare, words_of
 from catalogsmith.operators.graph import connected_components
-from catalogsmith.session import cut_lineage, ship_package
+from catalogsmith.session import cut_lineage
 
 #: Counters for word frequencies. Words share them; what counts is that common words stand out.
 COUNTERS = 1 << 16
@@ -149,7 +149,7 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     blank texts are linked with nothing. Rows that share a doc_id are compared
     each for itself, and a null doc_id names no group. Case is folded for A-Z only.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
     counters = word_counters(docs)
     read = cut_lineage(rare_shingles(docs, size, percent, counters))
@@ -196,7 +196,8 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     joined = connected_components(links).withColumnsRenamed({"node": "signature"})
     grouped = read.select("id", "n", "signature").join(joined, "signature", "left").withColumn(
         "component", F.coalesce("component", "signature"))
-    smallest = grouped.groupBy("component").agg(F.min("id").alias("component_id")).where("component is not null")
+    # Apart from the grouping, the join can split a component with many documents.
+    smallest = cut_lineage(grouped.groupBy("component").agg(F.min("id").alias("component_id")).where("component is not null"))
     known = lambda column: F.nullif(column, F.lit(NO_ID))
     return grouped.join(smallest, "component", "left").select(
         known(F.col("id")).alias("doc_id"), F.col("n").alias("n_shingles"),

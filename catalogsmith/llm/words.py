@@ -13,18 +13,35 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogsmith.session import ship_package
+
 #: Bytes that end a word: white space only, or every ASCII character that is neither letter nor digit.
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
 #: Text bytes handled at once; bounds the memory of a task whatever the batch holds.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 _BLOCK_BYTES = 1 << 18
 
 
+#: Rows that Spark hands to Python at once, unless the session sets its own number.
+ROWS = 1000
+_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make the package known to the Python workers and keep batches of texts small.
+
+    Spark's own 10,000 rows are hundreds of MB when the rows are long documents.
+    """
+    ship_package(spark)
+    if spark.conf.get(_ROWS_SETTING) == "10000":
+        spark.conf.set(_ROWS_SETTING, str(ROWS))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (the splitmix64 finalizer)."""
     x = np.asarray(x, np.uint64)
