@@ -1,180 +1,160 @@
-"""Delete blocks of lines that a document shares with an earlier one.
-
-A single common line says little, and a popular one leads to thousands of
-documents. An anchor is a line together with the lines after it, up to
-``min_words`` words: such runs are rare unless text was copied. Every anchor
-names the first document that holds it, so each document is aligned only with
-the few documents it copies from, however many others hold the same block.
-Pairs are aligned by patience diff, and aligned blocks of at least
-``min_words`` words go from the later document.
+"""Delete passages that a document shares with an earlier one.
+
+A passage counts from ``min_words`` words on, wherever it begins and ends. To
+compare every run of that many words would move more data than the texts hold.
+Each run is therefore known by an anchor, the smallest hash of the shorter runs
+inside it: equal runs have equal anchors, and neighbouring runs mostly share
+one. Where an anchor stands between the same words everywhere, its first
+document holds all of its runs and later ones lose them. Only at the ends of
+copied passages and around edits do the words differ; there the runs are
+compared one by one. Documents are never compared in pairs, however many of
+them hold the same passage.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
+import re
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogsmith.llm.words import chunks, prepare
+from catalogsmith.llm.words import WHITE_SPACE, HashFilter, Words, chunks, prepare, words_of
 from catalogsmith.session import cut_lineage
 
 MIN_WORDS = 50
 
-LINES = "id long, lines array<long>, words array<int>, numbers array<int>, anchors array<long>"
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def signed_hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
+def smallest_of(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of every ``size`` neighbouring values."""
+    if len(values) < size:
+        return values[:0]
+    width = 1
+    while 2 * width <= size:
+        values = np.minimum(values[:-width], values[width:])
+        width *= 2
+    return np.minimum(values[: len(values) - size + width], values[size - width:])
 
 
-def place(line: int, number: int) -> int:
-    """One value for a line's hash and its number in the text."""
-    return signed_hash(f"{line} {number}")
+def runs(texts: pa.Array, min_words: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """(words of all texts; text, first word and anchor of every run of ``min_words`` words inside a text)."""
+    words = words_of(texts, WHITE_SPACE, lower=False)
+    n = np.maximum(words.counts - min_words + 1, 0)
+    text = np.repeat(np.arange(len(n)), n)
+    start = words.first[:-1][text] + np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
+    short = max(min_words * 2 // 5, 1)
+    at = np.arange(max(len(words.hashes) - short + 1, 0))
+    return words, text, start, smallest_of(words.hash_runs(at, at + short), min_words - short + 1)[start]
 
 
-def runs(lines: list[int], words: list[int], min_words: int) -> list[tuple[int, ...]]:
-    """For each line, the shortest run of lines from it on with ``min_words`` words; () if too few are left."""
-    out: list[tuple[int, ...]] = []
-    end = total = 0
-    for start in range(len(lines)):
-        while total < min_words and end < len(lines):
-            total += words[end]
-            end += 1
-        out.append(tuple(lines[start:end]) if total >= min_words else ())
-        total -= words[start]
-    return out
-
-
-def patience(earlier: list, later: list) -> list[tuple[int, int]]:
-    """Places (in earlier, in later) of common items, in the same order in both.
-
-    Items that occur once on each side are matched and the longest increasing
-    chain of matches is kept. Without such items, first occurrences stand in.
-    """
-    a = {x: i for i, x in reversed(list(enumerate(earlier))) if x}
-    b = {x: i for i, x in reversed(list(enumerate(later))) if x}
-    n, m = Counter(earlier), Counter(later)
-    common = sorted((j, a[x], n[x] == m[x] == 1) for x, j in b.items() if x in a)
-    if any(once for _, _, once in common):
-        common = [c for c in common if c[2]]
-    tops: list[int] = []  # of each chain length, the smallest last place in earlier
-    chain: list[tuple[int, int, int]] = []  # place in earlier, in later, link to the match before
-    last: list[int] = []
-    for j, i, _ in common:
-        k = bisect_left(tops, i)
-        chain.append((i, j, last[k - 1] if k else -1))
-        tops[k:k + 1], last[k:k + 1] = [i], [len(chain) - 1]
-    out, at = [], last[-1] if last else -1
-    while at >= 0:
-        i, j, at = chain[at]
-        out.append((i, j))
-    return out[::-1]
-
-
-def copied_lines(earlier: tuple[list[int], list[int]], later: tuple[list[int], list[int]],
-                 min_words: int = MIN_WORDS) -> list[int]:
-    """Lines of ``later`` in aligned common blocks of at least ``min_words`` words.
-
-    Each side is (line hashes, words per line). Alignment repeats on what is
-    left until it finds no more, so moved and repeated blocks go as well.
-    """
-    a, b, words = earlier[0], list(later[0]), later[1]
-    a_runs, gone = runs(*earlier, min_words), set()
-    while matches := patience(a_runs, runs(b, words, min_words)):
-        for i, j in matches:
-            while i and j and b[j - 1] is not None and a[i - 1] == b[j - 1]:
-                i, j = i - 1, j - 1
-            while i < len(a) and j < len(b) and b[j] is not None and a[i] == b[j]:
-                gone.add(j)
-                i, j = i + 1, j + 1
-        b = [None if j in gone else x for j, x in enumerate(b)]
-    return sorted(gone)
-
-
-def document_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Hash and word count of every line with a word, and the hashes of the anchors."""
+def document_anchors(docs: DataFrame, min_words: int) -> DataFrame:
+    """(id, anchors, around): the anchors of every text, each with a hash of all words in its runs."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
-            rows = []
-            for key, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
-                kept = [(signed_hash(line.strip()), n, i) for i, line in enumerate((text or "").split("\n"))
-                        if (n := len(line.split()))]
-                lines, words, numbers = map(list, zip(*kept)) if kept else ([], [], [])
-                anchors = {signed_hash(repr(run)) for run in runs(lines, words, min_words) if run}
-                rows.append((key, lines, words, numbers, list(anchors)))
-            kinds = [pa.int64(), *map(pa.list_, (pa.int64(), pa.int32(), pa.int32(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                             ["id", "lines", "words", "numbers", "anchors"])
+            words, text, start, anchors = runs(part.column("text"), min_words)
+            new = np.ones(len(text) + 1, bool)
+            new[1:-1] = (text[1:] != text[:-1]) | (anchors[1:] != anchors[:-1])
+            edges = np.flatnonzero(new)
+            first, last = edges[:-1], edges[1:] - 1
+            around = words.hash_runs(start[first], start[last] + min_words)
+            bounds = np.searchsorted(text[first], np.arange(part.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), *(pa.ListArray.from_arrays(bounds, x.view(np.int64)) for x in (anchors[first], around))],
+                ["id", "anchors", "around"])
 
-    prepare(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(read, LINES)
+    return docs.mapInArrow(read, "id long, anchors array<long>, around array<long>")
 
 
-def copied_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(id, copied): the ``place`` of every line that a document copies from earlier ones.
+def copied_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(id, copied): hashes that name every run a document shares with an earlier one.
 
+    A hash is that of a run, or an anchor that stands for all of its runs.
     Earlier means a smaller doc_id. Documents that copy nothing have no row.
     """
-    read = cut_lineage(document_lines(docs, min_words))
-    anchors = read.select("id", F.explode("anchors").alias("anchor"))
-    first = anchors.groupBy("anchor").agg(F.min("id").alias("source"), F.max("id").alias("last"))
-    pairs = (anchors.join(first.where("source < last"), "anchor").where("source < id")
-             .select("id", "source").distinct())
-    side = lambda name: read.select(F.col("id").alias(name), F.struct("lines", "words", "numbers").alias(f"{name}_text"))
-    both = pairs.join(side("source"), "source").join(side("id"), "id")
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000).to_pylist()
-                found = [[place(b["lines"][i], b["numbers"][i])
-                          for i in copied_lines((a["lines"], a["words"]), (b["lines"], b["words"]), min_words)]
-                         for a, b in ((r["source_text"], r["id_text"]) for r in part)]
-                yield pa.RecordBatch.from_arrays([pa.array([r["id"] for r in part], pa.int64()),
-                                                  pa.array(found, pa.list_(pa.int64()))], ["id", "copied"])
-
-    found = both.select("id", "source_text", "id_text").mapInArrow(align, "id long, copied array<long>")
-    return found.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("copied"))).alias("copied"))
+    prepare(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
+    anchors = cut_lineage(document_anchors(docs, min_words)).select("id", F.inline(F.arrays_zip("anchors", "around"))).withColumnRenamed(
+        "anchors", "hash")
+    shared = cut_lineage(anchors.groupBy("hash").agg(
+        F.min("id").alias("source"), F.max("id").alias("last"), (F.min("around") == F.max("around")).alias("same")).where("source < last"))
+    differ = HashFilter(shared.where("not same"), "hash")
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batches, "text"):
+            words, text, start, anchors = runs(part.column("text"), min_words)
+            chosen = differ(anchors)
+            hashes = words.hash_runs(start[chosen], start[chosen] + min_words)
+            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(text[chosen])), pa.array(hashes.view(np.int64))], ["id", "hash"])
+
+    single = cut_lineage(docs.mapInArrow(read, "id long, hash long"))
+    first = cut_lineage(single.groupBy("hash").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source < last"))
+    found = [own.select("id", "hash").join(sources.select("hash", "source"), "hash").where("source < id")
+             for own, sources in ((anchors, shared.where("same")), (single, first))]
+    return found[0].union(found[1]).groupBy("id").agg(F.collect_set("hash").alias("copied"))
+
+
+def without_runs(text: str, copied: np.ndarray, min_words: int) -> tuple[str, int, int]:
+    """(text without the runs that ``copied`` names, lines that lost all their words, words lost)."""
+    words, _, start, anchors = runs(pa.array([text]), min_words)
+    hit = start[np.isin(anchors.view(np.int64), copied) | np.isin(words.hash_runs(start, start + min_words).view(np.int64), copied)]
+    edges = np.zeros(len(words.hashes) + 1, np.int64)
+    np.add.at(edges, hit, 1)
+    np.add.at(edges, hit + min_words, -1)
+    gone = np.cumsum(edges[:-1]) > 0
+    kept, lines, at = [], 0, 0
+    for line in text.split("\n"):
+        places = [m.start() for m in _WORD.finditer(line)]
+        own = gone[at: at + len(places)]
+        at += len(places)
+        if len(own) and own.all():
+            lines += 1
+            continue
+        if own.any():
+            pieces = [line[a:b] for a, b, lost in zip(places, [*places[1:], len(line)], own) if not lost]
+            line = line[: places[0]] + "".join(pieces)
+            line = line.rstrip() if own[-1] else line
+        kept.append(line)
+    return "\n".join(kept), lines, int(gone.sum())
 
-def remove_copied_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with copied blocks cut out of ``text`` and a new column ``lines_removed``.
 
-    The first document with a block keeps it, so no line vanishes from the
-    corpus. Blank lines stay and do not separate blocks. A null text stays
-    null. Rows that share a doc_id are versions of one document: none is
-    earlier than the other, and each loses the lines that it copies
-    from an earlier document. Rows with a null doc_id are left as they are.
+def remove_copied_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` with copied passages cut out of ``text``, and new columns ``lines_removed`` and ``words_removed``.
+
+    Every run of ``min_words`` words or more that an earlier document holds goes,
+    also from the middle of a line. Lines count as removed when they lose all
+    their words. The first document with a passage keeps it. White space and blank
+    lines do not separate passages, and blank lines stay. A null text stays null.
+    Rows that share a doc_id are versions of one document: none is earlier than
+    the other, and each loses what it copies from an earlier document. Rows with
+    a null doc_id are left as they are.
     """
-    clash = {"_id", "_copied", "lines_removed"} & set(docs.columns)
+    clash = {"_id", "_copied", "_cut", "lines_removed", "words_removed"} & set(docs.columns)
     if clash:
         raise ValueError(f"columns {sorted(clash)} would be overwritten; rename them first")
 
-    @F.pandas_udf("string")
-    def without(text: pd.Series, copied: pd.Series) -> pd.Series:
-        out = text.copy()
-        for i in copied.dropna().index:
-            gone = set(copied[i])
-            out[i] = "\n".join(line for number, line in enumerate(text[i].split("\n"))
-                               if place(signed_hash(line.strip()), number) not in gone)
-        return out
+    @F.arrow_udf("struct<text: string, lines: int, words: int>")
+    def without(text: pa.Array, copied: pa.Array) -> pa.Array:
+        out = [without_runs(t.as_py(), c.values.to_numpy(), min_words) if t.is_valid and c.is_valid else (None, 0, 0)
+               for t, c in zip(text, copied)]
+        return pa.StructArray.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out), (pa.string(), pa.int32(), pa.int32()))],
+                                          ["text", "lines", "words"])
 
-    blocks = copied_blocks(docs, min_words).select(F.col("id").alias("_id"), F.col("copied").alias("_copied"))
-    return docs.join(blocks, F.col("doc_id") == F.col("_id"), "left").withColumns({
-        # Only texts that lose lines go through Python.
-        "text": F.coalesce(without(F.when(F.col("_copied").isNotNull(), F.col("text")), "_copied"), "text"),
-        "lines_removed": F.coalesce(F.size("_copied"), F.lit(0)),
-    }).drop("_id", "_copied")
+    copied = copied_runs(docs, min_words).select(F.col("id").alias("_id"), F.col("copied").alias("_copied"))
+    # Only texts that lose words go through Python.
+    cut = without(F.when(F.col("_copied").isNotNull(), F.col("text")), "_copied")
+    return docs.join(copied, F.col("doc_id") == F.col("_id"), "left").withColumn("_cut", cut).withColumns({
+        "text": F.coalesce("_cut.text", "text"),
+        "lines_removed": F.col("_cut.lines"),
+        "words_removed": F.col("_cut.words"),
+    }).drop("_id", "_copied", "_cut")
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's text without the blocks of lines it copies from earlier documents."""
+    """Every document's text without the passages it copies from earlier documents."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     return remove_copied_lines(docs)

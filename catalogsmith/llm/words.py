@@ -98,6 +98,13 @@ class Words:
             out = np.where(inside, mix(out * np.uint64(3) + word), out)
         return out, text, offset
 
+    def hash_runs(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of the words from each start to before each end, counted over all texts, from one running sum."""
+        n = len(self.hashes)
+        total = np.zeros(n + 1, np.uint64)
+        np.cumsum(self.hashes * _powers(_BASE, n)[:n], out=total[1:])
+        return mix((total[ends] - total[starts]) * _powers(pow(_BASE, -1, 1 << 64), n)[starts])
+
 
 def word_bounds(texts: pa.Array, breaks: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(bytes of all texts, where each text begins and the last ends, word starts, word ends)."""

@@ -20,13 +20,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut blocks of lines copied from earlier documents; drop documents that lose all their text.
+    """Cut passages copied from earlier documents; drop documents that lose all their text.
 
     ``n_chars`` follows the new text.
     """
     found = line_dedup.remove_copied_lines(docs)
-    text = F.when(F.col("lines_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast("long")
-    kept = found.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
+    text = F.when(F.col("words_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast("long")
+    kept = found.where((F.col("words_removed") == 0) | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", text).select(docs.columns)
 
 

@@ -208,12 +208,40 @@ def test_copied_blocks_go_from_later_documents(spark):
 def test_every_removed_line_is_kept_somewhere_earlier(spark, tables):
     before = {r.doc_id: (r.text or "").split("\n") for r in tables[1]}
     after = {r.doc_id: (r.text or "").split("\n") for r in line_dedup.deduplicated_lines(spark, tables[0]).collect()}
+    # A passage may begin and end inside a line, which parts two pairs of neighbouring words; all other pairs are kept.
+    pairs = lambda line: list(zip(line.split(), line.split()[1:])) or [line.strip()]
     first = {}
     for key in sorted(after):
         for line in after[key]:
-            first.setdefault(line.strip(), key)
+            for pair in [line.strip(), *pairs(line)]:
+                first.setdefault(pair, key)
     gone = [(key, x) for key in before for x in before[key] if collections.Counter(before[key])[x] > collections.Counter(after[key])[x]]
-    assert gone and all(first[line.strip()] <= key for key, line in gone if line.strip())
+    assert gone and all(sum(first.get(pair, key + 1) > key for pair in pairs(line)) <= 2 * (1 + len(line.split()) // 50)
+                        for key, line in gone if line.strip())
+
+
+def test_every_common_run_goes(spark, tables):
+    words = {}
+    for key, text in tables[1]:
+        words.setdefault(key, []).append(SPACED.findall(text or ""))
+    w = [f"w{i}" for i in range(400)]
+    edited = [x + "!" if i % 55 == 0 else x for i, x in enumerate(w)]
+    made = [(1, w), (2, ["a"] * 9 + w[100:151] + ["b"]), (3, w[20:40] + ["c"]), (4, w[20:69]), (5, edited), (6, w[30:80] + w[90:139]), (7, edited[50:120])]
+    for docs, own in ((documents(spark, [(i, " ".join(x[:70]) + "\n" + "  ".join(x[70:])) for i, x in made]), {i: [x] for i, x in made}),
+                      (spark.read.parquet(f"{tables[0]}/documents.parquet"), words)):
+        first = {}
+        for key, versions in own.items():
+            for x in versions if key is not None else ():
+                for i in range(len(x) - 49):
+                    run = tuple(x[i:i + 50])
+                    first[run] = min(first.get(run, key), key)
+        want = []
+        for key, versions in own.items():
+            for x in versions:
+                gone = {i + k for i in range(len(x) - 49) if key is not None and first[tuple(x[i:i + 50])] < key for k in range(50)}
+                want.append((key, len(gone), [y for i, y in enumerate(x) if i not in gone]))
+        got = [(r.doc_id, r.words_removed, SPACED.findall(r.text or "")) for r in line_dedup.remove_copied_lines(docs).collect()]
+        assert sorted(got, key=repr) == sorted(want, key=repr) and any(n for _, n, _ in got)
 
 
 def quality_counts(text):
