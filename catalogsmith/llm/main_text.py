@@ -3,9 +3,10 @@
 Blocks of one kind on a page (paragraphs, menu entries, notices) share a tag
 path from the root. Running text has long blocks with much punctuation; menus
 and notices don't. Text length and punctuation are therefore added up per path,
-smoothed over neighbouring blocks and fused to one score. The smallest part of
-the page that holds most of the score is the article; a page without such a
-part keeps the paths above a threshold.
+smoothed over neighbouring blocks and fused to one score, and blocks below a
+threshold go. Article and main elements add to the score, and each one with a
+block above the threshold is kept. On other pages the smallest part that holds
+most of the score is the article.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ social related recommended newsletter subscribe signup login search pagination p
 COMMENT_WORDS = frozenset("comment comments discussion disqus respond replies".split())
 BLOCKS = frozenset("""html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody
 tfoot tr td th blockquote pre figure figcaption address details summary fieldset legend hr center head""".split()) | AROUND
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements made for text: a short one belongs to the article around it. Others must score themselves.
+FOR_TEXT = frozenset("p li dt dd td th caption blockquote pre figcaption summary address".split())
 VOID = frozenset("br hr img input meta link area base col embed source track wbr".split())
 #: An open element that ends when the next of its kind begins, and where that search stops.
 SIBLINGS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"),
@@ -49,8 +53,10 @@ _PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 
 #: Share of the score that the article's part of the page holds at least.
 MOST = 0.8
-#: Without such a part: smallest score kept, as a share of the mean.
+#: Smallest score kept, as a share of the mean.
 THRESHOLD = 0.5
+#: Text in an article or main element scores this many times as much.
+MARKED = 1.5
 
 
 @dataclass
@@ -59,6 +65,7 @@ class Block:
 
     node: int
     path: int
+    tag: str
     linked: int = 0
     parts: list[str] = field(default_factory=list)
     text: str = ""
@@ -110,7 +117,7 @@ def page_blocks(html: str) -> tuple[list[Block], list[int], set[int], set[int]]:
         if text and not open_[-1].outside:
             if now is None:
                 holder = next(e for e in reversed(open_) if e.tag in BLOCKS or not e.tag)
-                blocks.append(now := Block(holder.node, holder.path))
+                blocks.append(now := Block(holder.node, holder.path, holder.tag))
             text = unescape(text) if "&" in text else text
             now.parts.append(text)
             now.linked += len(text.strip()) if links else 0
@@ -140,7 +147,8 @@ def page_blocks(html: str) -> tuple[list[Block], list[int], set[int], set[int]]:
             if open_[k].tag in scope:
                 break
         outside = _outside(tag, attributes, open_[-1].outside, inside > 0)
-        names = tuple(_NAMES.findall(attributes)) if tag in BLOCKS else ()
+        # Numbers in names tell apart elements of one kind.
+        names = tuple(re.sub(r"\d+", "", x) for x in _NAMES.findall(attributes)) if tag in BLOCKS else ()
         path = paths.setdefault((open_[-1].path, tag, names), len(paths) + 1)
         open_.append(Element(tag, len(parents), path, outside))
         parents.append(open_[-2].node)
@@ -164,7 +172,7 @@ def path_scores(blocks: list[Block]) -> np.ndarray:
     def smoothed(values: np.ndarray) -> np.ndarray:
         ratio = (np.bincount(path, values) / n)[path]
         padded = np.pad(ratio, 1, mode="edge")
-        return (padded[:-2] + 2 * ratio + padded[2:]) / 4
+        return (padded[:-2] + 4 * ratio + padded[2:]) / 6
 
     return smoothed(text) * (1 + smoothed(marks))
 
@@ -175,27 +183,36 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     score = path_scores(blocks)
+    nodes = [b.node for b in blocks]
+    inner = np.zeros(len(parents), int)  # the innermost article element around each element
+    for node in range(1, len(parents)):  # parents come before their children
+        inner[node] = node if node in articles else inner[parents[node]]
+    article = inner[nodes]
+    unlinked = np.array([b.linked < len(b.text) for b in blocks])
+    high = unlinked & (score * np.where(article > 0, MARKED, 1) >= THRESHOLD * score.mean())
+    short = np.array([b.tag in HEADINGS or b.tag in FOR_TEXT and 2 * b.linked < len(b.text) for b in blocks])
+    if (high & (article > 0)).any():
+        keep = high | short & (article > 0) & np.isin(article, article[high])
+        return "\n\n".join(b.text for b, kept in zip(blocks, keep) if kept)
     held = np.zeros(len(parents))
-    np.add.at(held, [b.node for b in blocks], score)
-    for node in range(len(parents) - 1, 0, -1):  # parents come before their children
+    np.add.at(held, nodes, score)
+    for node in range(len(parents) - 1, 0, -1):
         held[parents[node]] += held[node]
-    # Marked articles come first; otherwise the part is the innermost that holds most of the score.
-    chosen = max(articles, key=lambda node: (held[node], -node), default=0)
-    if not held[chosen] or not chosen:
-        chosen = max(np.flatnonzero(held >= MOST * held[0]), default=0)
-        single = len({b.node for b in blocks if b.node == chosen}) == 1 and parents[chosen]
-        chosen = parents[chosen] if single else chosen
+    chosen = max(np.flatnonzero(held >= MOST * held[0]), default=0)
+    single = len({b.node for b in blocks if b.node == chosen}) == 1 and parents[chosen]
+    chosen = parents[chosen] if single else chosen
     part = np.zeros(len(parents), bool)
     part[chosen] = True
     for node in range(1, len(parents)):
         part[node] |= part[parents[node]]
-    keep = part[[b.node for b in blocks]]
-    if chosen not in articles:
-        keep &= [b.linked < len(b.text) for b in blocks]
+    keep = part[nodes] & unlinked & (high | short)
     if chosen in whole and keep.any():
         # From the first to the last block of a kept path: headings and short paragraphs between belong to it.
-        high = np.flatnonzero(keep & (score >= THRESHOLD * score[keep].mean()))
-        keep[: high[0]] = keep[high[-1] + 1:] = False
+        ends = np.flatnonzero(keep & (score >= THRESHOLD * score[keep].mean()))
+        first = ends[0]
+        while first and keep[first - 1] and blocks[first - 1].tag in HEADINGS:
+            first -= 1
+        keep[:first] = keep[ends[-1] + 1:] = False
     return "\n\n".join(b.text for b, kept in zip(blocks, keep) if kept)
 
 

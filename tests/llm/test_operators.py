@@ -316,6 +316,8 @@ WANT = "First & long paragraph, with text. It goes on, and on.\n\nSecond one, sh
     (f"<div class='top menu'><a>Home</a></div><div id=main>{ARTICLE}</div><aside>More, and more, and more of it.</aside><footer>(c)</footer>", WANT),
     (f"<script>var a = '<p>no</p>';</script><!-- <p>no</p> -->{ARTICLE}<form>Name, please: <input></form>", WANT),
     (f"<article><svg-icon name=x></svg-icon><button-group><p>Before, and before.</p></button-group>{ARTICLE}</article>", f"Before, and before.\n\n{WANT}"),
+    (f"<main><div class=x1><a>Home</a> <a>News</a></div><article id=p1><h2>A</h2>{ARTICLE}</article><div class=x2>Buy now</div>"
+     f"<article id=p2><h2>B</h2>{ARTICLE}</article><ul><li><a>Next page</a></li></ul></main>", f"A\n\n{WANT}\n\nB\n\n{WANT}"),
     ("<article><p>one<p>two<br>lines<script>x", "one\n\ntwo lines"), (None, ""), ("", ""), ("<div>" * 5000 + "deep, here.", "deep, here."), ("<", "<")])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
