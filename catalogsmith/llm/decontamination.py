@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogsmith.llm.words import NOT_ALPHANUMERIC, HashFilter, chunks, prepare, words_of
-from catalogsmith.session import cut_lineage
+from catalogsmith.session import cut_lineage, store_numbered
 
 WINDOW = 13
 SHINGLE = 3
@@ -148,9 +148,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
 
 
 def keep_clean(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without contaminated documents; rows that share a doc_id with one go as well."""
-    found = find_contamination(docs, items).where("contaminated").select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_found"), "left_anti")
+    """``docs`` without contaminated rows; each is judged by its own text, whatever its doc_id."""
+    rows = store_numbered(docs)
+    found = find_contamination(rows.select(F.col("_row").alias("doc_id"), "text"), items).where("contaminated")
+    return rows.join(found.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

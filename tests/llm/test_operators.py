@@ -115,6 +115,17 @@ def test_keep_one_of_similar(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4]
 
 
+def test_rows_are_dropped_by_their_own_text(spark):
+    text, other = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    docs = documents(spark, [(5, text), (5, text), (5, other), (None, text), (None, "only here"), (None, "only here"), (7, None), (7, None)])
+    kept = similarity.keep_one_of_similar(docs).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=repr) == sorted(
+        [(5, text), (5, other), (None, "only here"), (7, None), (7, None)], key=repr)
+    clean = decontamination.keep_clean(docs, spark.createDataFrame([(1, text)], "item_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.text) for r in clean), key=repr) == sorted(
+        [(5, other), (None, "only here"), (None, "only here"), (7, None), (7, None)], key=repr)
+
+
 def contamination(rows, items):
     windows = collections.defaultdict(set)
     for item, text in items:
