@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogsmith.llm.words import NOT_ALPHANUMERIC, HashFilter, chunks, prepare, words_of
-from catalogsmith.session import cut_lineage, store_numbered
+from catalogsmith.operators.ordering import tell_rows_apart
+from catalogsmith.session import cut_lineage
 
 WINDOW = 13
 SHINGLE = 3
@@ -149,7 +150,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
 
 def keep_clean(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without contaminated rows; each is judged by its own text, whatever its doc_id."""
-    rows = store_numbered(docs)
+    rows = tell_rows_apart(docs)
     found = find_contamination(rows.select(F.col("_row").alias("doc_id"), "text"), items).where("contaminated")
     return rows.join(found.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 

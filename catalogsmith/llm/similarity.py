@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from catalogsmith.llm.words import WHITE_SPACE, HashFilter, chunks, mix, prepare, words_of
 from catalogsmith.operators.graph import connected_components
-from catalogsmith.session import cut_lineage, store_numbered
+from catalogsmith.operators.ordering import tell_rows_apart
+from catalogsmith.session import cut_lineage
 
 #: Counters for word frequencies. Words share them; what counts is that common words stand out.
 COUNTERS = 1 << 16
@@ -209,13 +210,9 @@ def keep_one_of_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> Da
 
     Rows are told apart even if they share a doc_id or have none.
     """
-    rows = store_numbered(docs)
-    groups = cut_lineage(similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"), size, percent).select(
-        F.col("doc_id").alias("_row"), "component_id"))
-    large = groups.where("component_id < _row").select("component_id").distinct()
-    members = groups.join(large, "component_id").join(rows.select("_row", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id")), "_row")
-    kept = members.groupBy("component_id").agg(F.min(F.struct("id", "_row")).getField("_row").alias("_kept"))
-    others = groups.join(cut_lineage(kept), "component_id").where("_row != _kept").select("_row")
+    rows = tell_rows_apart(docs)
+    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"), size, percent)
+    others = groups.where("component_id < doc_id").select(F.col("doc_id").alias("_row"))
     return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 

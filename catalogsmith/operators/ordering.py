@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogsmith.session import cut_lineage, task_count
+from catalogsmith.session import cut_lineage, scratch_path, task_count
 
 # monotonically_increasing_id holds the partition above this many bits and the row in it below.
 _ROW_BITS = 33
@@ -41,6 +41,25 @@ def number_rows(df: DataFrame, *order: str, name: str = "row") -> DataFrame:
     )
 
 
+def tell_rows_apart(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number of each row that ascends with doc_id, null last.
+
+    Where every row has a doc_id of its own, that is the number. Otherwise the
+    rows are sorted, numbered and stored, so that all later reads see the same
+    numbers; rows that share a doc_id follow each other in order of a text hash.
+    """
+    if "_row" in docs.columns:
+        raise ValueError("column '_row' would be overwritten; rename it first")
+    own = F.col("doc_id").cast("long")
+    if docs.groupBy(own.alias("own")).agg(F.count(F.lit(1)).alias("n")).where("own is null or n > 1").isEmpty():
+        return docs.withColumn("_row", own)
+    order = [own.asc_nulls_last(), F.xxhash64("text").asc()]
+    path = scratch_path(docs.sparkSession, "rows")
+    docs.repartitionByRange(task_count(docs.sparkSession), *order).sortWithinPartitions(*order).withColumn(
+        "_row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def global_rank(df: DataFrame, col: str, name: str = "rank") -> DataFrame:
     """Add the 1-based position of every row in ascending ``col`` order.
 

@@ -54,15 +54,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def store_numbered(df: DataFrame) -> DataFrame:
-    """``df``, stored with a number ``_row`` for each row that stays the same in every later read."""
-    if "_row" in df.columns:
-        raise ValueError("column '_row' would be overwritten; rename it first")
-    path = scratch_path(df.sparkSession, "rows")
-    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def task_count(spark: SparkSession) -> int:
     """Number of tasks to spread per-row heavy work (page parsing) over."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogsmith.llm import decontamination, languages, line_dedup, packing, similarity
+from catalogsmith.operators.ordering import tell_rows_apart
 from catalogsmith.session import scratch_path
 
 
@@ -22,9 +23,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages copied from earlier documents; drop documents that lose all their text.
 
-    ``n_chars`` follows the new text.
+    ``n_chars`` follows the new text. Rows that share a doc_id or have none are
+    documents of their own.
     """
-    found = line_dedup.remove_copied_lines(docs)
+    rows = tell_rows_apart(docs).withColumnRenamed("doc_id", "_doc_id").withColumnRenamed("_row", "doc_id")
+    found = line_dedup.remove_copied_lines(rows).drop("doc_id").withColumnRenamed("_doc_id", "doc_id")
     text = F.when(F.col("words_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast("long")
     kept = found.where((F.col("words_removed") == 0) | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", text).select(docs.columns)

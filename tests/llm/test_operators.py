@@ -124,6 +124,9 @@ def test_rows_are_dropped_by_their_own_text(spark):
     clean = decontamination.keep_clean(docs, spark.createDataFrame([(1, text)], "item_id long, text string")).collect()
     assert sorted(((r.doc_id, r.text) for r in clean), key=repr) == sorted(
         [(5, other), (None, "only here"), (None, "only here"), (7, None), (7, None)], key=repr)
+    docs = documents(spark, [(None, f"a {text}"), (5, f"b {text}"), (5, f"c {text}"), (3, f"{text} d"), (None, None)])
+    cut = corpus_pipeline.remove_copied_lines(spark, docs, "").collect()
+    assert sorted(((r.doc_id, r.text) for r in cut), key=repr) == sorted([(None, "a"), (5, "b"), (5, "c"), (3, f"{text} d"), (None, None)], key=repr)
 
 
 def contamination(rows, items):
