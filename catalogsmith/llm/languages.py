@@ -70,8 +70,8 @@ class Model:
 def fit(docs: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
     """Learn n-gram frequencies from the columns text and lang.
 
-    Uses about ``texts`` documents of each language, chosen by a hash of the
-    text; rows without text or lang are left out.
+    Uses about ``texts`` different texts of each language, chosen by their hash,
+    and each once however many rows hold it. Rows without text or lang are left out.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,9 +90,10 @@ def fit(docs: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
                                              ["lang", "slot", "n"])
 
     prepare(docs.sparkSession)
-    known = docs.select("text", "lang").where("text is not null and lang is not null")
+    known = docs.select("text", "lang", F.xxhash64("text").alias("hash")).where("text is not null and lang is not null")
     step = F.greatest(F.floor(F.count(F.lit(1)) / texts), F.lit(1)).alias("step")
-    chosen = known.join(F.broadcast(known.groupBy("lang").agg(step)), "lang").where(F.pmod(F.xxhash64("text"), "step") == 0)
+    steps = known.select("lang", "hash").distinct().groupBy("lang").agg(step)
+    chosen = known.join(F.broadcast(steps), "lang").where(F.pmod("hash", "step") == 0).dropDuplicates(["lang", "hash"])
     rows = chosen.select("text", "lang").mapInArrow(count, "lang string, slot long, n long").groupBy("lang", "slot").agg(
         F.sum("n").alias("n")).toPandas()
     languages = sorted(rows["lang"].unique())

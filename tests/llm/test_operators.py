@@ -301,6 +301,13 @@ def test_language_mixtures(spark):
     assert abs(got[1].languages[1].share - 1 / 3) < 0.1
 
 
+def test_copies_do_not_sway_the_language_model(spark):
+    rows = [("the cat sat on the mat", "en"), ("a dog ran", "en"), ("der Hund und die Katze", "de"), ("ein Haus", "de")]
+    fit = lambda rows: languages.fit(spark.createDataFrame(rows, "text string, lang string"), texts=2)
+    once, often = fit(rows), fit(rows + rows[:1] * 50 + rows[2:] * 40)
+    assert once.languages == often.languages == ["de", "en"] and (once.scores == often.scores).all()
+
+
 def test_licence_scan(spark):
     # Notices written for this test.
     text = "x\nUnder the MIT  License.\nAlso: Apache-license!\n// SPDX-License-Identifier: MIT OR (Apache-2.0 AND BSD-3-Clause)\nbymit license"
