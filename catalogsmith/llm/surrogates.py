@@ -53,6 +53,7 @@ SYLLABLES = {
     "Greek": "βα βε δι δο φα γα χο κα λα λε μι νο ρα ρι σο τα".split(),
 }
 PERSONS = ("woman", "man")
+SURNAME = "surname"
 
 
 def kind_of(entity: Column) -> Column:
@@ -87,7 +88,10 @@ def _draw(digest: Column, at: Column, choices: int) -> Column:
 
 
 def surrogate(kind: Column, same: Column, draw: Column, key: str) -> Column:
-    """The made-up value for an entity's identity, in the spelling that ``identity`` gives."""
+    """The made-up value for an entity's identity, in the spelling that ``identity`` gives.
+
+    Of persons it takes the parts that ``name_parts`` gives.
+    """
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, same, draw.cast("string")), 512)
     letters, hexadecimal = F.lit("abcdefghijklmnopqrstuvwxyz"), same.rlike("^[0-9a-f]+$")
     ends = F.when(kind == "email", F.length(F.regexp_extract(same, r"\.[\w-]+$", 0))).otherwise(0)  # the top-level domain stays
@@ -102,18 +106,21 @@ def surrogate(kind: Column, same: Column, draw: Column, key: str) -> Column:
     plain = F.array_join(F.transform(F.split(same, ""), character), "")
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(digest, i, 223) + 1).cast("string")), ".")
     script = F.when(same.rlike(r"\p{IsCyrillic}"), "Cyrillic").when(same.rlike(r"\p{IsGreek}"), "Greek").otherwise("Latin")
-    # The surname depends on the surname alone, so that relatives and short forms still match.
-    surname = F.sha2(F.concat_ws("\x1f", F.lit(key), F.substring_index(same, " ", -1), draw.cast("string")), 512)
-    first, last = F.lit(""), F.lit("")
+    given, surname = F.lit(""), F.lit("")
+    # Each further draw adds a name or a syllable, so there are always enough.
+    initial = F.length(F.substring_index(same, " ", -1)) == 1
     for (gender, written), names in FIRST_NAMES.items():
-        chosen = F.element_at(F.array(*map(F.lit, names)), _draw(digest, F.lit(0), len(names)) + 1)
-        first = F.when((kind == gender) & (script == written), chosen).otherwise(first)
+        name = lambda i: F.element_at(F.array(*map(F.lit, names)), _draw(digest, i, len(names)) + 1)
+        chosen = F.array_join(F.transform(F.sequence(F.lit(0), draw), lambda i: F.when(initial, F.left(name(i), F.lit(1))).otherwise(name(i))), "-")
+        given = F.when((kind == gender) & (script == written), chosen).otherwise(given)
     for written, parts in SYLLABLES.items():
-        built = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.element_at(
-            F.array(*map(F.lit, parts)), _draw(surname, i, len(parts)) + 1)), "")
-        last = F.when(script == written, F.initcap(built)).otherwise(last)
-    person = F.when(same.contains(" "), F.concat(first, F.lit(" "), last)).otherwise(last)
-    return F.when(kind.isin(*PERSONS), person).when(kind == "address", octets).otherwise(plain)
+        built = F.array_join(F.transform(F.sequence(F.lit(0), draw + 3), lambda i: F.element_at(
+            F.array(*map(F.lit, parts)), _draw(digest, i, len(parts)) + 1)), "")
+        surname = F.when(script == written, built).otherwise(surname)
+    # Given names need to differ among people of one surname only.
+    given = F.concat(F.substring_index(same, " ", 1), F.lit(" "), given)
+    return (F.when(kind.isin(*PERSONS), given).when(kind == SURNAME, surname)
+            .when(kind == "address", octets).otherwise(plain))
 
 
 def spelled(kind: Column, private: Column, made: Column) -> Column:
@@ -129,9 +136,35 @@ def spelled(kind: Column, private: Column, made: Column) -> Column:
     return F.when(kind.isin("card", "phone", "social_number", "account"), filled).otherwise(made)
 
 
+def name_parts(persons: DataFrame) -> DataFrame:
+    """(kind, same, at, part_kind, part): every surname by itself, every given name after its surname."""
+    last = F.substring_index("same", " ", -1)
+    parts = persons.select("kind", "same", F.posexplode(F.split("same", " ")).alias("at", "name"))
+    is_last = F.col("at") == F.size(F.split("same", " ")) - 1
+    return parts.select("kind", "same", "at", F.when(is_last, SURNAME).otherwise(F.col("kind")).alias("part_kind"),
+                        F.when(is_last, last).otherwise(F.concat(last, F.lit(" "), "name")).alias("part"))
+
+
 def make_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(kind, same, made) for distinct (kind, same): no two alike, and none that occurs itself.
 
+    Names of persons are made up part by part: a surname gets the same one in all
+    full names and short forms, and a given name the same one beside it.
+    """
+    is_person = F.col("kind").isin(*PERSONS)
+    parts = cut_lineage(name_parts(entities.where(is_person)))
+    single = parts.select(F.col("part_kind").alias("kind"), F.col("part").alias("same")).distinct()
+    made = settle(entities.where(~is_person).select("kind", "same").union(single), key)
+    names = parts.join(made.select(F.col("kind").alias("part_kind"), F.col("same").alias("part"), "made"), ["part_kind", "part"])
+    part = F.when(F.col("part_kind") == SURNAME, F.initcap("made")).otherwise(F.substring_index("made", " ", -1))
+    persons = names.groupBy("kind", "same").agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("at", part.alias("name")))), lambda x: x["name"]), " ").alias("made"))
+    return made.where(~is_person & (F.col("kind") != SURNAME)).union(persons)
+
+
+def settle(entities: DataFrame, key: str) -> DataFrame:
+    """(kind, same, made) for distinct entities and parts of names, all different within a kind.
+
     Entities that share a draw keep it in order of a keyed hash; the others draw
     again until all differ.
     """

@@ -375,6 +375,17 @@ def test_surrogates_never_meet(spark):
     assert not {r.made for r in made} & {r.same for r in made}
 
 
+def test_surnames_stay_the_same_in_all_names(spark):
+    # Names made up for this test: more given names than there are to draw from, and surnames that meet.
+    rows = [("man", f"{a}{b} smith") for a in "abcdefgh" for b in "xyzvw"] + [("man", "smith"), ("woman", "smith"), ("woman", "j smith")]
+    rows += [("man", f"{kind}name{i}") for i in range(1500) for kind in ("", "anna ")]
+    made = {(r.kind, r.same): r.made for r in surrogates.make_surrogates(spark.createDataFrame(rows, "kind string, same string"), "key").collect()}
+    assert len(made) == len(rows)
+    assert {x.split()[-1] for (_, same), x in made.items() if same.endswith("smith")} == {made["man", "smith"]}
+    assert len({x for (kind, _), x in made.items() if kind == "man"}) == len(rows) - 2
+    assert all(made["man", f"anna name{i}"].split()[-1] == made["man", f"name{i}"] for i in range(1500))
+
+
 def test_word_hashes_follow_the_words():
     texts = ["The  cat\tsat", None, "", "the cat SAT", "é the", "a" * 600_000 + " cat"]
     found = words.words_of(pa.array(texts), words.WHITE_SPACE)
