@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from catalogsmith.session import cut_lineage
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-_NAME = r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
+#: One name; the s of a possessive is not part of it.
+_WORD = r"\p{Lu}(?:\p{L}+(?:['’-]\p{L}{2,})*|(?:['’-]\p{L}{2,})+)"
+#: Initials and given names, then a surname.
+_NAME = rf"(?:\p{{Lu}}(?:\. ?| )|{_WORD} )*{_WORD}"
 #: What counts as personal data, in order of precedence.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
@@ -54,6 +57,8 @@ SYLLABLES = {
 }
 PERSONS = ("woman", "man")
 SURNAME = "surname"
+#: What stands between the parts of a name.
+BETWEEN_NAMES = "[ .]+"
 
 
 def kind_of(entity: Column) -> Column:
@@ -76,7 +81,8 @@ def identity(kind: Column, private: Column) -> Column:
     """One spelling for all ways to write an entity: digits of numbers, lower case of names and mail."""
     return (F.when(kind.isin("card", "phone", "social_number"),
                    F.right(F.regexp_replace(private, r"\D", ""), F.when(kind == "phone", 10).otherwise(16)))
-            .when(kind.isin("email", *PERSONS), F.lower(private))
+            .when(kind.isin(*PERSONS), F.regexp_replace(F.lower(private), BETWEEN_NAMES, " "))
+            .when(kind == "email", F.lower(private))
             .when(kind == "account", F.replace(private, F.lit(" "), F.lit("")))
             .otherwise(private))
 
@@ -133,7 +139,20 @@ def spelled(kind: Column, private: Column, made: Column) -> Column:
         return F.when(c.rlike(symbol) | (at < 1), c).otherwise(F.substr(made, at, F.lit(1)))
 
     filled = F.array_join(F.transform(F.split(private, ""), character), "")
-    return F.when(kind.isin("card", "phone", "social_number", "account"), filled).otherwise(made)
+    signs = F.concat(F.regexp_extract_all(private, F.lit(BETWEEN_NAMES), F.lit(0)), F.array(F.lit("")))
+    name = F.array_join(F.zip_with(F.split(made, " "), signs, lambda part, sign: F.concat(part, sign)), "")
+    return F.when(kind.isin("card", "phone", "social_number", "account"), filled).when(kind.isin(*PERSONS), name).otherwise(made)
+
+
+def replace_mentions(text: Column, names: Column) -> Column:
+    """Struct (text, n): ``text`` with each of ``names`` (pairs of old and new) replaced where it stands alone, and how often."""
+    # Longer names come before those they begin with.
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}_])(?:"), F.array_join(F.sort_array(names["old"], False), "|"), F.lit(r")(?![\p{L}\p{N}_])"))
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    new = F.transform(found, lambda x: F.filter(names, lambda name: name["old"] == x)[0]["new"])
+    replaced = F.array_join(F.zip_with(F.split(text, pattern, -1), F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    return F.when(F.size(names) > 0, F.struct(replaced.alias("text"), F.size(found).alias("n"))).otherwise(
+        F.struct(text.alias("text"), F.lit(0).alias("n")))
 
 
 def name_parts(persons: DataFrame) -> DataFrame:
@@ -185,11 +204,12 @@ def settle(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text`` and two new columns.
 
-    ``n_entities`` counts the replaced places, ``kinds`` lists their kinds. Keep
+    Where a text names a person with a title, each part of that name is replaced
+    everywhere in it. ``n_entities`` counts the replaced places, ``kinds`` lists their kinds. Keep
     ``key`` secret: who has it can test guesses. A null text stays null. Repeated
     rows get the same surrogates.
     """
-    clash = {"n_entities", "kinds", "_text", "_found"} & set(docs.columns)
+    clash = {"n_entities", "kinds", "_text", "_length", "_found", "_names", "_rest"} & set(docs.columns)
     if clash:
         raise ValueError(f"columns {sorted(clash)} would be overwritten; rename them first")
     private = docs.select(F.xxhash64("text").alias("_text"), F.length("text").alias("_length"),
@@ -199,15 +219,19 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     kept, rest = split_entity(kind, F.col("entity"))
     found = cut_lineage(private.withColumn("kept", kept).withColumn("rest", rest).withColumn("same", identity(kind, F.col("rest"))))
     made = make_surrogates(found.select("kind", "same").distinct(), key)
+    names = F.filter(F.arrays_zip(F.split("rest", BETWEEN_NAMES).alias("old"), F.split("made", " ").alias("new")), lambda x: F.length(x["old"]) > 1)
     by_text = found.join(made, ["kind", "same"]).groupBy("_text", "_length").agg(F.array_sort(F.collect_list(F.struct(
-        "at", F.concat("kept", spelled(kind, F.col("rest"), F.col("made"))).alias("new"), "kind"))).alias("_found"))
-    between = F.split("text", ANY, -1)
-    text = F.concat(F.element_at(between, 1), F.array_join(F.zip_with(
-        F.col("_found.new"), F.slice(between, 2, F.size("_found")), lambda new, after: F.concat(new, after)), ""))
+        "at", F.concat("kept", spelled(kind, F.col("rest"), F.col("made"))).alias("new"), "kind",
+        F.when(kind.isin(*PERSONS), names).otherwise(F.array().cast("array<struct<old: string, new: string>>")).alias("names")))).alias("_found"))
     joined = docs.withColumn("_text", F.xxhash64("text")).withColumn("_length", F.length("text")).join(by_text, ["_text", "_length"], "left")
+    known = F.array_distinct(F.flatten("_found.names"))
+    # Names of the persons found are replaced in the rest of the text as well.
+    joined = joined.withColumn("_names", known).withColumn("_rest", F.when(F.col("_found").isNotNull(), F.transform(
+        F.split("text", ANY, -1), lambda between: replace_mentions(between, F.col("_names")))))
+    text = F.array_join(F.zip_with(F.concat(F.array(F.lit("")), "_found.new"), "_rest.text", lambda new, after: F.concat(new, after)), "")
     return joined.withColumns({
         "text": F.when(F.col("_found").isNull(), F.col("text")).otherwise(text),
-        "n_entities": F.coalesce(F.size("_found"), F.lit(0)),
+        "n_entities": F.coalesce(F.size("_found") + F.aggregate("_rest.n", F.lit(0), lambda a, b: a + b), F.lit(0)),
         "kinds": F.coalesce(F.array_sort(F.array_distinct("_found.kind")), F.array().cast("array<string>")),
     }).select(*docs.columns, "n_entities", "kinds")
 

@@ -386,6 +386,15 @@ def test_surnames_stay_the_same_in_all_names(spark):
     assert all(made["man", f"anna name{i}"].split()[-1] == made["man", f"name{i}"] for i in range(1500))
 
 
+def test_all_parts_and_mentions_of_a_name_go(spark):
+    # Names made up for this test.
+    texts = ["Mrs Anna Maria Schmidt met Mr J. Smith. Smith's friend Anna left; Smithson and Schmidt stayed.", "Smith and Anna"]
+    one, two = surrogates.replace_personal_data(documents(spark, list(enumerate(texts))), "key").orderBy("doc_id").collect()
+    found = re.fullmatch(r"Mrs (\w+) (\w+) (\w+) met Mr (\w)\. (\w+)\. (\w+)'s friend (\w+) left; Smithson and (\w+) stayed\.", one.text).groups()
+    assert found[4] == found[5] and found[0] == found[6] and found[2] == found[7] and one.n_entities == 5
+    assert not {"Anna", "Schmidt", "Smith"} & set(re.findall(r"\w+", one.text)) and two.text == texts[1]
+
+
 def test_word_hashes_follow_the_words():
     texts = ["The  cat\tsat", None, "", "the cat SAT", "é the", "a" * 600_000 + " cat"]
     found = words.words_of(pa.array(texts), words.WHITE_SPACE)
