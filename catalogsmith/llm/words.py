@@ -127,10 +127,10 @@ def word_bounds(texts: pa.Array, breaks: bytes) -> tuple[np.ndarray, np.ndarray,
 def words_of(texts: pa.Array, breaks: bytes, lower: bool = True) -> Words:
     """Hash the words of every text; null has none. ``lower`` folds A-Z only."""
     raw, at, starts, ends = word_bounds(texts, breaks)
-    return Words(np.searchsorted(starts, at), _hash(raw, starts, ends, lower))
+    return Words(np.searchsorted(starts, at), hash_words(raw, starts, ends, lower))
 
 
-def _hash(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool) -> np.ndarray:
+def hash_words(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool) -> np.ndarray:
     """Polynomial hash of raw[start:end] for every word, from running sums over blocks of bytes."""
     value = _VALUE[_LOWER] if lower else _VALUE
     out = np.empty(len(starts), np.uint64)
@@ -160,25 +160,24 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str, size: int = CHUNK_BYTES
             a = b
 
 
-_SLOTS = 1 << 24
-
-
 class HashFilter:
     """Which 64-bit hashes may occur in a column: never misses one, lets a few others pass.
 
-    Holds one bit for each of 2 ** 24 slots, so its 2 MB reach every task however many rows
-    the column has. What passes still needs an exact join.
+    Has 16 one-bit slots for each row of the column, but 2 ** 24 at least and 2 ** 30 at
+    most, so 2 to 128 MB reach every task however many rows there are. What passes still
+    needs an exact join. The column is read twice, so it should be stored.
     """
 
     def __init__(self, df: DataFrame, column: str):
-        slot = F.col(column).bitwiseAND(_SLOTS - 1)
+        self.slots = 1 << min(max((16 * df.count() - 1).bit_length(), 24), 30)
+        slot = F.col(column).bitwiseAND(self.slots - 1)
         bit = F.expr(f"shiftleft(1L, cast(`{column}` & 31 as int))")
         rows = df.select(F.shiftright(slot, 5).cast("int").alias("at"), bit.alias("bit")).groupBy("at").agg(
             F.bit_or("bit").alias("bits")).toPandas()
-        self.bits = np.zeros(_SLOTS >> 5, np.uint32)
+        self.bits = np.zeros(self.slots >> 5, np.uint32)
         self.bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).astype(np.uint32)
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
         """True for every hash that may occur."""
-        slot = hashes.astype(np.uint64) & np.uint64(_SLOTS - 1)
+        slot = hashes.astype(np.uint64) & np.uint64(self.slots - 1)
         return (self.bits[slot >> np.uint64(5)] >> (slot & np.uint64(31)).astype(np.uint32) & np.uint32(1)).astype(bool)
