@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,7 +62,7 @@ class Phrases:
 
 
 def count_phrases(docs: DataFrame, longest: int, known: list[HashFilter] | None) -> DataFrame:
-    """(size, hash, n): how often phrases of up to ``longest`` words occur.
+    """(size, hash, n, task): how often phrases of up to ``longest`` words occur, and the first task that met them.
 
     Without ``known``, all phrases count. With it, only those whose two parts of one
     word less may be in a filter, and of these only the ones that the filters before
@@ -78,6 +79,7 @@ def count_phrases(docs: DataFrame, longest: int, known: list[HashFilter] | None)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[np.ndarray]] = {size: [] for size in range(1, longest + 1)}
+        task = TaskContext.get().partitionId()
 
         def counted() -> Iterator[pa.RecordBatch]:
             for size, parts in held.items():
@@ -85,7 +87,8 @@ def count_phrases(docs: DataFrame, longest: int, known: list[HashFilter] | None)
                 parts.clear()
                 for a in range(0, len(hashes), 1 << 16):
                     own = hashes[a: a + (1 << 16)].view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), size, np.int32)), pa.array(own), pa.array(n[a: a + len(own)])], ["size", "hash", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), size, np.int32)), pa.array(own), pa.array(n[a: a + len(own)]),
+                                                      pa.array(np.full(len(own), task, np.int32))], ["size", "hash", "n", "task"])
 
         for part in chunks(batches, "text"):
             found = Phrases(part, longest)
@@ -99,11 +102,11 @@ def count_phrases(docs: DataFrame, longest: int, known: list[HashFilter] | None)
                 yield from counted()
         yield from counted()
 
-    return docs.mapInArrow(read, "size int, hash long, n long").groupBy("size", "hash").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(read, "size int, hash long, n long, task int").groupBy("size", "hash").agg(F.sum("n").alias("n"), F.min("task").alias("task"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
-    """(size, hash, n) of every phrase of up to ``longest`` words that occurs ``least`` times or more."""
+    """(size, hash, n, task) of every phrase of up to ``longest`` words that occurs ``least`` times or more."""
     proposed = cut_lineage(count_phrases(docs.sample(SAMPLE, seed=1), max(longest - 1, 1), None).where(F.col("n") >= min(SAMPLED_TIMES, least)))
     known = [HashFilter(proposed, "hash")]
     found = new = cut_lineage(count_phrases(docs, longest, known).where(F.col("n") >= least))
@@ -117,17 +120,24 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
     return found
 
 
-def phrase_cuts(docs: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
+#: Sets the hashes of one task apart from those of others.
+_APART = 0x5DEECE66D
+
+
+def phrase_cuts(docs: DataFrame, phrases: DataFrame, longest: int, by_task: bool) -> DataFrame:
     """(lang, hash, size, k, first, rest, n): every way to cut a phrase in two after its first ``k`` words.
 
-    ``first`` and ``rest`` are the hashes of the parts. Phrases and cuts repeat, and a
-    few that are not in ``frequent`` slip in. Rows of size 0 count the words of a language in ``n``.
+    ``first`` and ``rest`` are the hashes of the parts. With ``by_task``, only the task that
+    ``phrases`` names looks for a phrase. Cuts repeat, and those of a few other phrases slip in.
+    Rows of size 0 count the words of a language in ``n``.
     """
-    wanted = HashFilter(frequent.where("size > 1"), "hash")
+    key = F.col("hash").bitwiseXOR(F.col("task") * _APART if by_task else F.lit(0))
+    wanted = HashFilter(phrases.select(key.alias("key")), "key")
     names = ["lang", "hash", "size", "k", "first", "rest", "n"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, np.uint64)
+        apart = np.uint64(TaskContext.get().partitionId() * _APART if by_task else 0)
         for part in chunks(batches, "text"):
             found = Phrases(part, longest)
             lang, text = part.column("lang"), found.text
@@ -136,7 +146,7 @@ def phrase_cuts(docs: DataFrame, frequent: DataFrame, longest: int) -> DataFrame
                                               pa.array(np.bincount(text, minlength=part.num_rows))], names)
             for size in range(2, longest + 1):
                 hashes = found.runs[size]
-                at = np.flatnonzero(found.whole[size] & wanted(hashes))
+                at = np.flatnonzero(found.whole[size] & wanted(hashes ^ apart))
                 own, first = np.unique(hashes[at], return_index=True)
                 new = ~np.isin(own, seen, assume_unique=True)
                 at = at[first[new]]
@@ -186,10 +196,15 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int
     prepare(docs.sparkSession)
     docs = docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), "text")
     frequent = frequent_phrases(docs, longest, least)
-    cuts = cut_lineage(phrase_cuts(docs, frequent, longest).groupBy("lang", "hash", "size", "k", "first", "rest").agg(F.sum("n").alias("n")))
+    phrases = frequent.where("size > 1")
+    every = lambda cuts: cut_lineage(cuts.groupBy("lang", "hash", "size", "k", "first", "rest").agg(F.sum("n").alias("n")))
+    cuts = every(phrase_cuts(docs, phrases, longest, by_task=True))
     words = cuts.where("size = 0").select("lang", "n")
+    # Tasks can read other documents than before, as when the cluster has lost executors.
+    if not (moved := cut_lineage(phrases.join(cuts, "hash", "left_anti"))).isEmpty():
+        cuts = cuts.union(every(phrase_cuts(docs, moved, longest, by_task=False)))
     count = lambda key, name: frequent.select(F.col("hash").alias(key), F.col("n").alias(name))
-    counted = cuts.drop("n").where("size > 1").join(count("hash", "a"), "hash").join(count("first", "l"), "first").join(count("rest", "r"), "rest")
+    counted = cuts.where("size > 1").drop("n").distinct().join(count("hash", "a"), "hash").join(count("first", "l"), "first").join(count("rest", "r"), "rest")
     wide = lambda name: F.col(name).cast("decimal(15,0)")
     counted = cut_lineage(counted.withColumns({"over": wide("a") * wide("a") * F.lit(1_000_000), "under": wide("l") * wide("r")}).withColumn(
         "score", F.expr("over div under")).drop("over", "under"))
