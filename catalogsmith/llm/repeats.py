@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from catalogsmith.llm.line_dedup import smallest_of
 from catalogsmith.llm.words import WHITE_SPACE, HashFilter, Words, chunks, prepare, word_bounds, words_of
 from catalogsmith.operators.ordering import tell_rows_apart
-from catalogsmith.session import cut_lineage
+from catalogsmith.session import cut_lineage, scratch_path
 
 SIZE = 20
 
@@ -87,6 +87,13 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.astype(np.uint64).view(np.int64))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet in the shared folder: half the size of a checkpoint where a table is narrow and long."""
+    path = scratch_path(df.sparkSession, "repeats")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def repeated_phrases(docs: DataFrame, size: int) -> DataFrame:
     """(row, phrases): what each of ``docs`` (row, text) repeats from an earlier place.
 
@@ -113,9 +120,9 @@ def repeated_phrases(docs: DataFrame, size: int) -> DataFrame:
         return docs.mapInArrow(read, "hash long, anchor long, row long, place int")
 
     first, n = F.min(F.struct("row", "place")).alias("first"), F.count(F.lit(1)).alias("n")
-    phrases = cut_lineage(located(is_shared, None))
+    phrases = stored(located(is_shared, None))
     around = cut_lineage(phrases.groupBy("anchor").agg(F.min("hash").alias("hash"), F.max("hash").alias("other"), first, n).where("n > 1"))
-    runs = cut_lineage(located(None, HashFilter(around.where("hash != other"), "anchor")))
+    runs = stored(located(None, HashFilter(around.where("hash != other"), "anchor")))
     # What slips in with an anchor that stands between the same words is no phrase of its own.
     alike = around.where("hash = other").select("anchor", "hash", "first")
     single = runs.groupBy("anchor", "hash").agg(first, n).where("n > 1").select("anchor", "hash", "first").join(alike, "anchor", "left_anti")
@@ -136,7 +143,7 @@ def repeated_phrases(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([_signed(hashes[at]), pa.array([letters[2 * a: 2 * (a + n)] for a, n in spans], pa.binary())], ["hash", "letters"])
 
     letters = docs.mapInArrow(spelled, "hash long, letters binary").dropDuplicates(["hash"])
-    known = cut_lineage(firsts.withColumnsRenamed({"row": "first_row", "place": "first_place"}).join(letters, "hash"))
+    known = stored(firsts.withColumnsRenamed({"row": "first_row", "place": "first_place"}).join(letters, "hash"))
     later = phrases.union(runs).join(known, "hash").where("row != first_row or place != first_place")
     return later.groupBy("row").agg(F.collect_set(F.struct("hash", "letters", F.col("first_row").alias("row"), F.col("first_place").alias("place"))).alias("phrases"))
 
@@ -214,10 +221,19 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out), (pa.string(), pa.int64(), pa.int64()))],
                                           ["text", "words", "removed"])
 
-    found = repeated_phrases(rows.select(F.col("_row").alias("row"), "text"), size).withColumnsRenamed({"row": "_row", "phrases": "_phrases"})
-    return rows.join(found, "_row", "left").withColumn("_cut", cut("_row", "text", "_phrases")).withColumns({
+    found = stored(repeated_phrases(rows.select(F.col("_row").alias("row"), "text"), size).withColumnsRenamed({"row": "_row", "phrases": "_phrases"}))
+    may_repeat = HashFilter(found, "_row")
+
+    @F.arrow_udf("boolean")
+    def repeats(row: pa.Array) -> pa.Array:
+        return pa.array(may_repeat(row.to_numpy(zero_copy_only=False)))
+
+    # Only documents that repeat something are shuffled.
+    own = rows.where(~repeats("_row")).withColumn("_phrases", F.lit(None).cast(found.schema["_phrases"].dataType))
+    both = own.unionByName(rows.where(repeats("_row")).join(found, "_row", "left"))
+    return both.withColumn("_cut", cut("_row", "text", "_phrases")).withColumns({
         "text": F.coalesce("_cut.text", "text"), "n_words": F.col("_cut.words"), "n_removed": F.col("_cut.removed"),
-    }).drop("_row", "_phrases", "_cut")
+    }).select(*docs.columns, "n_words", "n_removed")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
