@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogsmith.llm.line_dedup import smallest_of
@@ -126,11 +126,18 @@ def repeated_phrases(docs: DataFrame, size: int) -> DataFrame:
     # What slips in with an anchor that stands between the same words is no phrase of its own.
     alike = around.where("hash = other").select("anchor", "hash", "first")
     single = runs.groupBy("anchor", "hash").agg(first, n).where("n > 1").select("anchor", "hash", "first").join(alike, "anchor", "left_anti")
-    firsts = cut_lineage(alike.union(single).select("hash", "first.*"))
+    places = ["hash", "row", "place", "first"]
+    later = F.col("first") != F.struct("row", "place")
+    whole = phrases.join(alike, ["anchor", "hash"]).where(later).select(places)
+    # Runs that follow each other cover the same words as the outer ones and every one that begins a run's length further.
+    near = lambda step: F.coalesce(F.lag("place", step).over(Window.partitionBy("row").orderBy("place")) == F.col("place") - step, F.lit(False))
+    ends = runs.join(single, ["anchor", "hash"]).where(later).withColumn("inside", near(1) & near(-1)).where(
+        ~F.col("inside") | (F.col("place") % size == 0)).select(places)
+    found = stored(whole.union(ends).select("hash", "row", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place")).distinct())
 
     # The words of a phrase come from its first place.
-    key = F.col("hash").bitwiseXOR(F.col("row") * 1_000_003 + F.col("place"))
-    is_first = HashFilter(firsts.select(key.alias("key")), "key")
+    key = F.col("hash").bitwiseXOR(F.col("first_row") * 1_000_003 + F.col("first_place"))
+    is_first = HashFilter(cut_lineage(found.select(key.alias("key")).distinct()), "key")
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
@@ -143,9 +150,8 @@ def repeated_phrases(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([_signed(hashes[at]), pa.array([letters[2 * a: 2 * (a + n)] for a, n in spans], pa.binary())], ["hash", "letters"])
 
     letters = docs.mapInArrow(spelled, "hash long, letters binary").dropDuplicates(["hash"])
-    known = stored(firsts.withColumnsRenamed({"row": "first_row", "place": "first_place"}).join(letters, "hash"))
-    later = phrases.union(runs).join(known, "hash").where("row != first_row or place != first_place")
-    return later.groupBy("row").agg(F.collect_set(F.struct("hash", "letters", F.col("first_row").alias("row"), F.col("first_place").alias("place"))).alias("phrases"))
+    return found.join(letters, "hash").groupBy("row").agg(
+        F.collect_list(F.struct("hash", "letters", F.col("first_row").alias("row"), F.col("first_place").alias("place"))).alias("phrases"))
 
 
 def spell(words: Words) -> np.ndarray:

@@ -163,21 +163,26 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str, size: int = CHUNK_BYTES
 class HashFilter:
     """Which 64-bit hashes may occur in a column: never misses one, lets a few others pass.
 
-    Has 16 one-bit slots for each row of the column, but 2 ** 24 at least and 2 ** 29 at
-    most, so 2 to 64 MB reach every task however many rows there are. What passes still
-    needs an exact join. The column is read twice, so it should be stored.
+    Sets two of 16 one-bit slots for each row of the column. It has 2 ** 24 slots at least and
+    2 ** 29 at most, so 2 to 64 MB reach every task however many rows there are. What passes
+    still needs an exact join. The column is read several times, so it should be stored.
     """
 
     def __init__(self, df: DataFrame, column: str):
         self.slots = 1 << min(max((16 * df.count() - 1).bit_length(), 24), 29)
-        slot = F.col(column).bitwiseAND(self.slots - 1)
-        bit = F.expr(f"shiftleft(1L, cast(`{column}` & 63 as int))")
-        rows = df.select(F.shiftright(slot, 6).cast("int").alias("at"), bit.alias("bit")).groupBy("at").agg(
-            F.bit_or("bit").alias("bits")).toArrow()
+        slots = F.explode(F.array(*(x.bitwiseAND(self.slots - 1) for x in (F.col(column), F.shiftright(column, 32)))))
+        rows = df.select(slots.alias("slot")).groupBy(F.shiftright("slot", 6).cast("int").alias("at")).agg(
+            F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
         self.bits = np.zeros(self.slots >> 6, np.uint64)
         self.bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
         """True for every hash that may occur."""
-        slot = hashes.astype(np.uint64) & np.uint64(self.slots - 1)
+        hashes = hashes.astype(np.uint64)
+        found = self._is_set(hashes)
+        found[found] = self._is_set(hashes[found] >> np.uint64(32))
+        return found
+
+    def _is_set(self, values: np.ndarray) -> np.ndarray:
+        slot = values & np.uint64(self.slots - 1)
         return (self.bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)

@@ -115,6 +115,8 @@ def test_collocations_do_not_depend_on_the_sample(spark, monkeypatch, share):
     docs = spark.createDataFrame(rows, "lang string, text string")
     got = collocations.collocations(docs, 3, 4, 50, 5).collect()
     assert sorted(map(tuple, got)) == best_phrases(rows, 3, 4, 50, 5)
+    moving = docs.repartition(4, F.rand())  # each pass finds other documents in a task
+    assert sorted(map(tuple, collocations.collocations(moving, 3, 4, 50, 5).collect())) == sorted(map(tuple, got))
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
