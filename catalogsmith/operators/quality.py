@@ -89,6 +89,26 @@ def schema_violations(records: DataFrame) -> DataFrame:
         "file_id", "idx", "profile", "x.rule", "x.path")
 
 
+def supplement_violations(records: DataFrame) -> DataFrame:
+    """One row per violation of a hand-written record: file_id, idx, rule, path, source, id.
+
+    ``records`` holds source, tag_prefix, id and ``rec`` besides file_id and idx. To the
+    checks of the base profile come empty lists (rule 'empty') and, for lists with tags,
+    a missing platform, service or category tag of the source (rules 'platform_tag',
+    'service_tag' and 'category_tag', all at path 'tags').
+    """
+    lists = {key: F.try_variant_get(_member(F.col("rec"), key), "$", "array<variant>") for key in ("categories", "tags")}
+    empty = [_violation(F.size(x) == 0, "empty", key) for key, x in lists.items()]
+    tags = F.transform(F.filter(lists["tags"], lambda x: _is(x, "STRING")), lambda x: F.try_variant_get(x, "$", "string"))
+    has = lambda part: F.exists(tags, lambda x: x.startswith(F.concat("tag_prefix", F.lit(part))))
+    found = {"platform_tag": F.array_contains(tags, F.concat("tag_prefix", F.lit("/platform"))),
+             "service_tag": has("/service/"), "category_tag": has("/category/")}
+    missing = [_violation((F.size(lists["tags"]) > 0) & ~F.coalesce(x, F.lit(False)), rule, "tags") for rule, x in found.items()]
+    more = F.filter(F.array(*empty, *missing), lambda x: x.isNotNull())
+    return records.select("file_id", "idx", "source", "id", F.explode(F.concat(_record_checks(F.col("rec"), PROFILES["base"]), more)).alias("x")).select(
+        "file_id", "idx", "x.rule", "x.path", "source", "id")
+
+
 SERVICE_KEYS = ["id", "name", "summary", "url", "categories", "tags"]
 
 

@@ -20,7 +20,7 @@ from catalogsmith.operators import quality as Q
 from catalogsmith.operators import records as R
 from catalogsmith.plans import catalogs as P
 from catalogsmith.plans import refresh
-from catalogsmith.session import bounded_broadcast, cut_lineage, scratch_path
+from catalogsmith.session import bounded_broadcast, cut_lineage, published_path
 from catalogsmith.sources import catalog_files as CF
 from catalogsmith.sources import config as C
 from catalogsmith.sources import directory as D
@@ -471,7 +471,7 @@ def _published(t: Tables, job) -> DataFrame:
         report(build.stages["quarantine"], f"{job.__name__}-quarantine")
     newest = t.crawls.join(records.select("crawl_id").distinct(), "crawl_id").groupBy("source").agg(
         F.max(F.struct("started_at", "crawl_id")).getField("crawl_id").alias("crawl_id"))
-    refresh.publish_catalogs(records.join(newest, "crawl_id"), scratch_path(t.spark, "published-catalogs"))
+    refresh.publish_catalogs(records.join(newest, "crawl_id"), published_path(t.spark, t.root, "catalogs"))
     return records
 
 

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from catalogsmith.operators.ordering import global_rank
 from catalogsmith.plans import catalogs as P
-from catalogsmith.session import cut_lineage, scratch_path
+from catalogsmith.session import cut_lineage, published_path, scratch_path
 from catalogsmith.sources import catalog_files as CF
 from catalogsmith.sources.outputs import report
 from catalogsmith.sources.tables import Tables
 
 PUBLISHED_COLUMNS = ["source", "pos", "id", "name", "summary", "url", "categories", "tags"]
+#: Declared, so that a place without catalogs can be read and a source named 007 stays text.
+PUBLISHED_SCHEMA = (f"source string, pos int, id string, name string, summary string, url string, categories {CF.CATEGORY_ARRAY}, "
+                    "tags array<string>, crawl_id long")
 
 
 def refresh_catalogs(t: Tables, channels=None):
@@ -30,7 +33,8 @@ def refresh_catalogs(t: Tables, channels=None):
 
     Starts with each source's newest crawl (started_at, ties crawl_id) and steps
     back only for sources whose crawl gave no rows, so older crawls are not parsed
-    when the newest succeeds. failures lists the crawls that were tried in vain.
+    when the newest succeeds. failures lists the crawls that were tried in vain, with
+    source and reason; a crawl that didn't fail but has no records has the reason 'no_rows'.
     """
     newest = Window.partitionBy("source").orderBy(F.col("started_at").desc(), F.col("crawl_id").desc())
     crawls = t.crawls.where(F.col("channel").isin(list(channels))) if channels else t.crawls
@@ -42,23 +46,32 @@ def refresh_catalogs(t: Tables, channels=None):
             records, failed = P.all_catalogs(t.of_crawls(waiting.where(F.col("turn") == turn)), jobs)
             records = cut_lineage(records.select("source", *PUBLISHED_COLUMNS[1:], "crawl_id"))
             published.append(records)
-            failures.append(failed.where("failed"))
+            failures.append(without_rows(waiting.where(F.col("turn") == turn), records, failed))
             waiting = waiting.join(records.select("source").distinct(), "source", "left_anti")
         turn += 1
     if not published:
         records, failed = P.all_catalogs(t.of_crawls(waiting))
-        published, failures = [records], [failed.where("failed")]
+        published, failures = [records], [without_rows(waiting, records, failed)]
     rows, failed = reduce(DataFrame.unionByName, published), reduce(DataFrame.unionByName, failures)
     return rows.select("source", "crawl_id", *PUBLISHED_COLUMNS[1:]), failed
 
 
+def without_rows(crawls: DataFrame, records: DataFrame, failed: DataFrame) -> DataFrame:
+    """(source, crawl_id, reason) of the ``crawls`` that gave no ``records``."""
+    reasons = failed.where("failed").select("crawl_id", "reason")
+    return crawls.select("source", "crawl_id").join(records.select("crawl_id").distinct(), "crawl_id", "left_anti").join(
+        reasons, "crawl_id", "left").select("source", "crawl_id", F.coalesce("reason", F.lit("no_rows")).alias("reason"))
+
+
 def refresh_all_catalogs(spark: SparkSession, root: str) -> DataFrame:
-    """Per source, the catalog of its latest crawl that has rows.
+    """Per source, the catalog of its latest crawl that has rows; published together with the vocabulary.
 
+    Catalogs and tags lie where ``published_path`` says, under the names catalogs and tags.
     Crawls tried in vain are reported with their reason.
     """
     rows, failures = refresh_catalogs(Tables(spark, root))
-    report(failures.select("source", "crawl_id", "reason"), "failed-crawls")
+    report(failures, "failed-crawls")
+    release(rows, published_path(spark, root, "catalogs"), published_path(spark, root, "tags"))
     return rows
 
 
@@ -89,7 +102,7 @@ def publish_catalogs(published: DataFrame, location: str) -> None:
 
 def read_published(spark: SparkSession, location: str) -> DataFrame:
     """The published catalogs at ``location``, fields in record order."""
-    return spark.read.parquet(location).select(*PUBLISHED_COLUMNS)
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(location).select(*PUBLISHED_COLUMNS)
 
 
 def catalog_json_lines(published: DataFrame) -> DataFrame:
@@ -101,10 +114,10 @@ def catalog_json_lines(published: DataFrame) -> DataFrame:
     fields are left out of each object.
     """
     record = F.to_json(F.struct("id", "name", "summary", "url", "categories", "tags"))
-    last = F.max("pos").over(Window.partitionBy("source"))
+    last = published.groupBy("source").agg(F.max("pos").alias("last"))
     line = F.concat(F.when(F.col("pos") == 1, F.lit("[")).otherwise(F.lit(",")), record,
-                    F.when(F.col("pos") == last, F.lit("]")).otherwise(F.lit("")))
-    return published.select("source", "pos", line.alias("value"))
+                    F.when(F.col("pos") == F.col("last"), F.lit("]")).otherwise(F.lit("")))
+    return published.join(last, "source").select("source", "pos", line.alias("value"))
 
 
 def write_catalog_json(published: DataFrame, location: str) -> None:
@@ -116,7 +129,7 @@ def write_catalog_json(published: DataFrame, location: str) -> None:
 
 def read_catalog_json(spark: SparkSession, location: str) -> DataFrame:
     """The JSON array document of every source at ``location``."""
-    docs = spark.read.text(location, wholetext=True)
+    docs = spark.read.schema("value string, source string").text(location, wholetext=True)
     return docs.select("source", F.json_array_length("value").cast("int").alias("records"),
                        F.col("value").alias("json"))
 
@@ -139,7 +152,7 @@ def vocabulary(records: DataFrame, with_counts: bool = False) -> DataFrame:
 
 def tag_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Distinct tags of the freshly built catalogs, with record counts and rank."""
-    published = refresh_all_catalogs(spark, root)
+    published, _ = refresh_catalogs(Tables(spark, root))
     return vocabulary(published, with_counts=True).select("tag", "records", "rank")
 
 
@@ -159,7 +172,7 @@ def tag_vocabulary_refresh(spark: SparkSession, root: str) -> DataFrame:
     """
     records, skipped = published_catalog_files(Tables(spark, root))
     report(skipped, "skipped-catalog-paths")
-    location = scratch_path(spark, "tag-vocabulary")
+    location = published_path(spark, root, "file-tags")
     write_vocabulary(vocabulary(records), location)
     return spark.read.parquet(location)
 
@@ -218,7 +231,7 @@ def write_catalog(spark: SparkSession, root: str) -> DataFrame:
 def export_catalog_json(spark: SparkSession, root: str) -> DataFrame:
     """One JSON array document per source, written as files and read back."""
     location = scratch_path(spark, "catalog-json")
-    write_catalog_json(refresh_all_catalogs(spark, root), location)
+    write_catalog_json(refresh_catalogs(Tables(spark, root))[0], location)
     return read_catalog_json(spark, location)
 
 

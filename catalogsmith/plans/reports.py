@@ -16,7 +16,7 @@ from catalogsmith.operators import extract as E
 from catalogsmith.operators.graph import connected_components
 from catalogsmith.plans import catalogs as P
 from catalogsmith.plans import jobs as J
-from catalogsmith.plans.refresh import earlier_publication, refresh_all_catalogs
+from catalogsmith.plans.refresh import earlier_publication, refresh_catalogs
 from catalogsmith.session import cut_lineage
 from catalogsmith.sources import config as C
 from catalogsmith.sources import directory as D
@@ -168,7 +168,7 @@ def duplicate_ids_report(spark: SparkSession, root: str) -> DataFrame:
 
 def category_membership(spark: SparkSession, root: str) -> DataFrame:
     """Published services per source and category, with the category's names."""
-    pub = refresh_all_catalogs(spark, root)
+    pub = refresh_catalogs(Tables(spark, root))[0]
     cats = pub.select("source", "id", F.explode("categories").alias("c")).where(
         F.col("c.id").isNotNull())
     return cats.groupBy("source", F.col("c.id").alias("category_id")).agg(
@@ -206,7 +206,7 @@ def curated_shadowing(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_source_name_matches(spark: SparkSession, root: str) -> DataFrame:
     """Product names listed by more than one source in the published catalogs."""
-    pub = refresh_all_catalogs(spark, root).where(F.col("name").isNotNull())
+    pub = refresh_catalogs(Tables(spark, root))[0].where(F.col("name").isNotNull())
     norm = X.case_fold(X.strip_ws(F.regexp_replace("name", f"{X.WS}+", " ")))
     return pub.groupBy(norm.alias("norm_name")).agg(
         F.array_sort(F.collect_set("source")).alias("sources"),
@@ -238,7 +238,7 @@ def drifting_categories(rows: DataFrame) -> DataFrame:
 def published_catalog_diff(spark: SparkSession, root: str) -> DataFrame:
     """Records added, removed or changed by the next publication, for review; publishes nothing."""
     t = Tables(spark, root)
-    return catalog_diff(refresh_all_catalogs(spark, root), earlier_publication(t))
+    return catalog_diff(refresh_catalogs(Tables(spark, root))[0], earlier_publication(t))
 
 
 def catalog_diff(new: DataFrame, old: DataFrame) -> DataFrame:
@@ -445,7 +445,7 @@ def near_duplicate_services(spark: SparkSession, root: str,
     pairs whose sizes alone rule out the threshold; survivors are verified
     exactly.
     """
-    pub = refresh_all_catalogs(spark, root).where(F.col("name").isNotNull())
+    pub = refresh_catalogs(Tables(spark, root))[0].where(F.col("name").isNotNull())
     first = cut_lineage(pub.groupBy("source", "id").agg(F.min_by("name", "pos").alias("name")))
     norm = F.concat(F.lit(" "), X.case_fold(F.regexp_replace("name", f"{X.WS}+", " ")),
                     F.lit(" "))

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 import zipfile
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/catalogsmith/{purpose}-{uuid.uuid4().hex}"
 
 
+def published_path(spark: SparkSession, root: str, name: str) -> str:
+    """The one place where jobs over the data root ``root`` publish ``name``, the same in every session.
+
+    It lies in the folder that the setting ``spark.checkpoint.dir`` names. A local session
+    without that setting publishes in its own new folder.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = root.rstrip("/")
+    return f"{(shared or checkpoint_root(spark)).rstrip('/')}/catalogsmith/published/{root.rsplit('/', 1)[-1]}-{zlib.crc32(root.encode()):08x}/{name}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably in the checkpoint folder.
 

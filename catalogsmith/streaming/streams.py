@@ -12,14 +12,15 @@ checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogsmith.plans import catalogs as P
-from catalogsmith.plans.refresh import vocabulary
+from catalogsmith.plans.refresh import PUBLISHED_SCHEMA, vocabulary
 from catalogsmith.session import scratch_path
 from catalogsmith.sources import catalog_files as CF
 from catalogsmith.sources import directory as D
+from catalogsmith.sources.releases import Releases
 from catalogsmith.sources.tables import SCHEMAS, Tables, table_path
 
 
@@ -106,30 +107,51 @@ LATENESS = "11 days"
 def run_fetch_activity_stream(spark: SparkSession, root: str, base: str) -> None:
     """Hourly fetched pages and error responses per source, by fetch time.
 
-    The watermark allows rows to arrive up to eleven days after they were
-    fetched; older windows are closed and their state dropped. Each batch
-    emits the windows it changed.
+    Rows may arrive up to eleven days after they were fetched. ``windows`` gets the
+    windows that a batch changed, ``closed`` each window once: after the first batch
+    with a row fetched eleven days past its end, from when on it takes no more rows.
     """
     snaps = _read_stream(spark, root, "snapshots").select("source", "fetched_at", "status")
     counts = (snaps.withWatermark("fetched_at", LATENESS)
               .groupBy("source", F.window("fetched_at", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("snapshots"),
-                   F.count_if(F.col("status") >= 400).alias("errors")))
+                   F.count_if(F.col("status") >= 400).alias("errors"), F.max("fetched_at").alias("newest")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("source", F.col("w.start").alias("window_start"), "snapshots", "errors")
+        (batch.select("source", F.col("w.start").alias("window_start"), "snapshots", "errors", "newest")
             .write.mode("overwrite").parquet(_batch_folder(f"{base}/windows", batch_id)))
+        # Only what batches up to this one wrote: a batch that is replayed gives the same again.
+        seen = spark.read.schema(WINDOWS).parquet(f"{base}/windows").where(F.col("batch_id") <= batch_id)
+        newest = seen.agg(F.max("newest").alias("newest"))
+        over = F.col("window_start") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {LATENESS}") <= F.col("newest")
+        ended = _latest_per_key(seen, WINDOW_KEY).drop("newest").join(F.broadcast(newest), over, "left_semi")  # newest is one row
+        if batch_id:
+            ended = ended.join(_closed_windows(spark, base).where(F.col("batch_id") < batch_id), WINDOW_KEY, "left_anti")
+        ended.write.mode("overwrite").parquet(_batch_folder(f"{base}/closed", batch_id))
 
     _run(counts.writeStream.outputMode("update").foreachBatch(write), f"{base}/checkpoint")
 
 
+WINDOW_KEY = ["source", "window_start"]
+WINDOWS = "source string, window_start timestamp, snapshots long, errors long, newest timestamp, batch_id int"
+
+
+def _closed_windows(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.schema(WINDOWS.replace("newest timestamp, ", "")).parquet(f"{base}/closed")
+
+
+def read_fetch_activity(spark: SparkSession, base: str) -> DataFrame:
+    """(source, window_start, snapshots, errors, closed) of every window that the stream has met so far."""
+    closed = _closed_windows(spark, base).drop("batch_id")
+    still_open = _latest_per_key(spark.read.schema(WINDOWS).parquet(f"{base}/windows"), WINDOW_KEY).drop("newest").join(closed, WINDOW_KEY, "left_anti")
+    return closed.withColumn("closed", F.lit(True)).unionByName(still_open.withColumn("closed", F.lit(False)))
+
+
 def stream_fetch_activity(spark: SparkSession, root: str) -> DataFrame:
-    """Run the fetch activity stream over the stored responses and read its output."""
+    """Run the fetch activity stream over the stored responses; windows still open are counted as far as they came."""
     base = scratch_path(spark, "stream-fetch-activity")
     run_fetch_activity_stream(spark, root, base)
-    out = spark.read.parquet(f"{base}/windows")
-    return _latest_per_key(out, ["source", "window_start"]).select(
-        "source", "window_start", "snapshots", "errors")
+    return read_fetch_activity(spark, base).drop("closed")
 
 
 # ------------------------------------------------------- tag vocabulary
@@ -189,9 +211,9 @@ def run_catalog_build_stream(spark: SparkSession, root: str, base: str) -> None:
 
     Arrived snapshots are appended per batch; each crawl touched by a batch
     is rebuilt from all its arrived pages and its result (possibly none) is
-    recorded under the batch id. Publishing then takes, per source, the
-    latest crawl whose latest rebuild has rows and replaces only the sources
-    that have one.
+    recorded under the batch id. Each batch then puts a new release in force with,
+    per source, the latest crawl whose latest rebuild has rows. Should a late page
+    spoil the only good crawl of a source, its catalog goes with that release.
     """
     snaps = _read_stream(spark, root, "snapshots")
 
@@ -212,24 +234,27 @@ def run_catalog_build_stream(spark: SparkSession, root: str, base: str) -> None:
     _run(snaps.writeStream.foreachBatch(write), f"{base}/checkpoint")
 
 
-def _publish_latest(spark: SparkSession, root: str, base: str) -> None:
-    from catalogsmith.plans.refresh import publish_catalogs
+CATALOGS = ["source", "crawl_id", "pos", "id", "name", "summary", "url", "categories", "tags"]
+
 
-    rebuilt = spark.read.parquet(f"{base}/rebuilt")
+def _publish_latest(spark: SparkSession, root: str, base: str) -> None:
+    rebuilt = spark.read.schema("crawl_id long, batch_id int").parquet(f"{base}/rebuilt")
     last = rebuilt.groupBy("crawl_id").agg(F.max("batch_id").alias("batch_id"))
-    built = spark.read.parquet(f"{base}/built").join(last, ["crawl_id", "batch_id"], "inner")
+    built = spark.read.schema(f"{PUBLISHED_SCHEMA}, batch_id int").parquet(f"{base}/built").join(last, ["crawl_id", "batch_id"], "inner")
     crawls = Tables(spark, root).crawls.select("crawl_id", "started_at")
     ok = built.select("source", "crawl_id").distinct().join(crawls, "crawl_id")
-    w = Window.partitionBy("source").orderBy(F.col("started_at").desc(),
-                                             F.col("crawl_id").desc())
-    chosen = ok.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
-        "source", "crawl_id")
-    publish_catalogs(built.join(chosen, ["source", "crawl_id"], "inner"), f"{base}/published")
+    chosen = ok.groupBy("source").agg(F.max(F.struct("started_at", "crawl_id"))["crawl_id"].alias("crawl_id"))
+    catalogs = built.join(chosen, ["source", "crawl_id"]).select(CATALOGS)
+    Releases(spark, f"{base}/published").write(lambda folder: catalogs.write.parquet(f"{folder}/catalogs"))
+
+
+def read_built_catalogs(spark: SparkSession, base: str) -> DataFrame:
+    """The catalogs that the stream has in force."""
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{Releases(spark, f'{base}/published').current()}/catalogs").select(CATALOGS)
 
 
 def stream_catalog_builds(spark: SparkSession, root: str) -> DataFrame:
     """Run the catalog build stream over the stored responses and read its output."""
     base = scratch_path(spark, "stream-catalog-builds")
     run_catalog_build_stream(spark, root, base)
-    return spark.read.parquet(f"{base}/published").select(
-        "source", "crawl_id", "pos", "id", "name", "summary", "url", "categories", "tags")
+    return read_built_catalogs(spark, base)
