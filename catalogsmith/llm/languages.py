@@ -179,11 +179,14 @@ def identify(text: str | Column, model: Model) -> Column:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that have no language, by a model fitted on their own lang labels."""
+    """``docs`` without the documents that have no language, by a model fitted on their own lang labels.
+
+    Without any label, those are the texts that are null or have no letter.
+    """
     model = fit(docs)
     if not model.languages:
-        return docs
-    return docs.withColumn("_language", identify("text", model)).where(F.col("_language.lang") != UNDETERMINED).drop("_language")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(identify("text", model)["lang"] != UNDETERMINED)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

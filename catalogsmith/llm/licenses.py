@@ -95,23 +95,34 @@ def evaluate(steps: list[str]) -> tuple[list[str], str]:
 
     Each alternative is one way to comply: the licences that then apply
     together, joined by ``&``. ``or`` adds alternatives, ``and`` combines them,
-    and ``with`` ties an exception to its licence.
+    and ``with`` ties an exception to its licence. Their number can double with each
+    ``and``, so this is for single expressions; scans only write the canonical text.
     """
-    stack: list[tuple[set[frozenset[str]], str]] = []
+    stack: list[set[frozenset[str]]] = []
     for step in steps:
         if step not in _RANK:
-            stack.append(({frozenset([step])}, step))
+            stack.append({frozenset([step])})
             continue
-        (right, b), (left, a) = stack.pop(), stack.pop()
+        right, left = stack.pop(), stack.pop()
         if step == "or":
-            ways = left | right
+            stack.append(left | right)
         elif step == "and":
-            ways = {x | y for x in left for y in right}
+            stack.append({x | y for x in left for y in right})
         else:
-            ways = {frozenset(f"{licence} with {b}" for licence in x) for x in left}
-        stack.append((ways, f"({a} {step} {b})"))
-    ways, text = stack[0]
-    return sorted("&".join(sorted(x)) for x in ways), text.removeprefix("(").removesuffix(")") if len(steps) > 1 else text
+            exception = next(iter(next(iter(right))))
+            stack.append({frozenset(f"{licence} with {exception}" for licence in x) for x in left})
+    return sorted("&".join(sorted(x)) for x in stack[0]), canonical(steps)
+
+
+def canonical(steps: list[str]) -> str:
+    """A postfix expression with brackets around each of its parts."""
+    stack: list[str] = []
+    for step in steps:
+        if step in _RANK:
+            b, a = stack.pop(), stack.pop()
+            step = f"({a} {step} {b})"
+        stack.append(step)
+    return stack[0].removeprefix("(").removesuffix(")") if len(steps) > 1 else stack[0]
 
 
 @lru_cache(maxsize=1)
@@ -137,18 +148,22 @@ def scan_text(text: str | None) -> tuple:
     labels: set[str] = set()
     expressions: list[str] = []
     score = 0.0
+    at = word = 0  # a place in the text and the words before it, counted on from match to match
     for end, phrase in automaton().iter(plain):
         if phrase == TAG:
             continue
         score = max(score, PHRASE_SCORE)
         if phrase in NOTICES:
-            starts.append(plain.count(" ", 0, end - len(phrase) - 1))
+            start = end - len(phrase) - 1
+            word += plain.count(" ", at, start) - plain.count(" ", start, at)
+            at = start
+            starts.append(word)
             base.add(NOTICES[phrase])
         labels.add(NOTICES.get(phrase) or FURTHER_NOTICES[phrase])
     if f" {TAG} " in plain:
         for written in _EXPRESSION.findall(text):
             if steps := postfix(written):
-                expressions.append(evaluate(steps)[1])
+                expressions.append(canonical(steps))
                 labels.update(x for i, x in enumerate(steps) if x not in _RANK and steps[i + 1: i + 2] != ["with"])
                 score = TAG_SCORE
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),

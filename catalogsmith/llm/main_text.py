@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from catalogsmith.llm.words import chunks, prepare
 
 #: Elements whose content is markup, code or controls.
-NO_TEXT = "script style title textarea noscript template svg math iframe object select button canvas audio video".split()
+NO_TEXT = "script style title textarea noscript template svg iframe object select button canvas audio video".split()
 #: Elements around an article.
 AROUND = frozenset("nav header footer aside form dialog menu".split())
 #: Words in class, id or role that name parts around an article.
@@ -32,6 +32,8 @@ AROUND_WORDS = frozenset("""ad ads advert adverts advertisement advertising spon
 cookie cookies consent gdpr notice popup modal alert menu nav navbar navigation breadcrumb breadcrumbs sidebar
 complementary footer contentinfo masthead header comment comments discussion disqus respond replies share sharing
 social related recommended newsletter subscribe signup login search pagination pager toolbar skip""".split())
+#: Words that go with those in names such as share-buttons.
+CONTROLS = frozenset("bar block box button buttons container form inline inner link links list post posts section site unit widget wrapper".split())
 COMMENT_WORDS = frozenset("comment comments discussion disqus respond replies".split())
 BLOCKS = frozenset("""html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody
 tfoot tr td th blockquote pre figure figcaption address details summary fieldset legend hr center head""".split()) | AROUND
@@ -87,7 +89,10 @@ def _outside(tag: str, attributes: str, parent: str, in_article: bool) -> str:
         return ""  # holds the headline
     if tag in AROUND or _HIDDEN.search(attributes):
         return "element"
-    names = {w for value in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
+    own = [x.strip("\"'") for value in _NAMES.findall(attributes) for x in value.lower().split()]
+    parts = [re.split(r"[^a-z]+", x) for x in own]
+    # Inside an article, one such word in a longer name says little: share-price is no share button.
+    names = {w for x in parts if not in_article or all(w in AROUND_WORDS or w in CONTROLS for w in x if w) for w in x}
     if names & COMMENT_WORDS:
         return "comment"
     if tag in ("html", "body", "article", "main") or names & {"has", "no", "with"}:
@@ -95,9 +100,9 @@ def _outside(tag: str, attributes: str, parent: str, in_article: bool) -> str:
     return "name" if names & (AROUND_WORDS - {"header"} if in_article else AROUND_WORDS) else ""
 
 
-def page_blocks(html: str) -> tuple[list[Block], list[int], set[int], set[int]]:
-    """(blocks of text that may belong to an article, parent of every element, article elements, page elements)."""
-    parents, articles, whole = [0], set(), {0}
+def page_blocks(html: str) -> tuple[list[Block], list[int], dict[int, str], set[int]]:
+    """(blocks of text that may belong to an article, parent of every element, article elements with their tags, page elements)."""
+    parents, articles, whole = [0], {}, {0}
     paths: dict[tuple, int] = {}
     open_ = [Element("", 0, 0)]
     blocks: list[Block] = []
@@ -155,7 +160,7 @@ def page_blocks(html: str) -> tuple[list[Block], list[int], set[int], set[int]]:
         inside += tag in ("article", "main")
         links += tag == "a"
         if tag in ("article", "main") and not outside:
-            articles.add(len(parents) - 1)
+            articles[len(parents) - 1] = tag
         elif tag in ("html", "body"):
             whole.add(len(parents) - 1)
     for block in blocks:
@@ -192,7 +197,9 @@ def main_text(html: str | None) -> str:
     high = unlinked & (score * np.where(article > 0, MARKED, 1) >= THRESHOLD * score.mean())
     short = np.array([b.tag in HEADINGS or b.tag in FOR_TEXT and 2 * b.linked < len(b.text) for b in blocks])
     if (high & (article > 0)).any():
-        keep = high | short & (article > 0) & np.isin(article, article[high])
+        # Nothing inside an article is dropped for being short or a link.
+        whole_article = np.array([articles.get(n) == "article" for n in article])
+        keep = high | (short | whole_article) & (article > 0) & np.isin(article, article[high])
         return "\n\n".join(b.text for b, kept in zip(blocks, keep) if kept)
     held = np.zeros(len(parents))
     np.add.at(held, nodes, score)

@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 from catalogsmith.session import cut_lineage
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+#: Words with a capital that often follow a name and are hardly ever one.
+NO_NAMES = """Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February March July September October
+November December Montag Dienstag Mittwoch Donnerstag Freitag Samstag Sonntag""".split()
+#: Names that are also common words: by themselves they stand for a person only right after a title.
+ALSO_WORDS = [*NO_NAMES, *"Will May Mark Bill April June August Summer Winter Faith Grace Hope Joy Rose Mai Juni Juli".split()]
 #: One name; the s of a possessive is not part of it.
-_WORD = r"\p{Lu}(?:\p{L}+(?:['’-]\p{L}{2,})*|(?:['’-]\p{L}{2,})+)"
+_WORD = rf"(?!(?:{'|'.join(NO_NAMES)})(?!\p{{L}}))" r"\p{Lu}(?:\p{L}+(?:['’-]\p{L}{2,})*|(?:['’-]\p{L}{2,})+)"
 #: Initials and given names, then a surname.
 _NAME = rf"(?:\p{{Lu}}(?:\. ?| )|{_WORD} )*{_WORD}"
 #: What counts as personal data, in order of precedence.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"""(?i:\b(?:password|passwd|pwd|token|secret|api_?key)\s*[=:]\s*["']?)[^\s"']{8,}""",
+    "secret": r"""(?i:\b(?:password|passwd|pwd|token|secret|api_?key)\s*[=:]\s*["']?)(?=[^\s"']*[\p{L}\d])[^\s"']{8,}""",
     "access_key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
     "card": r"(?<!\d)(?:\d{4}[ -]?){3}\d{4}(?!\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)",
@@ -109,7 +114,9 @@ def surrogate(kind: Column, same: Column, draw: Column, key: str) -> Column:
                 .when(c.rlike("[0-9]"), digit).when(c.rlike("[a-z]"), letter).when(c.rlike("[A-Z]"), F.upper(letter))
                 .when(c.rlike(r"\p{L}"), letter).otherwise(c))
 
-    plain = F.array_join(F.transform(F.split(same, ""), character), "")
+    # What few letters and digits tell apart gets more of them after some draws, so the values can't run out.
+    more = F.when(kind.isin("secret", "email"), F.substr(digest, F.lit(1), F.greatest(draw - 4, F.lit(0)))).otherwise("")
+    plain = F.concat(more, F.array_join(F.transform(F.split(same, ""), character), ""))
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(digest, i, 223) + 1).cast("string")), ".")
     script = F.when(same.rlike(r"\p{IsCyrillic}"), "Cyrillic").when(same.rlike(r"\p{IsGreek}"), "Greek").otherwise("Latin")
     given, surname = F.lit(""), F.lit("")
@@ -129,6 +136,11 @@ def surrogate(kind: Column, same: Column, draw: Column, key: str) -> Column:
             .when(kind == "address", octets).otherwise(plain))
 
 
+def in_case_of(old: Column, new: Column) -> Column:
+    """``new`` in capitals if ``old``, which is more than an initial, is."""
+    return F.when((F.length(old) > 1) & (old == F.upper(old)), F.upper(new)).otherwise(new)
+
+
 def spelled(kind: Column, private: Column, made: Column) -> Column:
     """A surrogate in the format of one occurrence: between its own separators, after its own country code."""
     symbol = r"[^0-9A-Za-z]"
@@ -140,7 +152,8 @@ def spelled(kind: Column, private: Column, made: Column) -> Column:
 
     filled = F.array_join(F.transform(F.split(private, ""), character), "")
     signs = F.concat(F.regexp_extract_all(private, F.lit(BETWEEN_NAMES), F.lit(0)), F.array(F.lit("")))
-    name = F.array_join(F.zip_with(F.split(made, " "), signs, lambda part, sign: F.concat(part, sign)), "")
+    parts = F.zip_with(F.split(private, BETWEEN_NAMES), F.split(made, " "), in_case_of)
+    name = F.array_join(F.zip_with(parts, signs, lambda part, sign: F.concat(part, sign)), "")
     return F.when(kind.isin("card", "phone", "social_number", "account"), filled).when(kind.isin(*PERSONS), name).otherwise(made)
 
 
@@ -205,7 +218,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text`` and two new columns.
 
     Where a text names a person with a title, each part of that name is replaced
-    everywhere in it. ``n_entities`` counts the replaced places, ``kinds`` lists their kinds. Keep
+    everywhere in it, unless it is also a common word such as May. A value that is
+    masked already, such as ********, stays. An empty table stays empty. ``n_entities`` counts the replaced places, ``kinds`` lists their kinds. Keep
     ``key`` secret: who has it can test guesses. A null text stays null. Repeated
     rows get the same surrogates.
     """
@@ -219,7 +233,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     kept, rest = split_entity(kind, F.col("entity"))
     found = cut_lineage(private.withColumn("kept", kept).withColumn("rest", rest).withColumn("same", identity(kind, F.col("rest"))))
     made = make_surrogates(found.select("kind", "same").distinct(), key)
-    names = F.filter(F.arrays_zip(F.split("rest", BETWEEN_NAMES).alias("old"), F.split("made", " ").alias("new")), lambda x: F.length(x["old"]) > 1)
+    names = F.zip_with(F.split("rest", BETWEEN_NAMES), F.split("made", " "), lambda old, new: F.struct(old.alias("old"), in_case_of(old, new).alias("new")))
+    names = F.filter(names, lambda x: (F.length(x["old"]) > 1) & ~x["old"].isin(ALSO_WORDS))
     by_text = found.join(made, ["kind", "same"]).groupBy("_text", "_length").agg(F.array_sort(F.collect_list(F.struct(
         "at", F.concat("kept", spelled(kind, F.col("rest"), F.col("made"))).alias("new"), "kind",
         F.when(kind.isin(*PERSONS), names).otherwise(F.array().cast("array<struct<old: string, new: string>>")).alias("names")))).alias("_found"))

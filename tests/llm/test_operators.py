@@ -416,3 +416,44 @@ def test_pipeline_keeps_clean_documents(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         empty = stage(spark, docs.limit(0), root)
         assert empty.count() == 0
+
+
+LONG = "This paragraph has words, marks, and some length to it; it goes on for a while. " * 3
+
+
+@pytest.mark.parametrize("block,text", [
+    ("<p><a href=x>A paragraph that is one link.</a></p>", "A paragraph that is one link."), ("<ul><li><a href=x>linked</a></li></ul>", "linked"),
+    ("<div>Note well.</div>", "Note well."), ("<p class='share-price'>Price 5</p>", "Price 5"),
+    ("<section id='search-methods'><p>How we searched.</p></section>", "How we searched."), ("<p>Let <math><mi>x</mi></math> be.</p>", "Let x be."),
+    ("<div class='share-buttons'>Share</div>", None), ("<aside>Aside.</aside>", None)])
+def test_an_article_stays_whole(block, text):
+    page = f"<body><nav><a>Home</a></nav><article><p>{LONG}</p>{block}<p>{LONG}</p></article></body>"
+    assert main_text.main_text(page).split("\n\n") == [LONG.strip(), *([text] if text else []), LONG.strip()]
+
+
+def test_long_licence_expressions_and_many_notices():
+    """Both take time in proportion to their length."""
+    pairs = " and ".join(["(mit or isc)"] * 100)
+    assert licenses.scan_text(f"SPDX-License-Identifier: {pairs}")[6][0].count("mit or isc") == 100
+    found = licenses.scan_text("x mit license " * 300_000)
+    assert found[:4] == (900_000, 300_000, 1, 899_998)
+
+
+def test_masks_and_common_words_are_no_personal_data(spark):
+    """Secrets and people are made up for the test."""
+    texts = ["password: ********", "Mr Will May called. In May it will rain. Will it? May it.", "Mrs Anna Smith Monday came. On Monday Smith left.",
+             "Mr SMITH and Mr Smith", *(f"secret: *******{i}" for i in range(10)), *(f"secret: *******{c}" for c in "abcdef")]
+    got = [r.text for r in surrogates.replace_personal_data(documents(spark, list(enumerate(texts))), "key").orderBy("doc_id").collect()]
+    assert got[0] == texts[0]
+    assert got[1].endswith("In May it will rain. Will it? May it.") and "Will May" not in got[1]
+    assert " Monday came. On Monday " in got[2] and "Smith" not in got[2]
+    loud, quiet = re.fullmatch(r"Mr (\w+) and Mr (\w+)", got[3]).groups()
+    assert loud == quiet.upper() and loud != "SMITH"
+    assert len(set(got[4:])) == 16 and not set(got[4:]) & set(texts)
+
+
+def test_languages_without_any_label(spark):
+    docs = documents(spark, [(1, "some words"), (2, None), (3, "123 !"), (4, "слово")], None).withColumn("_language", F.lit("kept"))
+    for labelled in (docs, docs.withColumn("lang", F.lit("en"))):
+        kept = languages.keep_identified(labelled)
+        assert sorted(r.doc_id for r in kept.collect()) == [1, 4] and kept.columns == docs.columns
