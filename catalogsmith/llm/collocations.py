@@ -125,15 +125,16 @@ _APART = 0x5DEECE66D
 
 
 def phrase_cuts(docs: DataFrame, phrases: DataFrame, longest: int, by_task: bool) -> DataFrame:
-    """(lang, hash, size, k, first, rest, n): every way to cut a phrase in two after its first ``k`` words.
+    """(lang, hash, size, k, first, rest, n, phrase): every way to cut a phrase in two after its first ``k`` words.
 
     ``first`` and ``rest`` are the hashes of the parts. With ``by_task``, only the task that
     ``phrases`` names looks for a phrase. Cuts repeat, and those of a few other phrases slip in.
+    The words stand in ``phrase``, with the first cut only.
     Rows of size 0 count the words of a language in ``n``.
     """
     key = F.col("hash").bitwiseXOR(F.col("task") * _APART if by_task else F.lit(0))
     wanted = HashFilter(phrases.select(key.alias("key")), "key")
-    names = ["lang", "hash", "size", "k", "first", "rest", "n"]
+    names = ["lang", "hash", "size", "k", "first", "rest", "n", "phrase"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, np.uint64)
@@ -143,7 +144,8 @@ def phrase_cuts(docs: DataFrame, phrases: DataFrame, longest: int, by_task: bool
             lang, text = part.column("lang"), found.text
             zero = pa.array(np.zeros(part.num_rows, np.int64))
             yield pa.RecordBatch.from_arrays([lang, zero, zero.cast(pa.int32()), zero.cast(pa.int32()), zero, zero,
-                                              pa.array(np.bincount(text, minlength=part.num_rows))], names)
+                                              pa.array(np.bincount(text, minlength=part.num_rows)), pa.nulls(part.num_rows, pa.string())], names)
+            written = found.raw.tobytes()
             for size in range(2, longest + 1):
                 hashes = found.runs[size]
                 at = np.flatnonzero(found.whole[size] & wanted(hashes ^ apart))
@@ -151,33 +153,16 @@ def phrase_cuts(docs: DataFrame, phrases: DataFrame, longest: int, by_task: bool
                 new = ~np.isin(own, seen, assume_unique=True)
                 at = at[first[new]]
                 seen = np.concatenate((seen, own[new])) if len(seen) < HELD else own[new]
+                places = zip(found.starts[at].tolist(), found.ends[at + size - 1].tolist())
+                phrase = pa.array([b" ".join(written[a:b].lower().split()).decode() for a, b in places], pa.string())
                 for k in range(1, size):
                     yield pa.RecordBatch.from_arrays(
                         [lang.take(pa.array(text[at])), pa.array(hashes[at].view(np.int64)), pa.array(np.full(len(at), size, np.int32)),
                          pa.array(np.full(len(at), k, np.int32)), pa.array(found.runs[k][at].view(np.int64)),
-                         pa.array(found.runs[size - k][at + k].view(np.int64)), pa.array(np.zeros(len(at), np.int64))], names)
+                         pa.array(found.runs[size - k][at + k].view(np.int64)), pa.array(np.zeros(len(at), np.int64)),
+                         phrase if k == 1 else pa.nulls(len(at), pa.string())], names)
 
-    return docs.mapInArrow(read, "lang string, hash long, size int, k int, first long, rest long, n long")
-
-
-def phrase_texts(docs: DataFrame, phrases: DataFrame, longest: int) -> DataFrame:
-    """(hash, phrase): the words of ``phrases``, which has hash. Some others slip in."""
-    wanted = HashFilter(phrases, "hash")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for part in chunks(batches, "text"):
-            found, out = Phrases(part, longest), {}
-            for size in range(2, longest + 1):
-                at = np.flatnonzero(found.whole[size] & wanted(found.runs[size]))
-                own, first = np.unique(found.runs[size][at], return_index=True)
-                for key, i in zip(own.view(np.int64).tolist(), at[first].tolist()):
-                    if key not in seen:
-                        out[key] = b" ".join(found.raw[a:b].tobytes().lower() for a, b in zip(found.starts[i: i + size], found.ends[i: i + size])).decode()
-            seen = (seen if len(seen) < HELD else set()) | out.keys()
-            yield pa.RecordBatch.from_arrays([pa.array(out.keys(), pa.int64()), pa.array(out.values(), pa.string())], ["hash", "phrase"])
-
-    return docs.mapInArrow(read, "hash long, phrase string").groupBy("hash").agg(F.min("phrase").alias("phrase"))
+    return docs.mapInArrow(read, "lang string, hash long, size int, k int, first long, rest long, n long, phrase string")
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int = 50, top: int = 2000) -> DataFrame:
@@ -197,31 +182,29 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int
     docs = docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), "text")
     frequent = frequent_phrases(docs, longest, least)
     phrases = frequent.where("size > 1")
-    every = lambda cuts: cut_lineage(cuts.groupBy("lang", "hash", "size", "k", "first", "rest").agg(F.sum("n").alias("n")))
+    every = lambda cuts: cut_lineage(cuts.groupBy("lang", "hash", "size", "k", "first", "rest").agg(F.sum("n").alias("n"), F.min("phrase").alias("phrase")))
     cuts = every(phrase_cuts(docs, phrases, longest, by_task=True))
     words = cuts.where("size = 0").select("lang", "n")
     # Tasks can read other documents than before, as when the cluster has lost executors.
     if not (moved := cut_lineage(phrases.join(cuts, "hash", "left_anti"))).isEmpty():
         cuts = cuts.union(every(phrase_cuts(docs, moved, longest, by_task=False)))
     count = lambda key, name: frequent.select(F.col("hash").alias(key), F.col("n").alias(name))
-    counted = cuts.where("size > 1").drop("n").distinct().join(count("hash", "a"), "hash").join(count("first", "l"), "first").join(count("rest", "r"), "rest")
+    counted = cuts.where("size > 1").drop("n").join(count("hash", "a"), "hash").join(count("first", "l"), "first").join(count("rest", "r"), "rest")
     wide = lambda name: F.col(name).cast("decimal(15,0)")
     counted = cut_lineage(counted.withColumns({"over": wide("a") * wide("a") * F.lit(1_000_000), "under": wide("l") * wide("r")}).withColumn(
         "score", F.expr("over div under")).drop("over", "under"))
-    scored = counted.groupBy("lang", "hash", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")).select("lang", "hash", "a", "cut.*")
+    scored = counted.groupBy("lang", "hash", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"), F.min("phrase").alias("phrase")).select(
+        "lang", "phrase", "hash", "a", "cut.*")
     # A phrase inside one that is two words longer is also inside one that is one word longer, with no fewer places.
     around = counted.where("size > 2 and k = 1").select(F.col("rest").alias("hash"), F.col("a").alias("longer")).union(
         counted.where("size > 2 and k = size - 1").select("first", "a")).groupBy("hash").agg(F.max("longer").alias("longer"))
     left = scored.join(around, "hash", "left").where(F.expr(f"longer is null or 100 * longer < {inside} * a"))
 
-    # First within shares of a language, so that no task sorts a whole one. Ties all stay until the phrases are known.
-    order = [F.desc("score"), F.desc("a")]
-    share = F.pmod("hash", F.lit(task_count(docs.sparkSession)))
-    best = left.withColumn("place", F.rank().over(Window.partitionBy("lang", share).orderBy(*order))).where(F.col("place") <= top)
-    best = cut_lineage(best.withColumn("place", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("place") <= top))
-    named = best.join(phrase_texts(docs, best, longest), "hash").join(words, "lang")
-    return named.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order, "phrase"))).where(
-        F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    # First within shares of a language, so that no task sorts a whole one.
+    first = lambda df, *keys: df.withColumn("rank", F.row_number().over(
+        Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase"))).where(F.col("rank") <= top)
+    best = first(first(left, "lang", F.pmod("hash", F.lit(task_count(docs.sparkSession)))), "lang")
+    return best.join(words, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
