@@ -234,12 +234,20 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     def repeats(row: pa.Array) -> pa.Array:
         return pa.array(may_repeat(row.to_numpy(zero_copy_only=False)))
 
-    # Only documents that repeat something are shuffled.
-    own = rows.where(~repeats("_row")).withColumn("_phrases", F.lit(None).cast(found.schema["_phrases"].dataType))
-    both = own.unionByName(rows.where(repeats("_row")).join(found, "_row", "left"))
-    return both.withColumn("_cut", cut("_row", "text", "_phrases")).withColumns({
-        "text": F.coalesce("_cut.text", "text"), "n_words": F.col("_cut.words"), "n_removed": F.col("_cut.removed"),
-    }).select(*docs.columns, "n_words", "n_removed")
+    @F.arrow_udf("long")
+    def count_words(text: pa.Array) -> pa.Array:
+        counts = []
+        for part in chunks(iter([pa.RecordBatch.from_arrays([text], ["text"])]), "text"):
+            _, at, starts, _ = word_bounds(part.column("text"), WHITE_SPACE)
+            counts.append(np.diff(np.searchsorted(starts, at)))
+        return pa.array(np.concatenate(counts) if counts else [], pa.int64())
+
+    # Only documents that repeat something are shuffled and searched.
+    columns = [*docs.columns, "n_words", "n_removed"]
+    own = rows.where(~repeats("_row")).withColumns({"n_words": count_words("text"), "n_removed": F.lit(0).cast("long")})
+    others = rows.where(repeats("_row")).join(found, "_row", "left").withColumn("_cut", cut("_row", "text", "_phrases")).withColumns({
+        "text": F.coalesce("_cut.text", "text"), "n_words": F.col("_cut.words"), "n_removed": F.col("_cut.removed")})
+    return own.select(columns).unionByName(others.select(columns))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
