@@ -113,11 +113,12 @@ def repeated_phrases(docs: DataFrame, size: int) -> DataFrame:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in chunks(batches, "text"):
                 runs = Runs.of(part.column("text"), size)
-                hashes, text, place, _, _, first = runs.phrases(whole and whole(runs.anchor), single and single(runs.anchor))
+                hashes, text, place, words, _, first = runs.phrases(whole and whole(runs.anchor), single and single(runs.anchor))
                 yield pa.RecordBatch.from_arrays([_signed(hashes), _signed(runs.anchor[first]), part.column("row").take(pa.array(text)),
-                                                  pa.array(place.astype(np.int32))], ["hash", "anchor", "row", "place"])
+                                                  pa.array(place.astype(np.int32)), pa.array((place + words).astype(np.int32))],
+                                                 ["hash", "anchor", "row", "place", "end"])
 
-        return docs.mapInArrow(read, "hash long, anchor long, row long, place int")
+        return docs.mapInArrow(read, "hash long, anchor long, row long, place int, end int")
 
     first, n = F.min(F.struct("row", "place")).alias("first"), F.count(F.lit(1)).alias("n")
     phrases = stored(located(is_shared, None))
@@ -126,14 +127,18 @@ def repeated_phrases(docs: DataFrame, size: int) -> DataFrame:
     # What slips in with an anchor that stands between the same words is no phrase of its own.
     alike = around.where("hash = other").select("anchor", "hash", "first")
     single = runs.groupBy("anchor", "hash").agg(first, n).where("n > 1").select("anchor", "hash", "first").join(alike, "anchor", "left_anti")
-    places = ["hash", "row", "place", "first"]
+    places = ["hash", "row", "place", "end", "first"]
     later = F.col("first") != F.struct("row", "place")
     whole = phrases.join(alike, ["anchor", "hash"]).where(later).select(places)
     # Runs that follow each other cover the same words as the outer ones and every one that begins a run's length further.
     near = lambda step: F.coalesce(F.lag("place", step).over(Window.partitionBy("row").orderBy("place")) == F.col("place") - step, F.lit(False))
     ends = runs.join(single, ["anchor", "hash"]).where(later).withColumn("inside", near(1) & near(-1)).where(
         ~F.col("inside") | (F.col("place") % size == 0)).select(places)
-    found = stored(whole.union(ends).select("hash", "row", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place")).distinct())
+    # Of three phrases in a row, the outer ones often cover the middle one.
+    order = Window.partitionBy("row").orderBy("place", "end")
+    covered = (F.lag("end").over(order) >= F.lead("place").over(order)) & (F.lead("end").over(order) >= F.col("end"))
+    needed = whole.union(ends).withColumn("covered", (F.row_number().over(order) % 2 == 0) & F.coalesce(covered, F.lit(False))).where("NOT covered")
+    found = stored(needed.select("hash", "row", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place")).distinct())
 
     # The words of a phrase come from its first place.
     key = F.col("hash").bitwiseXOR(F.col("first_row") * 1_000_003 + F.col("first_place"))
