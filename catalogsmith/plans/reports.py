@@ -41,7 +41,7 @@ def isolate_failed_crawls(spark: SparkSession, root: str) -> DataFrame:
                                                       "reason", "policy")
 
 
-def _catalog_rows(t: Tables) -> DataFrame:
+def catalog_rows(t: Tables) -> DataFrame:
     """Every crawl's catalog rows, with source and started_at, written once."""
     records, _ = P.all_catalogs(t)
     starts = t.crawls.select("crawl_id", "started_at")
@@ -115,7 +115,7 @@ def directory_export_quality(spark: SparkSession, root: str) -> DataFrame:
 def catalog_changes_between_crawls(spark: SparkSession, root: str) -> DataFrame:
     """Services added, removed or changed between consecutive successful crawls."""
     t = Tables(spark, root)
-    rows = _catalog_rows(t)
+    rows = catalog_rows(t)
     first = rows.groupBy("source", "crawl_id", "id").agg(
         F.min_by(F.struct("name", "summary", "url", "categories", "tags"), "pos").alias("r"))
     order = rows.select("source", "crawl_id", "started_at").distinct()
@@ -141,7 +141,7 @@ def catalog_changes_between_crawls(spark: SparkSession, root: str) -> DataFrame:
 def service_presence_history(spark: SparkSession, root: str) -> DataFrame:
     """Per source and id: first and last crawl listing it and how many did."""
     t = Tables(spark, root)
-    rows = _catalog_rows(t).select("source", "crawl_id", "started_at", "id").where(
+    rows = catalog_rows(t).select("source", "crawl_id", "started_at", "id").where(
         F.col("id").isNotNull()).distinct()
     crawls = rows.select("source", "crawl_id", "started_at").distinct()
     totals = crawls.groupBy("source").agg(F.count(F.lit(1)).cast("int").alias("crawls_total"))
@@ -159,7 +159,7 @@ def service_presence_history(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_ids_report(spark: SparkSession, root: str) -> DataFrame:
     """Ids occurring more than once in a crawl's catalog, with their origins."""
-    rows = _catalog_rows(Tables(spark, root))
+    rows = catalog_rows(Tables(spark, root))
     return rows.groupBy("crawl_id", "id").agg(
         F.count(F.lit(1)).cast("int").alias("copies"),
         F.array_sort(F.collect_set("origin")).alias("origins"),
@@ -216,7 +216,7 @@ def cross_source_name_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def category_id_drift(spark: SparkSession, root: str) -> DataFrame:
     """Category ids whose display name changes between crawls, which silently splits a category."""
-    return drifting_categories(_catalog_rows(Tables(spark, root)))
+    return drifting_categories(catalog_rows(Tables(spark, root)))
 
 
 def drifting_categories(rows: DataFrame) -> DataFrame:
@@ -413,7 +413,7 @@ def pages_with_defaults(t: Tables, pages: DataFrame, layout: str) -> DataFrame:
 # ------------------------------------------------------------- lineage
 def service_lineage(spark: SparkSession, root: str) -> DataFrame:
     """Connected groups of (source, id) linked through shared URLs, however long the chain."""
-    rows = _catalog_rows(Tables(spark, root)).where(F.col("id").isNotNull())
+    rows = catalog_rows(Tables(spark, root)).where(F.col("id").isNotNull())
     return lineage_groups(cut_lineage(rows.select("source", "id", "url").distinct()))
 
 
