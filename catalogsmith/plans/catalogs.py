@@ -13,7 +13,9 @@ ones included, while other crawls go on. Reasons, first that holds:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from catalogsmith.functions import text as X
 from catalogsmith.operators import extract as E
 from catalogsmith.operators import records as R
-from catalogsmith.session import bounded_broadcast, cut_lineage
+from catalogsmith.session import bounded_broadcast, cut_lineage, ship_package
 from catalogsmith.sources import catalog_files as CF
 from catalogsmith.sources import config as C
 from catalogsmith.sources import directory as D
@@ -33,6 +35,8 @@ CATALOG_COLUMNS = ["crawl_id", "pos", "id", "name", "summary", "url", "categorie
 REASONS = ["no_pages", "missing_page", "http_status", "no_body", "unparsable", "defect",
            "curated"]
 GRID_PAGES = 3
+LAYOUTS = {"nimbus": "directory_json", "stratus": "section_cards", "cirrus": "sibling_cards", "suite": "grouped_lists",
+           "ember": "grid_cards"}
 
 
 @dataclass
@@ -59,27 +63,33 @@ def _pages(t: Tables, crawls: DataFrame, layout: str) -> DataFrame:
     return effective_pages(snaps)
 
 
-def _page_state(t: Tables, crawls: DataFrame, layout: str, grid: bool) -> DataFrame:
+def _page_state(t: Tables, crawls: DataFrame) -> DataFrame:
     """Per crawl: page count, missing grid pages, error status, null bodies.
 
-    Computed on slim columns only (no bodies).
+    Computed on slim columns only (no bodies), for crawls of any sources at once.
     """
+    layout = F.element_at(F.create_map(*[F.lit(x) for kv in LAYOUTS.items() for x in kv]), F.col("source"))
     slim = t.snapshots.select("snapshot_id", "crawl_id", "source", "layout", "page_no",
                               "status", "fetched_at", F.col("body").isNull().alias("no_body"))
     keys = crawls.select("crawl_id", "source")
-    all_snaps = slim.join(keys, ["crawl_id", "source"], "left_semi")
-    eff = effective_pages(all_snaps.where(F.col("layout") == layout))
-    per = eff.groupBy("crawl_id").agg(
-        F.count(F.lit(1)).alias("eff_pages"),
-        F.max(F.col("status") >= 400).alias("any_error"),
-        F.max("no_body").alias("any_no_body"),
-        F.count_distinct(F.when(F.col("page_no").between(1, GRID_PAGES), F.col("page_no")))
-        .alias("grid_pages"),
+    own = F.col("layout") == layout
+    attempts = slim.join(keys, ["crawl_id", "source"], "left_semi").groupBy("crawl_id", F.when(own, F.col("page_no")).alias("page_no"), own.alias("own")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.max(F.struct("fetched_at", "snapshot_id", "status", "no_body")).alias("last"))
+    page = F.coalesce("own", F.lit(False))
+    per = attempts.groupBy("crawl_id").agg(
+        F.sum("attempts").alias("snapshots"),
+        F.count_if(page).alias("eff_pages"),
+        F.max(F.when(page, F.col("last.status") >= 400)).alias("any_error"),
+        F.max(F.when(page, F.col("last.no_body"))).alias("any_no_body"),
+        F.count_if(page & F.col("page_no").between(1, GRID_PAGES)).alias("grid_pages"),
     )
-    n = all_snaps.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("snapshots"))
-    out = crawls.select("crawl_id", "source").join(n, "crawl_id", "left").join(per, "crawl_id",
-                                                                                "left")
-    return out.withColumn("grid", F.lit(grid))
+    return keys.join(per, "crawl_id", "left").withColumn("grid", F.coalesce(layout == "grid_cards", F.lit(False)))
+
+
+def early_failures(t: Tables) -> DataFrame:
+    """(crawl_id, reason) of the web and api crawls that fail before any page is parsed."""
+    crawls = t.crawls.where(F.col("channel").isin("web", "api") & F.col("source").isin(list(LAYOUTS)))
+    return failure_reasons(_page_state(t, crawls), None, None, None).where("failed").select("crawl_id", "reason")
 
 
 def failure_reasons(state: DataFrame, unparsable: DataFrame | None, defects: DataFrame | None,
@@ -175,9 +185,9 @@ def catalog_from_directory(t: Tables) -> CatalogBuild:
     items, bad_pages = D.page_items(_parseable(pages, False))
     recs = directory_item_records(items, t.lookups, F.struct("page_no", "item_pos"))
     recs = cut_lineage(recs.select("crawl_id", "seq", *R.RECORD_FIELDS, "incomplete"))
-    state = _page_state(t, crawls, "directory_json", grid=False)
+    state = _page_state(t, crawls)
     curated, curated_failed = _curated(t, crawls)
-    failures = failure_reasons(state, bad_pages, recs.where("incomplete"), curated_failed)
+    failures = cut_lineage(failure_reasons(state, bad_pages, recs.where("incomplete"), curated_failed))
     extracted = recs.where(~F.col("incomplete"))
     stages = {"items": items, "records": recs}
     return CatalogBuild(_finish(extracted, curated, failures, stages), failures, stages)
@@ -331,9 +341,9 @@ def grid_listings(t: Tables, crawls: DataFrame):
 def _merged_job(t: Tables, source: str, layout: str, listing_fn, distinct: bool):
     crawls = _crawls_of(t, source)
     keyed, defects = listing_fn(t, crawls)
-    state = _page_state(t, crawls, layout, grid=False)
+    state = _page_state(t, crawls)
     curated, curated_failed = _curated(t, crawls)
-    failures = failure_reasons(state, None, defects, curated_failed)
+    failures = cut_lineage(failure_reasons(state, None, defects, curated_failed))
     good = _withhold(keyed, failures)
     merged = C.with_source_settings(
         R.merge_listings(good, distinct_categories=distinct).withColumn("source", F.lit(source)),
@@ -362,8 +372,8 @@ def catalog_from_grid_cards(t: Tables) -> CatalogBuild:
     """Ember catalog: three pages, last card per id wins, no curated rows."""
     crawls = _crawls_of(t, "ember")
     recs, defects = grid_listings(t, crawls)
-    state = _page_state(t, crawls, "grid_cards", grid=True)
-    failures = failure_reasons(state, None, defects, None)
+    state = _page_state(t, crawls)
+    failures = cut_lineage(failure_reasons(state, None, defects, None))
     good = _withhold(recs, failures)
     last = R.dedup_last_wins(good.select("crawl_id", "id", "seq", "page_no", "pos", "name",
                                          "summary", "url", "categories", "tags"))
@@ -387,17 +397,18 @@ JOBS = {
 def all_catalogs(t: Tables, jobs=tuple(JOBS)) -> tuple[DataFrame, DataFrame]:
     """(records, failures) of every crawl of every source and channel, or of the named ones.
 
-    records carry source and channel besides the catalog columns.
+    records carry source and channel besides the catalog columns. Both are stored.
     """
-    recs, fails = [], []
-    for source, channel in jobs:
-        build = JOBS[source, channel](t)
-        recs.append(build.records.withColumn("source", F.lit(source))
-                    .withColumn("channel", F.lit(channel)))
-        fails.append(build.failures.withColumn("channel", F.lit(channel)))
-    out_r, out_f = recs[0], fails[0]
-    for r in recs[1:]:
-        out_r = out_r.unionByName(r)
-    for f in fails[1:]:
-        out_f = out_f.unionByName(f)
-    return out_r, out_f
+
+    def build(job):
+        source, channel = job
+        built = JOBS[job](t)
+        records = built.records.withColumn("source", F.lit(source)).withColumn("channel", F.lit(channel))
+        return cut_lineage(records), cut_lineage(built.failures.withColumn("channel", F.lit(channel)))
+
+    # The jobs share no rows. Much of their time is planning, so they run side by side.
+    ship_package(t.spark)
+    C.source_config(t.lookups)
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        records, failures = zip(*pool.map(build, jobs))
+    return reduce(DataFrame.unionByName, records), reduce(DataFrame.unionByName, failures)

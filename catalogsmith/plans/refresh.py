@@ -31,29 +31,36 @@ PUBLISHED_SCHEMA = (f"source string, pos int, id string, name string, summary st
 def refresh_catalogs(t: Tables, channels=None):
     """(published rows, failures): the chosen catalog of every source.
 
-    Starts with each source's newest crawl (started_at, ties crawl_id) and steps
-    back only for sources whose crawl gave no rows, so older crawls are not parsed
-    when the newest succeeds. failures lists the crawls that were tried in vain, with
-    source and reason; a crawl that didn't fail but has no records has the reason 'no_rows'.
+    That is the newest crawl (started_at, ties crawl_id) that gives rows. Crawls whose
+    stored responses already show a failure are left out before any page is parsed. Of the
+    others the newest is built, and for sources where it gives no rows the next 2, then 4 and so
+    on at once, so a long run of failures takes few jobs. failures lists the crawls newer
+    than the chosen one, with source and reason; a crawl that didn't fail but has no
+    records has the reason 'no_rows'.
     """
     newest = Window.partitionBy("source").orderBy(F.col("started_at").desc(), F.col("crawl_id").desc())
     crawls = t.crawls.where(F.col("channel").isin(list(channels))) if channels else t.crawls
-    waiting = cut_lineage(crawls.select("source", "channel", "crawl_id", F.row_number().over(newest).alias("turn")))
-    published, failures, turn = [], [], 1
-    while now := waiting.where(F.col("turn") == turn).select("source", "channel").distinct().collect():
-        jobs = [(r.source, r.channel) for r in now if (r.source, r.channel) in P.JOBS]
-        if jobs:
-            records, failed = P.all_catalogs(t.of_crawls(waiting.where(F.col("turn") == turn)), jobs)
-            records = cut_lineage(records.select("source", *PUBLISHED_COLUMNS[1:], "crawl_id"))
-            published.append(records)
-            failures.append(without_rows(waiting.where(F.col("turn") == turn), records, failed))
-            waiting = waiting.join(records.select("source").distinct(), "source", "left_anti")
-        turn += 1
-    if not published:
-        records, failed = P.all_catalogs(t.of_crawls(waiting))
-        published, failures = [records], [without_rows(waiting, records, failed)]
-    rows, failed = reduce(DataFrame.unionByName, published), reduce(DataFrame.unionByName, failures)
-    return rows.select("source", "crawl_id", *PUBLISHED_COLUMNS[1:]), failed
+    ranked = crawls.select("source", "channel", "crawl_id", "started_at").join(P.early_failures(t), "crawl_id", "left").withColumn(
+        "age", F.row_number().over(newest))
+    # Crawls to build are counted apart from those that are known to fail.
+    ranked = cut_lineage(ranked.withColumn("turn", F.when(F.col("reason").isNull(), F.count_if(F.col("reason").isNull()).over(
+        newest.rowsBetween(Window.unboundedPreceding, 0)))))
+    waiting, published, failures = ranked, [], [ranked.select("crawl_id", F.col("reason").isNotNull().alias("failed"), "reason")]
+    first, last = 1, 1
+    while found := waiting.where(F.col("turn") >= first).select("source", "channel", (F.col("turn") <= last).alias("now")).distinct().collect():
+        now = waiting.where(F.col("turn").between(first, last))
+        if jobs := [(r.source, r.channel) for r in found if r.now and (r.source, r.channel) in P.JOBS]:
+            records, failed = P.all_catalogs(t.of_crawls(now), jobs)
+            records = cut_lineage(records.select("source", *PUBLISHED_COLUMNS[1:], "crawl_id").join(now.select("crawl_id", "age"), "crawl_id"))
+            chosen = records.groupBy("source").agg(F.min("age").alias("age"))
+            published.append(records.join(chosen, ["source", "age"], "left_semi"))
+            failures.append(failed.select("crawl_id", "failed", "reason"))
+            waiting = waiting.join(chosen, "source", "left_anti")
+        first, last = last + 1, 2 * last + 1
+    rows = reduce(DataFrame.unionByName, published) if published else t.spark.createDataFrame([], f"{PUBLISHED_SCHEMA}, age int")
+    taken = rows.groupBy("source").agg(F.min("age").alias("taken"))
+    newer = ranked.join(taken, "source", "left").where("taken IS NULL OR age < taken")
+    return rows.select("source", "crawl_id", *PUBLISHED_COLUMNS[1:]), without_rows(newer, rows, reduce(DataFrame.unionByName, failures))
 
 
 def without_rows(crawls: DataFrame, records: DataFrame, failed: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 import zipfile
 import zlib
@@ -82,6 +83,10 @@ def small_table(df: DataFrame, max_rows: int) -> DataFrame | None:
     return _local_table(df, rows) if len(rows) <= max_rows else None
 
 
+# Jobs may run side by side, and a setting that one of them changes for a moment holds for all.
+_SETTINGS = threading.Lock()
+
+
 def _local_table(df: DataFrame, rows: list) -> DataFrame:
     """Rows gathered from ``df`` as a local relation with the same schema.
 
@@ -93,12 +98,13 @@ def _local_table(df: DataFrame, rows: list) -> DataFrame:
     spark = df.sparkSession
     frame = pd.DataFrame([tuple(r) for r in rows], columns=df.columns, dtype=object)
     arrow = "spark.sql.execution.arrow.pyspark.enabled"
-    before = spark.conf.get(arrow)
-    spark.conf.set(arrow, "true")
-    try:
-        return spark.createDataFrame(frame, df.schema)
-    finally:
-        spark.conf.set(arrow, before)
+    with _SETTINGS:
+        before = spark.conf.get(arrow)
+        spark.conf.set(arrow, "true")
+        try:
+            return spark.createDataFrame(frame, df.schema)
+        finally:
+            spark.conf.set(arrow, before)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

@@ -8,7 +8,7 @@ no crawl and are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogsmith.sources.config import with_config
@@ -38,18 +38,15 @@ def effective_flag(snapshots: DataFrame) -> DataFrame:
 def effective_pages(snapshots: DataFrame, layouts=None) -> DataFrame:
     """The effective snapshot of every (crawl_id, page_no), bodies included.
 
-    The rows are hash-distributed by (crawl_id, page_no) over the session's
-    task count; the window then reuses that distribution and the same
-    distribution spreads the pages over tasks for parsing.
+    Snapshots are chosen without their bodies. The chosen ones are then spread
+    by snapshot_id over the session's task count, the distribution that page
+    parsing asks for, so bodies move once.
     """
     s = snapshots.where(F.col("crawl_id").isNotNull())
     if layouts:
         s = s.where(F.col("layout").isin(list(layouts)))
-    s = s.repartition(task_count(s.sparkSession), "crawl_id", "page_no")
-    w = Window.partitionBy("crawl_id", "page_no").orderBy(
-        F.col("fetched_at").desc(), F.col("snapshot_id").desc()
-    )
-    return s.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    chosen = s.groupBy("crawl_id", "page_no").agg(F.max(F.struct("fetched_at", "snapshot_id"))["snapshot_id"].alias("snapshot_id"))
+    return s.repartition(task_count(s.sparkSession), "snapshot_id").join(chosen.select("snapshot_id"), "snapshot_id", "left_semi")
 
 
 def pages_with_settings(pages: DataFrame, lookups: DataFrame, empty_denylists=False) -> DataFrame:
@@ -89,11 +86,3 @@ def ingest_snapshots(snapshots: DataFrame, crawls: DataFrame) -> DataFrame:
         late_after(F.col("stored_at"), F.col("fetched_at")).alias("late"),
         "body", "url", "status", "fetched_at", "stored_at",
     )
-
-
-def write_ingested(checked: DataFrame, usable_path: str, quarantine_path: str) -> None:
-    """Write usable pages partitioned by source, and quarantined ones with reason."""
-    (checked.where("usable").drop("reason")
-        .write.mode("overwrite").partitionBy("source").parquet(usable_path))
-    (checked.where("NOT usable")
-        .write.mode("overwrite").partitionBy("reason").parquet(quarantine_path))

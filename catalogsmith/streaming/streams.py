@@ -186,24 +186,39 @@ def stream_tag_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------- catalog builds
 class ArrivedTables(Tables):
-    """The stored tables as a stream has seen them: snapshots that have
-    arrived so far, and only the crawls a batch touched."""
+    """The stored tables as a stream has seen them: the crawls a batch touched, with their pages that have arrived so far.
+
+    Arrived pages lie in one folder for each day on which crawls began, so only the days of
+    these crawls are read, however long the stream has run.
+    """
 
     def __init__(self, spark, root, arrived: str, crawl_ids: DataFrame):
         super().__init__(spark, root)
         self.arrived = arrived
         self.crawl_ids = crawl_ids
+        # One value for each day, however many crawls there are.
+        self.days = [r.day for r in self.crawls.select(F.to_date("started_at").alias("day")).distinct().collect()]
 
     @property
     def snapshots(self) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS["snapshots"]).parquet(self.arrived)
+        pages = self.spark.read.schema(f"{ARRIVED}, started_on date").parquet(self.arrived)
+        # Pages that came before the row of their crawl have no day.
+        return pages.where(F.col("started_on").isNull() | F.col("started_on").isin(self.days)).select(SCHEMAS["snapshots"].names)
 
     @property
     def crawls(self) -> DataFrame:
         return super().crawls.join(self.crawl_ids, "crawl_id", "left_semi")
 
 
-WEB_JOBS = {k: v for k, v in P.JOBS.items() if k[1] in ("web", "api")}
+ARRIVED = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["snapshots"])
+WEB_JOBS = [k for k in P.JOBS if k[1] in ("web", "api")]
+
+
+def store_arrived(batch: DataFrame, crawls: DataFrame, folder: str) -> None:
+    """Write the pages of a batch, split by the day on which their crawl began; pages of no crawl are left out."""
+    days = crawls.select("crawl_id", F.to_date("started_at").alias("started_on"))
+    (batch.where("crawl_id IS NOT NULL").join(days, "crawl_id", "left").select(*SCHEMAS["snapshots"].names, "started_on")
+        .write.mode("overwrite").partitionBy("started_on").parquet(folder))
 
 
 def run_catalog_build_stream(spark: SparkSession, root: str, base: str) -> None:
@@ -218,17 +233,12 @@ def run_catalog_build_stream(spark: SparkSession, root: str, base: str) -> None:
     snaps = _read_stream(spark, root, "snapshots")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(f"{base}/arrived", batch_id))
+        store_arrived(batch, Tables(spark, root).crawls, _batch_folder(f"{base}/arrived", batch_id))
         touched = batch.where(F.col("crawl_id").isNotNull()).select("crawl_id").distinct()
-        t = ArrivedTables(spark, root, f"{base}/arrived", touched)
-        parts = []
-        for (source, _), job in WEB_JOBS.items():
-            parts.append(job(t).records.withColumn("source", F.lit(source)))
-        built = parts[0]
-        for p in parts[1:]:
-            built = built.unionByName(p)
-        built.write.mode("overwrite").parquet(_batch_folder(f"{base}/built", batch_id))
         touched.write.mode("overwrite").parquet(_batch_folder(f"{base}/rebuilt", batch_id))
+        stored = spark.read.schema("crawl_id long").parquet(_batch_folder(f"{base}/rebuilt", batch_id))
+        built, _ = P.all_catalogs(ArrivedTables(spark, root, f"{base}/arrived", stored), WEB_JOBS)
+        built.drop("channel").write.mode("overwrite").parquet(_batch_folder(f"{base}/built", batch_id))
         _publish_latest(spark, root, base)
 
     _run(snaps.writeStream.foreachBatch(write), f"{base}/checkpoint")

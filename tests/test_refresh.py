@@ -26,6 +26,29 @@ def test_refresh_takes_the_newest_catalog_with_rows(spark, odd_root):
     assert not tried_in_vain & {r.crawl_id for r in every}
 
 
+def test_many_failed_crawls_take_few_builds(spark, odd_root, monkeypatch):
+    """Crawls and catalogs are made up: 40 fail at once, 20 have no rows, and the older ones are good."""
+    tables = Tables(spark, odd_root)
+    crawls = spark.range(1, 101).selectExpr("id AS crawl_id", "'ember' AS source", "'web' AS channel", "timestamp_seconds(id) AS started_at")
+    built = []
+
+    def build(t, jobs):
+        built.append(sorted(r.crawl_id for r in t.crawls.select("crawl_id").collect()))
+        good = t.crawls.where("crawl_id <= 40").selectExpr(
+            "source", "crawl_id", "1 AS pos", "'x' AS id", "'X' AS name", "'' AS summary", "'' AS url",
+            "CAST(NULL AS array<struct<id:string,name:string>>) AS categories", "array('t') AS tags")
+        return good, t.crawls.selectExpr("crawl_id", "crawl_id = 41 AS failed", "IF(crawl_id = 41, 'defect', NULL) AS reason")
+
+    monkeypatch.setattr(catalogs, "early_failures", lambda t: spark.range(61, 101).selectExpr("id AS crawl_id", "'no_pages' AS reason"))
+    monkeypatch.setattr(catalogs, "all_catalogs", build)
+    monkeypatch.setattr(Tables, "crawls", crawls)
+    rows, failures = refresh.refresh_catalogs(tables)
+    assert [r.crawl_id for r in rows.collect()] == [40]
+    assert {r.crawl_id: r.reason for r in failures.collect()} == {
+        i: "no_pages" if i > 60 else "defect" if i == 41 else "no_rows" for i in range(41, 101)}
+    assert len(built) == 5 and built[0] == [60]
+
+
 def test_release_twice_gives_the_same_output(spark, tmp_path):
     kind = ("source string, crawl_id long, pos int, id string, name string, summary string, url string, "
             "categories array<struct<id:string,name:string>>, tags array<string>")

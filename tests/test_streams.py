@@ -56,3 +56,15 @@ def test_built_catalogs_equal_the_refresh_after_restarts(spark, odd_root, tmp_pa
     columns = ["source", "crawl_id", "pos", "id", "name"]
     rows = lambda df: sorted(map(repr, df.select(columns).collect()))
     assert rows(streams.read_built_catalogs(spark, base)) == rows(want)
+
+
+def test_a_batch_reads_only_the_days_of_its_crawls(spark, odd_root, tmp_path):
+    tables = Tables(spark, odd_root)
+    arrived = str(tmp_path / "arrived")
+    streams.store_arrived(tables.snapshots, tables.crawls, f"{arrived}/batch_id=0")
+    starts = {r.crawl_id: r.started_at.date() for r in tables.crawls.collect()}
+    pages = tables.snapshots.where("crawl_id IS NOT NULL").select("snapshot_id", "crawl_id").collect()
+    one = next(p.crawl_id for p in pages if p.crawl_id in starts)
+    seen = streams.ArrivedTables(spark, odd_root, arrived, spark.createDataFrame([(one,)], "crawl_id long")).snapshots
+    assert seen.columns == tables.snapshots.columns
+    assert {r.snapshot_id for r in seen.collect()} == {p.snapshot_id for p in pages if starts.get(p.crawl_id, starts[one]) == starts[one]}
