@@ -41,6 +41,19 @@ def number_rows(df: DataFrame, *order: str, name: str = "row") -> DataFrame:
     )
 
 
+def number_in_groups(df: DataFrame, group: str, *order: str, name: str = "row") -> DataFrame:
+    """Add each row's 0-based position within its ``group``, in ascending order of the columns ``order``.
+
+    A group of any size is spread over many tasks: all rows are numbered as by
+    ``number_rows``, and the first number of each group is taken off. Rows with a
+    null group form one group. ``df`` is read twice.
+    """
+    numbered = number_rows(df, group, *order, name="_n")
+    first = numbered.groupBy(F.col(group).alias("_group")).agg(F.min("_n").alias("_first"))
+    return numbered.join(first, F.col(group).eqNullSafe(F.col("_group"))).withColumn(
+        name, (F.col("_n") - F.col("_first")).cast("int")).drop("_n", "_group", "_first")
+
+
 def tell_rows_apart(docs: DataFrame) -> DataFrame:
     """Add ``_row``, a number of each row that ascends with doc_id, null last.
 

@@ -8,10 +8,11 @@ depend on physical row order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogsmith.functions import text as X
+from catalogsmith.operators.ordering import number_in_groups
 
 RECORD_FIELDS = ["id", "name", "summary", "url", "categories", "tags"]
 CATEGORY = "struct<id:string,name:string>"
@@ -146,30 +147,28 @@ def dedup_last_wins(records: DataFrame, keys=("crawl_id", "id")) -> DataFrame:
 def append_curated(extracted: DataFrame, curated: DataFrame) -> DataFrame:
     """UNION ALL of extracted and curated records, never merged on id.
 
-    Both sides carry crawl_id, the six fields and an order column: extracted
-    rows ``seq`` (merge order), curated rows ``idx`` (array order). Adds
-    origin and the 0-based idx within its origin.
+    Both sides carry crawl_id, the six fields and what orders them: extracted
+    rows ``seq`` (merge order), curated rows ``idx`` (array order). The other of
+    the two is null. Adds origin.
     """
-    w = Window.partitionBy("crawl_id").orderBy("seq")
-    ex = extracted.select(
-        "crawl_id", *RECORD_FIELDS, F.lit("extracted").alias("origin"),
-        (F.row_number().over(w) - 1).cast("int").alias("idx"),
-    )
-    cu = curated.select("crawl_id", *RECORD_FIELDS, F.lit("curated").alias("origin"),
-                        F.col("idx").cast("int"))
-    return ex.unionByName(cu)
+    return extracted.select("crawl_id", *RECORD_FIELDS, F.lit("extracted").alias("origin"), "seq").unionByName(
+        curated.select("crawl_id", *RECORD_FIELDS, F.lit("curated").alias("origin"), F.col("idx").cast("int")), allowMissingColumns=True)
+
+
+def number_extracted(records: DataFrame) -> DataFrame:
+    """``records`` of append_curated with idx, the 0-based position within crawl and origin, on extracted rows too."""
+    extracted = number_in_groups(records.where("origin = 'extracted'").drop("idx"), "crawl_id", "seq", name="idx")
+    return extracted.unionByName(records.where("origin = 'curated'"))
 
 
-def number_catalog(records: DataFrame, group: str = "crawl_id") -> DataFrame:
-    """pos = 1-based rank by id in code-point order, stably.
+def number_catalog(records: DataFrame) -> DataFrame:
+    """pos = 1-based rank by id within the crawl in code-point order, stably.
 
-    Ties: extracted rows before curated rows, then by idx. A null id sorts
-    first. Spark compares strings by their UTF-8 bytes, which is code-point
-    order. The window holds one crawl's catalog, which is bounded by the
-    site's product list, not by the amount of crawled data.
+    Ties: extracted rows before curated rows, each in their own order. A null id
+    sorts first. Spark compares strings by their UTF-8 bytes, which is code-point
+    order. No task holds a whole crawl, so a bulk export may have any size.
     """
-    origin_rank = F.when(F.col("origin") == "curated", 1).otherwise(0) \
-        if "origin" in records.columns else F.lit(0)
-    w = Window.partitionBy(group).orderBy(F.col("id").asc_nulls_first(), origin_rank,
-                                          F.col("idx"))
-    return records.withColumn("pos", F.row_number().over(w).cast("int"))
+    ranked = records.withColumn("_curated", F.col("origin").eqNullSafe("curated"))
+    own = [c for c in ("seq", "idx") if c in records.columns]
+    return number_in_groups(ranked, "crawl_id", "id", "_curated", *own, name="pos").withColumn(
+        "pos", F.col("pos") + 1).drop("_curated")

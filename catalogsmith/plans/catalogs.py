@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,10 +41,17 @@ LAYOUTS = {"nimbus": "directory_json", "stratus": "section_cards", "cirrus": "si
 
 @dataclass
 class CatalogBuild:
-    records: DataFrame
+    """``rows`` hold the records of every good crawl, not numbered yet."""
+
+    rows: DataFrame
     failures: DataFrame
     stages: dict
 
+    @cached_property
+    def records(self) -> DataFrame:
+        """The numbered catalogs. Numbering runs the build, so it waits until someone asks."""
+        return R.number_catalog(self.rows).select(*CATALOG_COLUMNS)
+
 
 def _crawls_of(t: Tables, source: str, channels=("web", "api")) -> DataFrame:
     return t.crawls.where((F.col("source") == source) & F.col("channel").isin(list(channels)))
@@ -130,12 +137,9 @@ def _curated(t: Tables, crawls: DataFrame):
     return CF.curated_for_crawls(crawls, t.catalog_files)
 
 
-def _finish(extracted: DataFrame, curated: DataFrame | None, failures: DataFrame,
-            stages: dict) -> DataFrame:
-    """Append curated rows, withhold failed crawls and number each catalog."""
-    rows = _withhold(R.append_curated(extracted, curated), failures)
-    stages["appended"] = rows
-    return R.number_catalog(rows).select(*CATALOG_COLUMNS)
+def _finish(extracted: DataFrame, curated: DataFrame, failures: DataFrame) -> DataFrame:
+    """Append curated rows and withhold failed crawls."""
+    return _withhold(R.append_curated(extracted, curated), failures)
 
 
 def _parseable(pages: DataFrame, any_status: bool) -> DataFrame:
@@ -189,33 +193,35 @@ def catalog_from_directory(t: Tables) -> CatalogBuild:
     curated, curated_failed = _curated(t, crawls)
     failures = cut_lineage(failure_reasons(state, bad_pages, recs.where("incomplete"), curated_failed))
     extracted = recs.where(~F.col("incomplete"))
-    stages = {"items": items, "records": recs}
-    return CatalogBuild(_finish(extracted, curated, failures, stages), failures, stages)
+    return CatalogBuild(_finish(extracted, curated, failures), failures, {"items": items, "records": recs})
+
+
+def export_failures(t: Tables) -> DataFrame:
+    """Failure decision of every bulk-export crawl: only a failed curated file withholds one."""
+    crawls = _crawls_of(t, "nimbus", ("export",))
+    failed = _curated(t, crawls)[1].withColumn("is_curated", F.lit(True))
+    return crawls.select("crawl_id", "source").join(failed, "crawl_id", "left").select(
+        "crawl_id", "source", F.coalesce("is_curated", F.lit(False)).alias("failed"),
+        F.when(F.col("is_curated"), "curated").alias("reason"), F.lit("empty").alias("policy"))
 
 
 def catalog_from_directory_export(t: Tables) -> CatalogBuild:
     """Nimbus catalog of every bulk-export crawl from the line feed.
 
     Broken or incomplete lines are quarantined (row_id and reason) and the
-    crawl goes on; only a failed curated file withholds a crawl.
+    crawl goes on; only a failed curated file withholds a crawl. Each line is
+    parsed once: its record is stored for the catalog and the quarantine.
     """
-    crawls = t.crawls.where((F.col("source") == "nimbus") & (F.col("channel") == "export"))
+    crawls = _crawls_of(t, "nimbus", ("export",))
     lines = t.directory_items.join(crawls.select("crawl_id"), "crawl_id", "left_semi")
-    typed = D.feed_lines(lines)
-    recs = directory_item_records(typed.where("parsed"), t.lookups,
-                                  F.struct("page_no", "pos", "row_id"), keep_first=False)
-    quarantine = typed.where(~F.col("parsed")).select(
-        "row_id", "crawl_id", F.lit("unparsable").alias("reason")).unionByName(
-        recs.where("incomplete").select("row_id", "crawl_id",
-                                        F.lit("incomplete").alias("reason")))
-    curated, curated_failed = _curated(t, crawls)
-    failures = crawls.select("crawl_id", "source").join(
-        curated_failed.withColumn("is_curated", F.lit(True)), "crawl_id", "left").select(
-        "crawl_id", "source", F.coalesce("is_curated", F.lit(False)).alias("failed"),
-        F.when(F.col("is_curated"), "curated").alias("reason"), F.lit("empty").alias("policy"))
-    extracted = recs.where(~F.col("incomplete") & F.col("kept"))
-    stages = {"typed": typed, "records": recs, "quarantine": quarantine}
-    return CatalogBuild(_finish(extracted, curated, failures, stages), failures, stages)
+    recs = directory_item_records(D.feed_lines(lines), t.lookups, F.struct("page_no", "pos", "row_id"), keep_first=False)
+    reason = F.when(~F.col("parsed"), "unparsable").when(F.col("incomplete"), "incomplete")
+    # Lines that the directory filter leaves out matter only if they are broken.
+    recs = cut_lineage(recs.withColumn("reason", reason).where("kept OR reason IS NOT NULL").select(
+        "row_id", "crawl_id", "seq", *R.RECORD_FIELDS, "reason"))
+    failures = export_failures(t)
+    rows = _finish(recs.where("reason IS NULL"), _curated(t, crawls)[0], failures)
+    return CatalogBuild(rows, failures, {"quarantine": recs.where("reason IS NOT NULL").select("row_id", "crawl_id", "reason")})
 
 
 # ------------------------------------------------------------ html pages
@@ -350,7 +356,7 @@ def _merged_job(t: Tables, source: str, layout: str, listing_fn, distinct: bool)
         t.lookups, source, "tag_prefix")
     extracted = _merged_records(merged)
     stages = {"listings": keyed, "defects": defects, "merged": merged}
-    return CatalogBuild(_finish(extracted, curated, failures, stages), failures, stages)
+    return CatalogBuild(_finish(extracted, curated, failures), failures, stages)
 
 
 def catalog_from_section_cards(t: Tables) -> CatalogBuild:
@@ -377,10 +383,9 @@ def catalog_from_grid_cards(t: Tables) -> CatalogBuild:
     good = _withhold(recs, failures)
     last = R.dedup_last_wins(good.select("crawl_id", "id", "seq", "page_no", "pos", "name",
                                          "summary", "url", "categories", "tags"))
-    rows = last.select("crawl_id", *R.RECORD_FIELDS, F.lit(None).cast("string").alias("origin"),
+    rows = last.select("crawl_id", *R.RECORD_FIELDS, F.lit(None).cast("string").alias("origin"), "seq",
                        F.lit(0).alias("idx"))
-    records = R.number_catalog(rows).select(*CATALOG_COLUMNS)
-    return CatalogBuild(records, failures, {"listings": recs, "defects": defects,
+    return CatalogBuild(rows, failures, {"listings": recs, "defects": defects,
                                             "deduped": last})
 
 

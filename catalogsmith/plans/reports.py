@@ -8,11 +8,14 @@ drift or collide across sources.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogsmith.functions import text as X
 from catalogsmith.operators import extract as E
+from catalogsmith.operators import records as R
 from catalogsmith.operators.graph import connected_components
 from catalogsmith.plans import catalogs as P
 from catalogsmith.plans import jobs as J
@@ -63,7 +66,7 @@ def crawl_health_report(spark: SparkSession, root: str) -> DataFrame:
     lines = t.directory_items.groupBy("crawl_id").agg(
         F.count_distinct("row_id").alias("lines"))
     web = crawl_failures(t).select("crawl_id", F.col("reason").alias("web_reason"))
-    export = P.catalog_from_directory_export(t).failures.select(
+    export = P.export_failures(t).select(
         "crawl_id", F.col("reason").alias("export_reason"))
     c = t.crawls
     out = (c.join(snaps, "crawl_id", "left").join(lines, "crawl_id", "left")
@@ -182,11 +185,9 @@ def append_curated(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for key in (("nimbus", "api"), ("nimbus", "export"), ("stratus", "web"),
                 ("cirrus", "web"), ("suite", "web")):
-        parts.append(P.JOBS[key](t).stages["appended"])
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("crawl_id", "origin", "idx", "id", "name", "summary", "url")
+        rows = R.number_extracted(P.JOBS[key](t).rows)
+        parts.append(rows.select("crawl_id", "origin", "idx", "id", "name", "summary", "url"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def curated_shadowing(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from catalogsmith.functions import layouts
 from catalogsmith.operators.graph import connected_components
-from catalogsmith.operators.ordering import global_rank, number_rows
+from catalogsmith.operators.ordering import global_rank, number_in_groups, number_rows
 from catalogsmith.plans.reports import lineage_groups
 from catalogsmith.sources.catalog_files import read_catalog_files
 from catalogsmith.sources.config import source_config
@@ -29,6 +30,16 @@ def test_rows_with_equal_keys_get_numbers_of_their_own(spark):
     assert sorted(r.row for r in number_rows(rows, "k").collect()) == [0, 1, 2, 3]
 
 
+def test_numbers_in_groups_are_dense_when_one_group_fills_many_tasks(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") % 10 == 1, F.col("id") % 7).when(F.col("id") % 10 > 1, 100).alias("g"), F.xxhash64("id").alias("k"))
+    found = number_in_groups(rows.repartition(5), "g", "k")
+    own = Window.partitionBy("g").orderBy("k")
+    assert found.withColumn("want", F.row_number().over(own) - 1).where("row IS DISTINCT FROM want").count() == 0
+    assert found.count() == 20_000 and found.where("g IS NULL").count() == 2_000
+    hot = found.where("g = 100").select(F.spark_partition_id().alias("task")).distinct().count()
+    assert hot > 1
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(200)] + [(500, 501), (501, 500), (7, 7), (None, 3)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a int, b int")).collect()))

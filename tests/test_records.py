@@ -106,7 +106,7 @@ def test_append_curated_keeps_both_copies(spark):
                                                               "name string").select(
         "crawl_id", "idx", *[F.col(c) if c in ("id", "name") else F.lit(None).alias(c)
                              for c in R.RECORD_FIELDS])
-    got = sorted((r.origin, r.idx, r.id, r.name) for r in R.append_curated(ex, cu).collect())
+    got = sorted((r.origin, r.idx, r.id, r.name) for r in R.number_extracted(R.append_curated(ex, cu)).collect())
     assert got == [("curated", 0, "p/x", "X curated"), ("extracted", 0, "p/y", "Y"),
                    ("extracted", 1, "p/x", "X")]
 
