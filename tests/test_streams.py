@@ -68,3 +68,17 @@ def test_a_batch_reads_only_the_days_of_its_crawls(spark, odd_root, tmp_path):
     seen = streams.ArrivedTables(spark, odd_root, arrived, spark.createDataFrame([(one,)], "crawl_id long")).snapshots
     assert seen.columns == tables.snapshots.columns
     assert {r.snapshot_id for r in seen.collect()} == {p.snapshot_id for p in pages if starts.get(p.crawl_id, starts[one]) == starts[one]}
+
+
+def test_small_files_share_a_batch(spark, odd_root, tmp_path):
+    root, base = tmp_path / "tables", tmp_path / "out"
+    for name in ("directory_items", "catalog_files"):
+        getattr(Tables(spark, odd_root), name).repartition(4).write.parquet(str(root / f"{name}.parquet"))
+    streams.run_directory_export_stream(spark, str(root), str(base))
+    streams.run_tag_vocabulary_stream(spark, str(root), str(base / "tags"))
+    assert len(os.listdir(base / "items")) == len(os.listdir(base / "quarantine")) == 1
+    assert len([f for f in os.listdir(base / "tags" / "checkpoint" / "commits") if f.isdigit()]) == 1
+    lines = Tables(spark, odd_root).directory_items
+    items = spark.read.parquet(str(base / "items"))
+    assert items.count() == lines.select("row_id").distinct().count()
+    assert spark.read.parquet(str(base / "quarantine")).count() == items.where("NOT parsed").count()
