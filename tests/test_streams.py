@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from catalogsmith.plans import refresh
-from catalogsmith.sources.tables import Tables
+from catalogsmith.sources.tables import SCHEMAS, Tables
 from catalogsmith.streaming import streams
 
 
@@ -82,3 +82,21 @@ def test_small_files_share_a_batch(spark, odd_root, tmp_path):
     items = spark.read.parquet(str(base / "items"))
     assert items.count() == lines.select("row_id").distinct().count()
     assert spark.read.parquet(str(base / "quarantine")).count() == items.where("NOT parsed").count()
+
+
+def test_pages_of_a_day_share_a_file(spark, tmp_path):
+    day = datetime.datetime(2026, 3, 1, 12)
+    pages = spark.createDataFrame([(i, i % 2, "stratus", "section_cards", 1, "u", 200, day, day, "text/html", "x") for i in range(40)],
+                                  SCHEMAS["snapshots"]).repartition(8)
+    crawls = spark.createDataFrame([(i, day + datetime.timedelta(days=i)) for i in range(2)], "crawl_id long, started_at timestamp")
+    streams.store_arrived(pages, crawls, str(tmp_path / "arrived"))
+    files = [f for _, _, names in os.walk(tmp_path / "arrived") for f in names if f.endswith(".parquet")]
+    assert len(files) <= 2 + 4  # one for each day, and one more for each border between the 4 tasks
+
+
+def test_only_batches_with_pages_of_the_crawls_are_read(spark, odd_root, tmp_path):
+    tables, arrived = Tables(spark, odd_root), str(tmp_path / "arrived")
+    for batch in range(2):
+        streams.store_arrived(tables.snapshots, tables.crawls, f"{arrived}/batch_id={batch}")
+    seen = streams.ArrivedTables(spark, odd_root, arrived, tables.crawls.select("crawl_id"), [1]).snapshots
+    assert seen.count() == tables.snapshots.where("crawl_id IS NOT NULL").count()
