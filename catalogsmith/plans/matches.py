@@ -46,4 +46,4 @@ def successors(rows: DataFrame) -> DataFrame:
 
 def retired_service_successors(spark: SparkSession, root: str) -> DataFrame:
     """Every service id that is no longer listed, with the ids under which the service goes on."""
-    return successors(catalog_rows(Tables(spark, root)).select("source", "crawl_id", "started_at", "id", "url"))
+    return successors(catalog_rows(Tables(spark, root), ["id", "url"]).select("source", "crawl_id", "started_at", "id", "url"))

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from catalogsmith.plans import catalogs, matches, reports
 from catalogsmith.plans.reports import catalog_diff, drifting_categories
+from catalogsmith.session import cut_lineage
+from catalogsmith.sources.tables import Tables
 
 ROW = "source string, crawl_id long, started_at timestamp, id string, categories array<struct<id:string,name:string>>"
 RECORD = ("source string, pos int, id string, name string, summary string, url string, "
@@ -28,3 +33,25 @@ def test_catalog_diff(spark):
     old = [record("s", 1, "same"), record("s", 2, "renamed", "old"), record("s", 3, "gone"), record("unlisted", 1, "kept")]
     found = catalog_diff(spark.createDataFrame(new, RECORD), spark.createDataFrame(old, RECORD)).collect()
     assert sorted(map(tuple, found)) == [("s", "gone", "removed", []), ("s", "more", "added", []), ("s", "renamed", "changed", ["name", "tags"])]
+
+
+def test_rows_with_few_fields_are_the_same_rows(spark, odd_root):
+    tables, found = Tables(spark, odd_root), ["source", "crawl_id", "started_at", "pos", "id", "url", "origin"]
+    few = reports.catalog_rows(tables, ["id", "url"])
+    assert not {"name", "summary", "categories", "tags"} & {*few.columns}
+    rows = lambda df: sorted(map(repr, df.select(found).collect()))
+    assert rows(few) == rows(reports.catalog_rows(tables)) != []
+
+
+@pytest.mark.parametrize("query", [matches.retired_service_successors])
+def test_feed_records_are_stored_without_fields_that_nobody_reads(spark, small_root, monkeypatch, query):
+    stored = []
+
+    def store(df):
+        stored.append({*df.columns})
+        return cut_lineage(df)
+
+    monkeypatch.setattr(catalogs, "cut_lineage", store)
+    query(spark, small_root)
+    records = [columns for columns in stored if {"row_id", "id"} <= columns]
+    assert records and not any({"name", "summary", "categories", "tags"} & columns for columns in records)
