@@ -43,7 +43,7 @@ def test_rows_with_few_fields_are_the_same_rows(spark, odd_root):
     assert rows(few) == rows(reports.catalog_rows(tables)) != []
 
 
-@pytest.mark.parametrize("query", [reports.service_lineage, matches.retired_service_successors])
+@pytest.mark.parametrize("query", [reports.service_lineage, matches.retired_service_successors, reports.service_presence_history])
 def test_feed_records_are_stored_without_fields_that_nobody_reads(spark, small_root, monkeypatch, query):
     stored = []
 
