@@ -54,7 +54,7 @@ def stale_curated_records(spark: SparkSession, root: str) -> DataFrame:
     records = lambda files: CF.record_rows(CF.parse_versions(files), keep=("source",))
     supplements = _of_sources(t, CF.CURATED_PREFIX)
     # A crawl that only has curated rows counts as successful, so each crawl keeps a row without an id.
-    rows = [job(t).rows.select(F.lit(source).alias("source"), "crawl_id", F.when(F.coalesce(F.col("origin") != "curated", F.lit(True)), F.col("id")).alias("id"))
+    rows = [job(t, ["id"]).rows.select(F.lit(source).alias("source"), "crawl_id", F.when(F.coalesce(F.col("origin") != "curated", F.lit(True)), F.col("id")).alias("id"))
             for (source, _), job in P.JOBS.items()]
     extracted = cut_lineage(reduce(DataFrame.unionByName, rows).distinct())
     return stale_records(records(CF.current_versions(supplements)), records(supplements), records(CF.current_versions(_of_sources(t, CF.PUBLISHED_PREFIX))),

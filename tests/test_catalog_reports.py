@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from catalogsmith.plans import catalogs, matches, reports
+from catalogsmith.plans import catalogs, curated, matches, reports
 from catalogsmith.plans.reports import catalog_diff, drifting_categories
 from catalogsmith.session import cut_lineage
 from catalogsmith.sources.tables import Tables
@@ -43,7 +43,8 @@ def test_rows_with_few_fields_are_the_same_rows(spark, odd_root):
     assert rows(few) == rows(reports.catalog_rows(tables)) != []
 
 
-@pytest.mark.parametrize("query", [reports.service_lineage, matches.retired_service_successors, reports.service_presence_history])
+@pytest.mark.parametrize("query", [reports.service_lineage, matches.retired_service_successors, reports.service_presence_history,
+                                   curated.stale_curated_records])
 def test_feed_records_are_stored_without_fields_that_nobody_reads(spark, small_root, monkeypatch, query):
     stored = []
 
