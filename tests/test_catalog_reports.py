@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 
 from catalogsmith.plans import catalogs, curated, matches, reports
 from catalogsmith.plans.reports import catalog_diff, drifting_categories
 from catalogsmith.session import cut_lineage
-from catalogsmith.sources.tables import Tables
+from catalogsmith.sources.tables import SCHEMAS, Tables, table_path
 
 ROW = "source string, crawl_id long, started_at timestamp, id string, categories array<struct<id:string,name:string>>"
 RECORD = ("source string, pos int, id string, name string, summary string, url string, "
@@ -35,17 +36,38 @@ def test_catalog_diff(spark):
     assert sorted(map(tuple, found)) == [("s", "gone", "removed", []), ("s", "more", "added", []), ("s", "renamed", "changed", ["name", "tags"])]
 
 
-def test_rows_with_few_fields_are_the_same_rows(spark, odd_root):
-    tables, found = Tables(spark, odd_root), ["source", "crawl_id", "started_at", "pos", "id", "url", "origin"]
-    few = reports.catalog_rows(tables, ["id", "url"])
+@pytest.fixture
+def feed_root(spark, tmp_path):
+    """Tables made up for these tests: two exports that list one URL under two ids, and a curated record."""
+    day = dt.datetime(2026, 1, 1)
+    more = lambda name: {"productName": name, "productSummary": f"<p>{name}</p>", "productUrl": "https://x.test/a", "productCategory": "Data"}
+    line = lambda name: json.dumps({"item": {"name": name, "directoryId": "d", "locale": "en", "additionalFields": more(name)}, "tags": []})
+    settings = {"directory_id": "d", "locale": "en", "tag_prefix": "nimbus", "category_namespace": "c", "tracking_suffix": "?t", "item_limit": "9"}
+    tables = {
+        "crawls": [(i, "nimbus", "export", day + dt.timedelta(days=i), None, "ok", "", "en") for i in (1, 2)],
+        "directory_items": [(1, 1, 1, 1, day, line("old")), (2, 2, 1, 1, day, line("new"))],
+        "lookups": [(i, "nimbus", kind, "", value) for i, (kind, value) in enumerate(settings.items())],
+        "catalog_files": [(1, "custom-services/nimbus.json", "nimbus", "curated", day, '[{"id": "nimbus/own", "name": "Own"}]')],
+        "snapshots": [],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(table_path(str(tmp_path), name))
+    return str(tmp_path)
+
+
+def test_rows_with_few_fields_are_the_same_rows(spark, feed_root):
+    few = reports.catalog_rows(Tables(spark, feed_root), ["id", "url"])
     assert not {"name", "summary", "categories", "tags"} & {*few.columns}
-    rows = lambda df: sorted(map(repr, df.select(found).collect()))
-    assert rows(few) == rows(reports.catalog_rows(tables)) != []
+    rows = lambda df: sorted(map(tuple, df.select("crawl_id", "pos", "id", "url", "origin").collect()))
+    url = "https://x.test/a"
+    assert rows(few) == rows(reports.catalog_rows(Tables(spark, feed_root))) == [
+        (1, 1, "nimbus/old", url, "extracted"), (1, 2, "nimbus/own", None, "curated"),
+        (2, 1, "nimbus/new", url, "extracted"), (2, 2, "nimbus/own", None, "curated")]
 
 
-@pytest.mark.parametrize("query", [reports.service_lineage, matches.retired_service_successors, reports.service_presence_history,
-                                   curated.stale_curated_records])
-def test_feed_records_are_stored_without_fields_that_nobody_reads(spark, small_root, monkeypatch, query):
+@pytest.mark.parametrize("query, ids", [(reports.service_lineage, ["new", "old", "own"]), (matches.retired_service_successors, ["old"]),
+                                        (reports.service_presence_history, ["new", "old", "own"]), (curated.stale_curated_records, ["own"])])
+def test_feed_records_are_stored_without_fields_that_nobody_reads(spark, feed_root, monkeypatch, query, ids):
     stored = []
 
     def store(df):
@@ -53,6 +75,6 @@ def test_feed_records_are_stored_without_fields_that_nobody_reads(spark, small_r
         return cut_lineage(df)
 
     monkeypatch.setattr(catalogs, "cut_lineage", store)
-    query(spark, small_root)
+    assert sorted(r.id for r in query(spark, feed_root).collect()) == [f"nimbus/{i}" for i in ids]
     records = [columns for columns in stored if {"row_id", "id"} <= columns]
     assert records and not any({"name", "summary", "categories", "tags"} & columns for columns in records)
